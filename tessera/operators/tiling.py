@@ -185,6 +185,10 @@ def box_join(
     pts = _tile_points(points, x, y, sizes, levels)
     if sum(per_level.values()) <= opts.broadcast_rows:
         joined = pts.join(F.broadcast(exploded), _KEYS)
+    elif pts.isStreaming:
+        # A stream cannot be sampled ahead of time; its micro-batches meet the
+        # box side through a plain shuffle join and AQE's skew handling.
+        joined = pts.join(exploded, _KEYS)
     else:
         joined = _salted_join(pts, exploded, opts)
     return joined.filter(condition).drop(*_KEYS)

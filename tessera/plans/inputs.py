@@ -12,10 +12,14 @@ from tessera.sources.tables import read_table
 from tessera.sources.trips import load_pickup_points, load_trips
 
 
+def landmarks_of(table: DataFrame) -> DataFrame:
+    """landmark_id, x, y of the rows with finite coordinates."""
+    return table.select("landmark_id", "x", "y").filter(finite("x") & finite("y"))
+
+
 def landmarks(spark: SparkSession, folder: str) -> DataFrame:
     """Landmarks with finite coordinates: landmark_id, x, y."""
-    t = read_table(spark, folder, "landmarks").select("landmark_id", "x", "y")
-    return t.filter(finite("x") & finite("y"))
+    return landmarks_of(read_table(spark, folder, "landmarks"))
 
 
 def all_landmarks(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,10 @@ from tessera.sources.trips import (
     quarantine_trips,
     read_trip_file,
 )
-from tessera.sources.writers import read_back_lines, write_csv
+from tessera.sources.writers import csv_line, read_back_lines, write_csv
 
 __all__ = [
+    "csv_line",
     "load_pickup_points",
     "load_points",
     "load_rectangles",

@@ -1,21 +1,49 @@
-"""Result files: headerless CSV, replacing earlier output."""
+"""Result files: headerless CSV lines, replacing earlier output."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import add_rank
 
-def write_csv(df: DataFrame, path: str, *, order_by: list[Column | str] | None = None) -> None:
-    """Write ``df`` as headerless CSV at ``path``, replacing any earlier output.
+_NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'
 
-    Fields holding a comma are quoted. With ``order_by`` the part files hold the
-    rows in that order: part 0 first, each part sorted.
+
+def csv_field(c: Column | str) -> Column:
+    """CSV text of one value: quoted, with quotes doubled, when it holds a comma,
+    a quote, a line break or edge white space; as is otherwise."""
+    c = F.col(c) if isinstance(c, str) else c
+    text = c.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
+def csv_line(*cols: Column | str) -> Column:
+    """One CSV line (no line break) from the given columns."""
+    return F.concat_ws(",", *[csv_field(c) for c in cols])
+
+
+def write_csv(df: DataFrame, path: str, columns: list[str], *, order_by: list[Column | str] | None = None) -> None:
+    """Write ``columns`` of ``df`` as headerless CSV lines at ``path``, replacing earlier output.
+
+    With ``order_by`` the rows are range-sorted, so part files follow one
+    another in that order and each is sorted; no single task sorts everything.
     """
-    out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("header", False).csv(path)
+    out = df.select(csv_line(*columns).alias("value"), *(order_by or []))
+    if order_by:
+        out = out.orderBy(*order_by)
+    out.select("value").write.mode("overwrite").text(path)
 
 
 def read_back_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The written lines as a ``line`` column, one row per line."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """The lines of a written result, in written order, as (line_no, line).
+
+    Part files are ordered by name and lines within a file by their position
+    in the scan of that file.
+    """
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")
+    )
+    ranked = add_rank(raw, [F.col("_file"), F.col("_pos")], "line_no")
+    return ranked.select("line_no", "line")
