@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.cells import DEFAULT_GRID, GridSpec, cell_index, in_extent, time_index
+from tessera.operators import components
 from tessera.operators.ranking import top_k
 
 CELL = ["cx", "cy", "cz"]
@@ -166,53 +167,64 @@ def hot_cells(scores: DataFrame, k: int = 50, *, with_score: bool = False) -> Da
 
 
 _NEIGHBOURS = [o for o in _OFFSETS if o != (0, 0, 0)]
+_FORWARD = components.FORWARD
 
+def _label(prefix: str = "") -> Column:
+    return F.struct(F.col(f"{prefix}lx").alias("lx"), F.col(f"{prefix}ly").alias("ly"), F.col(f"{prefix}lz").alias("lz"))
 
-def hot_cell_regions(scores: DataFrame, *, threshold: float = 1.96, max_rounds: int = 10_000) -> DataFrame:
+
+def hot_cell_regions(scores: DataFrame, *, threshold: float = 1.96, block: int = 16, max_rounds: int = 10_000) -> DataFrame:
     """Connected regions of cells scoring at least ``threshold``.
 
     Cells are adjacent when they differ by at most one on every axis. A region
-    is named by its smallest cell in (cx, cy, cz) order. Labels spread by
-    repeated min-label exchange between neighbours plus a pointer jump (each
-    cell adopts its label's label), which needs rounds proportional to the
-    logarithm of a region's diameter in the common case. Each round is a few
-    small aggregations over hot cells only; lineage is cut every round by
+    is named by its smallest cell in (cx, cy, cz) order.
+
+    The extent is cut into blocks of ``block`` cells per axis. Inside each
+    block a union-find (one ``applyInPandas`` group, at most block^3 cells)
+    labels the local components. Components that touch across a block face
+    form a much smaller graph, whose labels are merged by repeated min-label
+    exchange with pointer jumping; the rounds needed grow with a region's
+    extent in blocks, not in cells. Lineage is cut every round by
     checkpoint() into the session's checkpoint folder.
     """
-    hot = scores.filter(F.col("z_score") >= F.lit(threshold)).select(*CELL, "z_score")
-    label = F.struct(F.col("cx").alias("lx"), F.col("cy").alias("ly"), F.col("cz").alias("lz"))
-    labels = hot.select(*CELL, label.alias("label")).checkpoint()
-    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in _NEIGHBOURS + [(0, 0, 0)]])
+    hot = scores.filter(F.col("z_score") >= F.lit(threshold)).select(*CELL, "z_score").checkpoint()
+    blocks = [F.floor(F.col(c) / F.lit(block)).alias(f"b{c}") for c in CELL]
+    local = (
+        hot.select(*CELL, *blocks)
+        .groupBy("bcx", "bcy", "bcz")
+        .applyInPandas(components.label_block, components.LABEL_SCHEMA)
+        .checkpoint()
+    )
+    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in _FORWARD])
+    moved = local.select(F.explode(offsets).alias("o"), *CELL, _label().alias("a")).select(
+        (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cz") + F.col("o.dz")).alias("cz"), "a"
+    )
+    touching = moved.join(local.select(*CELL, _label().alias("b")), CELL).filter(F.col("a") != F.col("b"))
+    edges = (
+        touching.select("a", "b")
+        .unionByName(touching.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        .distinct()
+        .checkpoint()
+    )
+    nodes = local.select(_label().alias("node")).distinct()
+    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        sent = labels.select(F.explode(offsets).alias("o"), *CELL, "label").select(
-            (F.col("cx") + F.col("o.dx")).alias("cx"),
-            (F.col("cy") + F.col("o.dy")).alias("cy"),
-            (F.col("cz") + F.col("o.dz")).alias("cz"),
-            "label",
-        )
-        spread = sent.join(labels.select(*CELL), CELL, "left_semi").groupBy(*CELL).agg(F.min("label").alias("label"))
-        jumped = (
-            spread.alias("a")
-            .join(labels.alias("p"), (F.col("a.label.lx") == F.col("p.cx")) & (F.col("a.label.ly") == F.col("p.cy")) & (F.col("a.label.lz") == F.col("p.cz")), "left")
-            .select(
-                F.col("a.cx").alias("cx"),
-                F.col("a.cy").alias("cy"),
-                F.col("a.cz").alias("cz"),
-                F.least(F.col("a.label"), F.coalesce(F.col("p.label"), F.col("a.label"))).alias("label"),
-            )
-        )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), CELL)
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        heard = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("heard"))
+        spread = (
+            labels.join(heard.withColumnRenamed("a", "node"), "node", "left")
+            .select("node", F.least("label", F.coalesce("heard", "label")).alias("label"))
         )
-        labels = jumped.checkpoint()
+        parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        jumped = spread.join(parents, "label", "left").select(
+            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
+        ).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("region_size"))
-    out = hot.join(labels, CELL).join(sizes, "label")
+    cells = local.select(*CELL, _label().alias("node")).join(labels, "node").select(*CELL, "label")
+    sizes = cells.groupBy("label").agg(F.count(F.lit(1)).alias("region_size"))
+    out = hot.join(cells, CELL).join(sizes, "label")
     return out.select(
         *CELL,
         "z_score",
