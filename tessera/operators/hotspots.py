@@ -147,9 +147,9 @@ def gi_star(counts: DataFrame, grid: GridSpec = DEFAULT_GRID, *, variant: str =
     w = F.col("w").cast("double")
     s = F.col("s").cast("double")
     if variant == "standard":
-        inner = (big_n * w - w * w) / (big_n - F.lit(1.0))
+        inner = F.try_divide(big_n * w - w * w, big_n - F.lit(1.0))
     else:
-        inner = (big_n * w - w * w) / big_n - F.lit(1.0)
+        inner = F.try_divide(big_n * w - w * w, big_n) - F.lit(1.0)
     denom = sd * F.sqrt(inner)
     z = F.when((inner > 0) & (sd > 0), F.try_divide(s - mean * w, denom))
     return nb.select(*CELL, z.alias("z_score"))

@@ -27,6 +27,9 @@ from tessera.operators.filters import Window, range_query
 from tessera.operators.nearest import knn
 
 POINTS_DIR, TILES_DIR = "points", "tiles"
+# Tiles per side of one storage block: the table is partitioned by block and
+# sorted by tile within it, so there is one folder per 16 x 16 tiles.
+BLOCK_TILES = 16
 
 
 def _tile_cols(x: str, y: str, size: float) -> dict[str, Column]:
@@ -34,23 +37,32 @@ def _tile_cols(x: str, y: str, size: float) -> dict[str, Column]:
     return {"tx": F.when(ok, cell_index(x, size)), "ty": F.when(ok, cell_index(y, size))}
 
 
+def _block_cols() -> dict[str, Column]:
+    return {
+        "bx": F.floor(F.col("tx") / F.lit(BLOCK_TILES)).cast("int"),
+        "by": F.floor(F.col("ty") / F.lit(BLOCK_TILES)).cast("int"),
+    }
+
+
 def cluster_points(points: DataFrame, path: str, *, tile_size: float = 0.01, x: str = "x", y: str = "y") -> DataFrame:
     """Write ``points`` clustered by tile under ``path`` and return the tile summary.
 
-    Every input row is stored exactly once, in the partition of its tile
-    (rows without finite coordinates in the null partition). The REBALANCE
-    hint lets adaptive execution split a crowded tile over several files and
-    merge sparse ones, so one hot tile does not become one huge task. The
-    summary (tx, ty, n, xmin, ymin, xmax, ymax) is written beside the points
-    and read back from the stored table.
+    Every input row is stored exactly once with its tile (tx, ty). Rows are
+    partitioned by block of 16 x 16 tiles (bx, by) and sorted by tile inside
+    each file, so a query prunes whole blocks by folder and single tiles by
+    Parquet row-group statistics; rows without finite coordinates go to the
+    null partition. The REBALANCE hint lets adaptive execution split a
+    crowded block over several files and merge sparse ones, so one hot tile
+    does not become one huge task. The summary (tx, ty, n, xmin, ymin, xmax,
+    ymax) is written beside the points and read back from the stored table.
     """
     spark = points.sparkSession
-    tiled = points.withColumns(_tile_cols(x, y, tile_size))
+    tiled = points.withColumns(_tile_cols(x, y, tile_size)).withColumns(_block_cols())
     (
-        tiled.hint("rebalance", "tx", "ty")
-        .sortWithinPartitions("tx", "ty", x, y)
+        tiled.hint("rebalance", "bx", "by")
+        .sortWithinPartitions("bx", "by", "tx", "ty", x, y)
         .write.mode("overwrite")
-        .partitionBy("tx", "ty")
+        .partitionBy("bx", "by")
         .parquet(f"{path}/{POINTS_DIR}")
     )
     stored = spark.read.parquet(f"{path}/{POINTS_DIR}")
@@ -88,10 +100,15 @@ def _tile_range(lo: float, hi: float, size: float) -> tuple[int, int]:
 
 
 def _in_tiles(tx: tuple[int, int], ty: tuple[int, int]) -> Column:
-    # The null partition holds rows whose tile index does not exist; it is
-    # read too, so an answer can never be missed.
+    # Block bounds prune folders; tile bounds skip row groups. The null
+    # partition holds rows whose tile index does not exist; it is read too,
+    # so an answer can never be missed.
+    blocks = F.col("bx").between(tx[0] // BLOCK_TILES, tx[1] // BLOCK_TILES) & F.col("by").between(
+        ty[0] // BLOCK_TILES, ty[1] // BLOCK_TILES
+    )
     box = F.col("tx").between(*tx) & F.col("ty").between(*ty)
-    return box | F.col("tx").isNull() | F.col("ty").isNull()
+    missing = F.col("bx").isNull() | F.col("by").isNull()
+    return (blocks & box) | missing
 
 
 def range_query_clustered(
@@ -108,7 +125,7 @@ def range_query_clustered(
     if size is not None:
         xmin, ymin, xmax, ymax = window.bounds
         stored = stored.filter(_in_tiles(_tile_range(xmin, xmax, size), _tile_range(ymin, ymax, size)))
-    return range_query(stored.drop("tx", "ty"), window, x=x, y=y, boundary=boundary)
+    return range_query(stored.drop("tx", "ty", "bx", "by"), window, x=x, y=y, boundary=boundary)
 
 
 def knn_clustered(
@@ -137,7 +154,7 @@ def knn_clustered(
     if radius is not None and size is not None:
         r = radius * (1 + 1e-9) + 1e-12
         stored = stored.filter(_in_tiles(_tile_range(qx - r, qx + r, size), _tile_range(qy - r, qy + r, size)))
-    return knn(stored.drop("tx", "ty"), qx, qy, k, key=key, x=x, y=y)
+    return knn(stored.drop("tx", "ty", "bx", "by"), qx, qy, k, key=key, x=x, y=y)
 
 
 def cluster_trips(trips: DataFrame, path: str, *, tile_size: float = 0.05, ts: str = "pickup_ts") -> DataFrame:

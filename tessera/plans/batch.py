@@ -178,7 +178,7 @@ def indexed_query_suite(spark: SparkSession, folder: str) -> DataFrame:
     layout.cluster_points(inputs.all_landmarks(spark, folder), path)
     zones = inputs.zones(spark, folder)
     plain = inputs.landmarks(spark, folder)
-    stored = spark.read.parquet(f"{path}/{layout.POINTS_DIR}").drop("tx", "ty")
+    stored = spark.read.parquet(f"{path}/{layout.POINTS_DIR}").drop("tx", "ty", "bx", "by")
     clustered = inputs.landmarks_of(stored)
     parts = _suite_counts(spark, plain, zones, None) + _suite_counts(spark, clustered, zones, path)
     out = parts[0]
