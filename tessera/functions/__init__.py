@@ -10,6 +10,12 @@ from tessera.functions.geometry import (
 from tessera.functions.parsing import (
     parse_decimal,
     parse_wall_clock,
+    point_is_valid,
+    point_xy,
+    rect_bounds,
+    rect_is_valid,
+    wall_clock_is_valid,
+    wall_clock_value,
     with_parsed_point,
     with_parsed_rect,
 )
@@ -22,7 +28,13 @@ __all__ = [
     "in_extent",
     "parse_decimal",
     "parse_wall_clock",
+    "point_is_valid",
+    "point_xy",
+    "rect_bounds",
+    "rect_is_valid",
     "time_index",
+    "wall_clock_is_valid",
+    "wall_clock_value",
     "within_box",
     "within_distance",
     "with_parsed_point",

@@ -6,8 +6,11 @@ return null where the text is not valid, so a loader can filter, quarantine or
 fail on invalid rows. Everything stays inside whole-stage codegen.
 
 Validity of a whole field list is one anchored regular expression, so the
-test a loader filters on is a single predicate on the raw text; splitting and
-casting happen only in the projection that builds the typed columns.
+test a loader filters on is a single predicate on the raw text. The values
+are split-and-cast expressions with no regular expression in them: they are
+meant for rows the predicate accepted. When the optimizer pushes a later
+filter (an extent, a window) down to the scan it copies these expressions
+into it, and the copies then cost a cast each, not another regex match.
 """
 
 from __future__ import annotations
@@ -33,15 +36,67 @@ RECT_PATTERN = rf"^{FIELD},{FIELD},{FIELD},{FIELD}\z"
 # The one accepted wall-clock layout, 24-hour: yyyy-MM-dd HH:mm:ss.
 WALL_CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-_EDGE_SPACE = r"^\s+|\s+$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def _number(field: Column) -> Column:
-    return F.regexp_replace(field, _EDGE_SPACE, "").try_cast("double")
+    # The cast ignores the surrounding white space the patterns allow, so a
+    # field the pattern accepted needs no trimming first.
+    return field.try_cast("double")
+
+
+def _point_text(text: Column | str, strip_parens: bool) -> Column:
+    t = _col(text)
+    return F.translate(t, "()", "") if strip_parens else t
+
+
+def point_is_valid(text: Column | str, *, strip_parens: bool = False, exact_fields: bool = False) -> Column:
+    """True when the text is a valid point, false otherwise (never null).
+
+    ``strip_parens`` deletes every parenthesis first, as trip feeds write
+    "(x,y)". With ``exact_fields`` the text must hold exactly two fields;
+    otherwise further fields are ignored whatever they hold.
+    """
+    pattern = POINT_PAIR_PATTERN if exact_fields else POINT_LINE_PATTERN
+    return F.coalesce(_point_text(text, strip_parens).rlike(pattern), F.lit(False))
+
+
+def point_xy(text: Column | str, *, strip_parens: bool = False) -> tuple[Column, Column]:
+    """x and y of point text that :func:`point_is_valid` accepts.
+
+    Only splits and casts; on text the predicate rejects the values mean
+    nothing, so filter on the predicate first.
+    """
+    parts = F.split(_point_text(text, strip_parens), ",", 3)
+    return _number(F.get(parts, 0)), _number(F.get(parts, 1))
+
+
+def rect_is_valid(text: Column | str) -> Column:
+    """True when the text holds exactly four decimal fields (never null)."""
+    return F.coalesce(_col(text).rlike(RECT_PATTERN), F.lit(False))
+
+
+def rect_bounds(text: Column | str) -> tuple[Column, Column, Column, Column]:
+    """(xmin, ymin, xmax, ymax) of rectangle text that :func:`rect_is_valid` accepts.
+
+    The two corners may come in any order; they are ordered here.
+    """
+    parts = F.split(_col(text), ",", -1)
+    x1, y1, x2, y2 = (_number(F.get(parts, i)) for i in range(4))
+    return F.least(x1, x2), F.least(y1, y2), F.greatest(x1, x2), F.greatest(y1, y2)
+
+
+def wall_clock_is_valid(text: Column | str) -> Column:
+    """True when the text reads yyyy-MM-dd HH:mm:ss and names a real time (never null)."""
+    t = _col(text)
+    return F.coalesce(t.rlike(WALL_CLOCK_PATTERN) & t.try_cast("timestamp_ntz").isNotNull(), F.lit(False))
+
+
+def wall_clock_value(text: Column | str) -> Column:
+    """timestamp_ntz of text that :func:`wall_clock_is_valid` accepts."""
+    return _col(text).try_cast("timestamp_ntz")
 
 
 def parse_decimal(text: Column | str) -> Column:
@@ -64,19 +119,12 @@ def with_parsed_point(
 ) -> DataFrame:
     """Adds struct column ``out`` = (x, y) parsed from "x,y" text, or null.
 
-    ``strip_parens`` deletes every parenthesis first, as trip feeds write
-    "(x,y)". With ``exact_fields`` the text must hold exactly two fields;
-    otherwise further fields are ignored whatever they hold.
+    See :func:`point_is_valid` for the options. Loaders that filter anyway
+    use the predicate and :func:`point_xy` directly.
     """
-    t = _col(text)
-    if strip_parens:
-        t = F.translate(t, "()", "")
-    ok = F.coalesce(t.rlike(POINT_PAIR_PATTERN if exact_fields else POINT_LINE_PATTERN), F.lit(False))
-    p = f"_{out}_"
-    df = df.withColumns({f"{p}ok": ok, f"{p}parts": F.split(t, ",", 3)})
-    parts = F.col(f"{p}parts")
-    point = F.struct(_number(F.get(parts, 0)).alias("x"), _number(F.get(parts, 1)).alias("y"))
-    return df.withColumn(out, F.when(F.col(f"{p}ok"), point)).drop(f"{p}ok", f"{p}parts")
+    ok = point_is_valid(text, strip_parens=strip_parens, exact_fields=exact_fields)
+    x, y = point_xy(text, strip_parens=strip_parens)
+    return df.withColumn(out, F.when(ok, F.struct(x.alias("x"), y.alias("y"))))
 
 
 def with_parsed_rect(df: DataFrame, text: Column | str, out: str) -> DataFrame:
@@ -85,19 +133,9 @@ def with_parsed_rect(df: DataFrame, text: Column | str, out: str) -> DataFrame:
     The text must hold exactly four decimal fields naming two opposite corners
     in any order; the corners are ordered here. Zero-width rectangles are valid.
     """
-    t = _col(text)
-    p = f"_{out}_"
-    df = df.withColumns({f"{p}ok": F.coalesce(t.rlike(RECT_PATTERN), F.lit(False)), f"{p}parts": F.split(t, ",", -1)})
-    df = df.withColumns({f"{p}{i}": _number(F.get(F.col(f"{p}parts"), i)) for i in range(4)})
-    x1, y1, x2, y2 = (F.col(f"{p}{i}") for i in range(4))
-    rect = F.struct(
-        F.least(x1, x2).alias("xmin"),
-        F.least(y1, y2).alias("ymin"),
-        F.greatest(x1, x2).alias("xmax"),
-        F.greatest(y1, y2).alias("ymax"),
-    )
-    df = df.withColumn(out, F.when(F.col(f"{p}ok"), rect))
-    return df.drop(f"{p}ok", f"{p}parts", *[f"{p}{i}" for i in range(4)])
+    names = ("xmin", "ymin", "xmax", "ymax")
+    rect = F.struct(*[c.alias(n) for c, n in zip(rect_bounds(text), names)])
+    return df.withColumn(out, F.when(rect_is_valid(text), rect))
 
 
 def parse_wall_clock(text: Column | str) -> Column:
@@ -106,5 +144,4 @@ def parse_wall_clock(text: Column | str) -> Column:
     The layout must match exactly and name a real calendar date and time, so
     30 February or hour 25 give null instead of rolling over.
     """
-    t = _col(text)
-    return F.when(t.rlike(WALL_CLOCK_PATTERN), t.try_cast("timestamp_ntz"))
+    return F.when(wall_clock_is_valid(text), wall_clock_value(text))

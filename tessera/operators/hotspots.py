@@ -134,11 +134,15 @@ def neighbourhood_sums(counts: DataFrame, grid: GridSpec = DEFAULT_GRID) -> Data
 def gi_star(counts: DataFrame, grid: GridSpec = DEFAULT_GRID, *, variant: str = "standard") -> DataFrame:
     """(cx, cy, cz, z_score) for every occupied cell; null where undefined.
 
-    mean and sd enter as scalar subqueries over the cell counts, so they are
-    computed once and no join or collect is needed.
+    The counts feed both the grid moments and the neighbourhood sums, so they
+    are checkpointed first: the events are read and parsed once, and both
+    branches read the small table of occupied cells, whose size the extent
+    bounds. mean and sd then enter as scalar subqueries over that table, so
+    no join, cross join or collect is needed.
     """
     if variant not in ("standard", "compat"):
         raise ValueError(f"variant must be 'standard' or 'compat', not {variant!r}")
+    counts = counts.checkpoint()
     moments = grid_moments(counts, grid)
     mean = moments.select("mean").scalar()
     sd = moments.select("sd").scalar()

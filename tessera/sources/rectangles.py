@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import with_parsed_rect
+from tessera.functions.parsing import rect_bounds, rect_is_valid
 from tessera.sources.policy import apply_policy
 
-_R = "_rect"
-
-
-def _parsed(zones: DataFrame, text: str) -> DataFrame:
-    return with_parsed_rect(zones, text, _R)
-
 
 def load_rectangles(
     zones: DataFrame, *, text: str = "rect", key: str = "zone_id", on_error: str = "drop"
@@ -23,18 +17,18 @@ def load_rectangles(
     ``rectangle`` is the text exactly as stored, spaces included; it is the
     zone's key in reports. The same text under several keys gives several rows.
     """
-    z = _parsed(zones, text)
-    z = apply_policy(z, F.col(_R).isNotNull(), on_error, "rectangle", F.col(text))
+    z = apply_policy(zones, rect_is_valid(text), on_error, "rectangle", F.col(text))
+    bounds = rect_bounds(text)
     return z.select(
         key,
         F.col(text).alias("rectangle"),
-        *[F.col(f"{_R}.{c}").alias(c) for c in ("xmin", "ymin", "xmax", "ymax")],
+        *[c.alias(n) for c, n in zip(bounds, ("xmin", "ymin", "xmax", "ymax"))],
     )
 
 
 def quarantine_rectangles(zones: DataFrame, *, text: str = "rect", key: str = "zone_id") -> DataFrame:
     """The zone rows ``load_rectangles`` drops, text unchanged."""
-    return _parsed(zones, text).filter(F.col(_R).isNull()).select(key, text)
+    return zones.filter(~rect_is_valid(text)).select(key, text)
 
 
 def read_rectangle_file(spark: SparkSession, path: str) -> DataFrame:

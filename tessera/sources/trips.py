@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import parse_wall_clock, with_parsed_point
+from tessera.functions.parsing import point_is_valid, point_xy, wall_clock_is_valid, wall_clock_value
 from tessera.sources.policy import apply_policy
 
-_TS, _PT = "_ts", "_pt"
 
-
-def _with_point(trips: DataFrame, point: str) -> DataFrame:
-    return with_parsed_point(trips, point, _PT, strip_parens=True, exact_fields=True)
+def _point_ok(point: str) -> Column:
+    return point_is_valid(point, strip_parens=True, exact_fields=True)
 
 
 def load_trips(
@@ -32,25 +30,20 @@ def load_trips(
     finite decimal numbers. Points outside any study area stay. Repeated feed
     rows stay repeated.
     """
-    t = _with_point(trips, point).withColumn(_TS, parse_wall_clock(F.col(time)))
-    ok = F.col(_TS).isNotNull() & F.col(_PT).isNotNull()
+    ok = wall_clock_is_valid(time) & _point_ok(point)
     shown = F.concat_ws(" | ", F.col(time), F.col(point))
-    t = apply_policy(t, ok, on_error, "trip time or point", shown)
-    return t.select(
-        key,
-        F.col(_TS).alias(ts_name),
-        F.col(f"{_PT}.x").alias("x"),
-        F.col(f"{_PT}.y").alias("y"),
-    )
+    t = apply_policy(trips, ok, on_error, "trip time or point", shown)
+    x, y = point_xy(point, strip_parens=True)
+    return t.select(key, wall_clock_value(time).alias(ts_name), x.alias("x"), y.alias("y"))
 
 
 def load_pickup_points(
     trips: DataFrame, *, point: str = "pickup_point", key: str = "trip_id", on_error: str = "drop"
 ) -> DataFrame:
     """(key, x, y) for rows with a valid point; the time field is never read."""
-    t = _with_point(trips, point)
-    t = apply_policy(t, F.col(_PT).isNotNull(), on_error, "trip point", F.col(point))
-    return t.select(key, F.col(f"{_PT}.x").alias("x"), F.col(f"{_PT}.y").alias("y"))
+    t = apply_policy(trips, _point_ok(point), on_error, "trip point", F.col(point))
+    x, y = point_xy(point, strip_parens=True)
+    return t.select(key, x.alias("x"), y.alias("y"))
 
 
 def quarantine_trips(
@@ -61,11 +54,10 @@ def quarantine_trips(
     key: str = "trip_id",
 ) -> DataFrame:
     """Rows ``load_trips`` drops, with reason 'time', 'point' or 'both'."""
-    t = _with_point(trips, point).withColumn(_TS, parse_wall_clock(F.col(time)))
-    bad_t = F.col(_TS).isNull()
-    bad_p = F.col(_PT).isNull()
+    bad_t = ~wall_clock_is_valid(time)
+    bad_p = ~_point_ok(point)
     reason = F.when(bad_t & bad_p, "both").when(bad_t, "time").otherwise("point")
-    return t.filter(bad_t | bad_p).select(key, time, point, reason.alias("reason"))
+    return trips.filter(bad_t | bad_p).select(key, time, point, reason.alias("reason"))
 
 
 def read_trip_file(spark: SparkSession, path: str) -> DataFrame:
