@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,12 +57,33 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def _points(spark, folder, name):
-    return load_points(_table(spark, folder, name).select("line_no", "line"))
+class ParsedTables:
+    """Parsed point and rectangle tables of one batch, each parsed once.
 
+    A batch names the same few tables in many queries. Each is parsed on
+    first use and persisted (memory, spilling to disk); a lost block is
+    recomputed from its short lineage (scan and parse). ``release`` drops
+    them when the batch ends.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self._held = spark, folder, {}
+
+    def _get(self, kind: str, name: str, build) -> DataFrame:
+        if (kind, name) not in self._held:
+            self._held[(kind, name)] = build(_table(self.spark, self.folder, name)).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._held[(kind, name)]
+
+    def points(self, name: str) -> DataFrame:
+        return self._get("points", name, lambda t: load_points(t.select("line_no", "line")))
+
+    def rects(self, name: str) -> DataFrame:
+        return self._get("rects", name, lambda t: load_rectangles(t.select("zone_id", "rect")))
 
-def _rects(spark, folder, name):
-    return load_rectangles(_table(spark, folder, name).select("zone_id", "rect"))
+    def release(self) -> None:
+        for df in self._held.values():
+            df.unpersist()
+        self._held.clear()
 
 
 def _point_arg(text: str) -> tuple[float, float]:
@@ -71,20 +93,20 @@ def _point_arg(text: str) -> tuple[float, float]:
     return parts[0], parts[1]
 
 
-def batch_query_count(spark: SparkSession, folder: str, q: BatchQuery) -> DataFrame:
+def batch_query_count(tables: ParsedTables, q: BatchQuery) -> DataFrame:
     """One-row DataFrame ``n`` with the match count of one batch query."""
     kind = q.query_name.lower()
     a = q.args
     if kind == "rangequery":
-        return range_query(_points(spark, folder, a[0]), Window.parse(a[1])).agg(F.count(F.lit(1)).alias("n"))
+        return range_query(tables.points(a[0]), Window.parse(a[1])).agg(F.count(F.lit(1)).alias("n"))
     if kind == "rangejoinquery":
-        return joins.range_join_count(_points(spark, folder, a[0]), _rects(spark, folder, a[1]))
+        return joins.range_join_count(tables.points(a[0]), tables.rects(a[1]))
     if kind == "distancequery":
         x, y = _point_arg(a[1])
-        hits = distance_query(_points(spark, folder, a[0]), x, y, float(a[2]))
+        hits = distance_query(tables.points(a[0]), x, y, float(a[2]))
         return hits.agg(F.count(F.lit(1)).alias("n"))
     if kind == "distancejoinquery":
-        return joins.distance_join_count(_points(spark, folder, a[0]), _points(spark, folder, a[1]), float(a[2]))
+        return joins.distance_join_count(tables.points(a[0]), tables.points(a[1]), float(a[2]))
     raise ValueError(f"unknown query name {q.query_name!r}")
 
 
@@ -98,11 +120,15 @@ def run_query_batch(spark: SparkSession, folder: str, out_dir: str, batch: str =
     rows = _table(spark, folder, batch).select("query_id", "query_name", "params").collect()
     queries = parse_batch(rows)
     results = []
-    for q in queries:
-        n = int(batch_query_count(spark, folder, q).first()["n"])
-        lines = spark.createDataFrame([(q.query_name,), (str(n),)], "value string")
-        lines.coalesce(1).write.mode("overwrite").text(f"{out_dir.rstrip('/')}/query_{q.query_id}")
-        results.append((q.query_id, q.query_name, n))
+    tables = ParsedTables(spark, folder)
+    try:
+        for q in queries:
+            n = int(batch_query_count(tables, q).first()["n"])
+            lines = spark.createDataFrame([(q.query_name,), (str(n),)], "value string")
+            lines.coalesce(1).write.mode("overwrite").text(f"{out_dir.rstrip('/')}/query_{q.query_id}")
+            results.append((q.query_id, q.query_name, n))
+    finally:
+        tables.release()
     schema = T.StructType(
         [T.StructField("query_id", T.LongType()), T.StructField("query_name", T.StringType()), T.StructField("n", T.LongType())]
     )

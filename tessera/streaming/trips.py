@@ -154,9 +154,8 @@ def stream_hot_cells(stream: DataFrame, paths: StreamPaths, grid: GridSpec = DEF
     table = paths.table("hot_cells")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.select(*hs.CELL, F.col("n").cast("long")).persist()
+        counts = batch.select(*hs.CELL, F.col("n").cast("long"))
         _publish(hs.hot_cells(hs.gi_star(counts, grid), k, with_score=True), table)
-        counts.unpersist()
 
     _run(_stream_counts(stream, grid).writeStream.outputMode("complete").foreachBatch(each_batch), paths, "hot_cells")
     return _read_latest(spark, table, "rank INT, cx INT, cy INT, cz INT, z_score DOUBLE")
