@@ -26,9 +26,13 @@ def add_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", partiti
     form a table of one row per partition. No step gathers all rows in one
     task. Rows that tie in ``order`` get distinct positions in an arbitrary
     order.
+
+    The input is checkpointed first: range partitioning samples its input in
+    a job of its own, so without the checkpoint everything upstream (a join,
+    say) would run once for the sample and again for the numbering.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.checkpoint().repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(W.partitionBy("_part").orderBy(*order)))
     sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))
     before = W.orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
