@@ -25,6 +25,7 @@ from tessera.functions.cells import cell_index
 from tessera.functions.geometry import finite, within_box
 from tessera.operators.filters import Window, range_query
 from tessera.operators.nearest import knn
+from tessera.operators.tiling import DEFAULT_TILES, TileOptions, box_join
 
 POINTS_DIR, TILES_DIR = "points", "tiles"
 # Tiles per side of one storage block: the table is partitioned by block and
@@ -364,15 +365,23 @@ def point_tile_by_bounds(tiles: Tiles, x: str = "x", y: str = "y") -> Column:
     return expr
 
 
-def range_join_by_tiles(points: DataFrame, rects: DataFrame, tiles: Tiles, *, boundary: bool = True) -> DataFrame:
-    """Range join partitioned by balanced tiles: each point meets rectangles of its own tile.
+def range_join_by_tiles(
+    points: DataFrame, rects: DataFrame, tiles: Tiles, *, boundary: bool = True, opts: TileOptions = DEFAULT_TILES
+) -> DataFrame:
+    """Range join within balanced tiles: each point meets the rectangles of its own tile.
 
-    Rectangles are copied to every tile they meet; a point belongs to one
-    tile, so every pair is found exactly once. With population-balanced tiles
-    the join key spreads skewed point sets evenly over tasks.
+    Rectangles are copied to every tile they meet and a point belongs to one
+    tile, so every pair is found exactly once. Inside a tile the candidates
+    come from the same fine-tile equi-join as ``joins.range_join`` (the equal
+    balanced tile becomes one more join key), so a tile never compares all
+    of its points with all of its rectangles.
     """
-    keyed_pts = points.filter(finite("x") & finite("y")).withColumn("tile_id", point_tile_by_bounds(tiles))
-    keyed_rects = assign_to_tiles(rects, tiles, keep=rects.columns)
-    joined = keyed_pts.join(keyed_rects, "tile_id")
-    return joined.filter(within_box("x", "y", "xmin", "ymin", "xmax", "ymax", boundary=boundary)).drop("tile_id")
-
+    keyed_pts = points.filter(finite("x") & finite("y")).withColumn("_point_tile", point_tile_by_bounds(tiles))
+    keyed_rects = assign_to_tiles(rects, tiles, keep=rects.columns).withColumnRenamed("tile_id", "_rect_tile")
+    cond = within_box("x", "y", "xmin", "ymin", "xmax", "ymax", boundary=boundary) & (
+        F.col("_point_tile") == F.col("_rect_tile")
+    )
+    pairs = box_join(
+        keyed_pts, keyed_rects, x="x", y="y", xmin="xmin", ymin="ymin", xmax="xmax", ymax="ymax", condition=cond, opts=opts
+    )
+    return pairs.drop("_point_tile", "_rect_tile")

@@ -57,3 +57,16 @@ def assign_to_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid zone with every balanced landmark tile it meets."""
     tiles = layout.compute_tiles(inputs.landmarks(spark, folder))
     return layout.assign_to_tiles(inputs.zones(spark, folder), tiles)
+
+
+def range_join_balanced(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (zone, landmark) pair with the landmark inside, found within balanced landmark tiles.
+
+    The same pairs as the plain range join. Zones are copied to the 4 x 4
+    population-balanced tiles they meet and each landmark looks only at the
+    zones of its own tile.
+    """
+    lm = inputs.landmarks(spark, folder)
+    tiles = layout.compute_tiles(lm)
+    pairs = layout.range_join_by_tiles(lm, inputs.zones(spark, folder), tiles)
+    return pairs.select("zone_id", "rectangle", "landmark_id", "x", "y")

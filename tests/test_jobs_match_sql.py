@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tessera.plans import expected_sql as E
-from tessera.plans import jobs
+from tessera.plans import jobs, layout_jobs
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -51,6 +51,7 @@ CASES = {
     "hot_cells_compat": (jobs.hot_cells_compat, E.HOT_CELLS_COMPAT),
     "hot_cells_day_of_year": (jobs.hot_cells_day_of_year, E.HOT_CELLS_DAY_OF_YEAR),
     "hot_cells_dropoff": (jobs.hot_cells_dropoff, E.HOT_CELLS_DROPOFF),
+    "range_join_balanced": (layout_jobs.range_join_balanced, E.RANGE_JOIN),
 }
 
 
