@@ -1,20 +1,24 @@
 """Containment and distance joins, pair lists and grouped sets.
 
-All joins go through :func:`tessera.operators.tiling.box_join`, which turns the
-spatial test into a tile equi-join. Pair outputs keep duplicates: a rectangle
-listed twice, or a repeated point row, pairs once per row. Counting and
-grouped forms first merge points at equal coordinates into one weighted row,
-so a location shared by a large share of the rows costs one row in the join.
+All joins plan the box side with :func:`tessera.operators.tiling.plan_boxes`
+and join it by tile, which turns the spatial test into an equi-join. Pair
+outputs keep duplicates: a rectangle listed twice, or a repeated point row,
+pairs once per row. Counting and grouped forms merge points at equal
+coordinates into one weighted row when the join shuffles, so a location
+shared by a large share of the rows costs one row in the join; against a
+broadcast box side the points never shuffle and stay as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.geometry import distance, finite, within_box
-from tessera.operators.tiling import DEFAULT_TILES, TileOptions, box_join
+from tessera.operators.tiling import DEFAULT_TILES, BoxPlan, TileOptions, join_planned, plan_boxes
 
 _W = "_weight"
 
@@ -25,6 +29,16 @@ def _check_disjoint(a: DataFrame, b: DataFrame) -> None:
         raise ValueError(f"inputs share column names {sorted(common)}; rename one side first")
 
 
+def _range_plan(rects: DataFrame, opts: TileOptions) -> BoxPlan:
+    return plan_boxes(rects, xmin="xmin", ymin="ymin", xmax="xmax", ymax="ymax", opts=opts)
+
+
+def _range_pairs(points: DataFrame, plan: BoxPlan, x: str, y: str, boundary: bool, opts: TileOptions) -> DataFrame:
+    _check_disjoint(points, plan.exploded)
+    cond = within_box(x, y, "xmin", "ymin", "xmax", "ymax", boundary=boundary)
+    return join_planned(points, plan, x=x, y=y, condition=cond, opts=opts)
+
+
 def range_join(
     points: DataFrame,
     rects: DataFrame,
@@ -41,8 +55,7 @@ def range_join(
     match nothing.
     """
     _check_disjoint(points, rects)
-    cond = within_box(x, y, "xmin", "ymin", "xmax", "ymax", boundary=boundary)
-    return box_join(points, rects, x=x, y=y, xmin="xmin", ymin="ymin", xmax="xmax", ymax="ymax", condition=cond, opts=opts)
+    return _range_pairs(points, _range_plan(rects, opts), x, y, boundary, opts)
 
 
 def _circles(centres: DataFrame, cx: str, cy: str, d: float) -> DataFrame:
@@ -58,6 +71,26 @@ def _circles(centres: DataFrame, cx: str, cy: str, d: float) -> DataFrame:
     )
 
 
+def _circle_plan(centres: DataFrame, d: float, cx: str, cy: str, opts: TileOptions) -> BoxPlan:
+    tile = opts if opts.tile_size is not None else replace(opts, tile_size=max(2 * d, opts.min_tile_size))
+    return plan_boxes(_circles(centres, cx, cy, d), xmin="_cxmin", ymin="_cymin", xmax="_cxmax", ymax="_cymax", opts=tile)
+
+
+def _distance_pairs(
+    points: DataFrame, plan: BoxPlan, d: float, cx: str, cy: str, x: str, y: str, boundary: bool, distance_col: str, opts
+) -> DataFrame:
+    _check_disjoint(points, plan.exploded)
+    dist = distance(cx, cy, x, y)
+    cond = dist <= F.lit(float(d)) if boundary else dist < F.lit(float(d))
+    pairs = join_planned(points, plan, x=x, y=y, condition=cond, opts=opts)
+    return pairs.drop("_cxmin", "_cymin", "_cxmax", "_cymax").withColumn(distance_col, dist)
+
+
+def _no_pairs(centres: DataFrame, points: DataFrame, distance_col: str) -> DataFrame:
+    fields = centres.schema.fields + points.schema.fields + [T.StructField(distance_col, T.DoubleType())]
+    return centres.sparkSession.createDataFrame([], T.StructType(fields))
+
+
 def distance_join(
     centres: DataFrame,
     points: DataFrame,
@@ -79,16 +112,9 @@ def distance_join(
     """
     _check_disjoint(centres, points)
     if d < 0:
-        fields = centres.schema.fields + points.schema.fields + [T.StructField(distance_col, T.DoubleType())]
-        return centres.sparkSession.createDataFrame([], T.StructType(fields))
-    tile = opts if opts.tile_size is not None else TileOptions(**{**opts.__dict__, "tile_size": max(2 * d, opts.min_tile_size)})
-    circles = _circles(centres, cx, cy, d)
-    dist = distance(cx, cy, x, y)
-    cond = dist <= F.lit(float(d)) if boundary else dist < F.lit(float(d))
-    pairs = box_join(
-        points, circles, x=x, y=y, xmin="_cxmin", ymin="_cymin", xmax="_cxmax", ymax="_cymax", condition=cond, opts=tile
-    )
-    return pairs.drop("_cxmin", "_cymin", "_cxmax", "_cymax").withColumn(distance_col, dist)
+        return _no_pairs(centres, points, distance_col)
+    plan = _circle_plan(centres, d, cx, cy, opts)
+    return _distance_pairs(points, plan, d, cx, cy, x, y, boundary, distance_col, opts)
 
 
 def weigh_locations(points: DataFrame, *, x: str = "x", y: str = "y") -> DataFrame:
@@ -100,6 +126,27 @@ def weigh_locations(points: DataFrame, *, x: str = "x", y: str = "y") -> DataFra
     return points.filter(finite(x) & finite(y)).groupBy(x, y).agg(F.count(F.lit(1)).alias(_W))
 
 
+def _weighted(points: DataFrame, plan: BoxPlan, x: str, y: str) -> DataFrame:
+    """Point rows as (x, y, weight) for counting and set forms.
+
+    When the box side is broadcast the points never shuffle for the join, so
+    they stay one row each (weight 1) and merging would only add a shuffle.
+    When both sides shuffle, rows at equal coordinates are merged first, so a
+    location holding a large share of the rows is one row in the join (a
+    stream is never merged: an aggregation ahead of the join would be a
+    second stateful step). Adding 0.0 turns -0.0 into 0.0, as grouping by
+    location does.
+    """
+    if plan.broadcast or points.isStreaming:
+        pts = points.filter(finite(x) & finite(y))
+        return pts.select((F.col(x) + F.lit(0.0)).alias(x), (F.col(y) + F.lit(0.0)).alias(y), F.lit(1).cast("long").alias(_W))
+    return weigh_locations(points, x=x, y=y)
+
+
+def _location_set(x: str, y: str) -> Column:
+    return F.sort_array(F.collect_set(F.struct(F.col(x).alias("x"), F.col(y).alias("y"))))
+
+
 def range_join_counts(
     points: DataFrame,
     rects: DataFrame,
@@ -114,8 +161,9 @@ def range_join_counts(
 
     Keys with no pair are absent. Rectangle rows sharing a key each count.
     """
-    pairs = range_join(points, rects.select(*key, "xmin", "ymin", "xmax", "ymax"), x=x, y=y, boundary=boundary, opts=opts)
-    return pairs.groupBy(*key).agg(F.count(F.lit(1)).alias("count"))
+    plan = _range_plan(rects.select(*key, "xmin", "ymin", "xmax", "ymax"), opts)
+    pairs = _range_pairs(_weighted(points, plan, x, y), plan, x, y, boundary, opts)
+    return pairs.groupBy(*key).agg(F.sum(_W).alias("count"))
 
 
 def range_join_sets(
@@ -130,15 +178,12 @@ def range_join_sets(
 ) -> DataFrame:
     """Per rectangle key, the sorted set of distinct point locations inside it.
 
-    Points are merged by location before the join, so each set element is
-    one join row. Rectangles without points are absent.
+    ``n_points`` counts the point rows inside, repeats included. Rectangles
+    without points are absent.
     """
-    loc = weigh_locations(points, x=x, y=y)
-    pairs = range_join(loc, rects.select(*key, "xmin", "ymin", "xmax", "ymax"), x=x, y=y, boundary=boundary, opts=opts)
-    return pairs.groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(x).alias("x"), F.col(y).alias("y")))).alias("points"),
-        F.sum(_W).alias("n_points"),
-    )
+    plan = _range_plan(rects.select(*key, "xmin", "ymin", "xmax", "ymax"), opts)
+    pairs = _range_pairs(_weighted(points, plan, x, y), plan, x, y, boundary, opts)
+    return pairs.groupBy(*key).agg(_location_set(x, y).alias("points"), F.sum(_W).alias("n_points"))
 
 
 def distance_join_sets(
@@ -158,12 +203,14 @@ def distance_join_sets(
 
     ``n_points`` counts the point rows paired, repeats included.
     """
-    loc = weigh_locations(points, x=x, y=y)
-    pairs = distance_join(centres.select(*key, cx, cy), loc, d, cx=cx, cy=cy, x=x, y=y, boundary=boundary, opts=opts)
-    return pairs.groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(x).alias("x"), F.col(y).alias("y")))).alias("points"),
-        F.sum(_W).alias("n_points"),
-    )
+    located = centres.select(*key, cx, cy)
+    if d < 0:
+        return _no_pairs(located, points.select(x, y), "distance").groupBy(*key).agg(
+            _location_set(x, y).alias("points"), F.lit(0).cast("long").alias("n_points")
+        )
+    plan = _circle_plan(located, d, cx, cy, opts)
+    pairs = _distance_pairs(_weighted(points, plan, x, y), plan, d, cx, cy, x, y, boundary, "distance", opts)
+    return pairs.groupBy(*key).agg(_location_set(x, y).alias("points"), F.sum(_W).alias("n_points"))
 
 
 def distance_join_count(
@@ -178,13 +225,17 @@ def distance_join_count(
 ) -> DataFrame:
     """One row ``n``: the number of (left row, right row) pairs within d.
 
-    Both sides are merged by location first and pairs of locations are
-    weighted by the product of their counts, so rows sharing one spot never
-    expand into all their pairs.
+    The left side (the circles) is merged by location and pairs are weighted
+    by the product of their counts; the right side is merged too when the
+    join shuffles. Rows sharing one spot never expand into all their pairs.
     """
+    spark = left.sparkSession
+    if d < 0:
+        return spark.createDataFrame([(0,)], "n long")
     lw = weigh_locations(left, x=x, y=y).select(F.col(x).alias("_lx"), F.col(y).alias("_ly"), F.col(_W).alias("_lw"))
-    rw = weigh_locations(right, x=x, y=y).select(F.col(x).alias("_rx"), F.col(y).alias("_ry"), F.col(_W).alias("_rw"))
-    pairs = distance_join(lw, rw, d, cx="_lx", cy="_ly", x="_rx", y="_ry", boundary=boundary, opts=opts)
+    plan = _circle_plan(lw, d, "_lx", "_ly", opts)
+    rw = _weighted(right, plan, x, y).select(F.col(x).alias("_rx"), F.col(y).alias("_ry"), F.col(_W).alias("_rw"))
+    pairs = _distance_pairs(rw, plan, d, "_lx", "_ly", "_rx", "_ry", boundary, "distance", opts)
     return pairs.agg(F.coalesce(F.sum(F.col("_lw") * F.col("_rw")), F.lit(0)).cast("long").alias("n"))
 
 
@@ -198,6 +249,6 @@ def range_join_count(
     opts: TileOptions = DEFAULT_TILES,
 ) -> DataFrame:
     """One row ``n``: the number of (rectangle row, point row) pairs."""
-    loc = weigh_locations(points, x=x, y=y)
-    pairs = range_join(loc, rects.select("xmin", "ymin", "xmax", "ymax"), x=x, y=y, boundary=boundary, opts=opts)
+    plan = _range_plan(rects.select("xmin", "ymin", "xmax", "ymax"), opts)
+    pairs = _range_pairs(_weighted(points, plan, x, y), plan, x, y, boundary, opts)
     return pairs.agg(F.coalesce(F.sum(_W), F.lit(0)).cast("long").alias("n"))

@@ -155,6 +155,50 @@ def _salted_join(pts: DataFrame, exploded: DataFrame, opts: TileOptions) -> Data
     return pts.join(exploded, _KEYS + [_SALT]).drop(_SALT)
 
 
+@dataclass(frozen=True)
+class BoxPlan:
+    """The box side of a tile join, exploded, with the join strategy chosen."""
+
+    exploded: DataFrame
+    sizes: list[float]
+    levels: list[int]
+    broadcast: bool
+
+
+def plan_boxes(
+    boxes: DataFrame, *, xmin: str, ymin: str, xmax: str, ymax: str, opts: TileOptions = DEFAULT_TILES
+) -> BoxPlan:
+    """Explode the boxes to their tiles and decide between broadcast and shuffle.
+
+    The exploded rows are counted per level (one aggregation over the box
+    side; a handful of rows reach the driver). Within ``broadcast_rows`` the
+    exploded side is broadcast; the count is the size check.
+    """
+    size = choose_tile_size(boxes, xmin, ymin, xmax, ymax, opts)
+    sizes = _level_sizes(size, opts)
+    exploded = _explode_boxes(boxes, xmin, ymin, xmax, ymax, sizes, opts)
+    per_level = {r[_LEVEL]: r["count"] for r in exploded.groupBy(_LEVEL).count().collect()}
+    if not per_level:
+        per_level = {0: 0}
+    return BoxPlan(exploded, sizes, sorted(per_level), sum(per_level.values()) <= opts.broadcast_rows)
+
+
+def join_planned(
+    points: DataFrame, plan: BoxPlan, *, x: str, y: str, condition: Column, opts: TileOptions = DEFAULT_TILES
+) -> DataFrame:
+    """Join ``points`` with a planned box side by tile, then apply ``condition``."""
+    pts = _tile_points(points, x, y, plan.sizes, plan.levels)
+    if plan.broadcast:
+        joined = pts.join(F.broadcast(plan.exploded), _KEYS)
+    elif pts.isStreaming:
+        # A stream cannot be sampled ahead of time; its micro-batches meet the
+        # box side through a plain shuffle join and AQE's skew handling.
+        joined = pts.join(plan.exploded, _KEYS)
+    else:
+        joined = _salted_join(pts, plan.exploded, opts)
+    return joined.filter(condition).drop(*_KEYS)
+
+
 def box_join(
     points: DataFrame,
     boxes: DataFrame,
@@ -175,20 +219,5 @@ def box_join(
     boxes with a non-finite or inverted bound never match. A point inside
     several boxes pairs with each; repeated rows pair separately.
     """
-    size = choose_tile_size(boxes, xmin, ymin, xmax, ymax, opts)
-    sizes = _level_sizes(size, opts)
-    exploded = _explode_boxes(boxes, xmin, ymin, xmax, ymax, sizes, opts)
-    per_level = {r[_LEVEL]: r["count"] for r in exploded.groupBy(_LEVEL).count().collect()}
-    if not per_level:
-        per_level = {0: 0}
-    levels = sorted(per_level)
-    pts = _tile_points(points, x, y, sizes, levels)
-    if sum(per_level.values()) <= opts.broadcast_rows:
-        joined = pts.join(F.broadcast(exploded), _KEYS)
-    elif pts.isStreaming:
-        # A stream cannot be sampled ahead of time; its micro-batches meet the
-        # box side through a plain shuffle join and AQE's skew handling.
-        joined = pts.join(exploded, _KEYS)
-    else:
-        joined = _salted_join(pts, exploded, opts)
-    return joined.filter(condition).drop(*_KEYS)
+    plan = plan_boxes(boxes, xmin=xmin, ymin=ymin, xmax=xmax, ymax=ymax, opts=opts)
+    return join_planned(points, plan, x=x, y=y, condition=condition, opts=opts)

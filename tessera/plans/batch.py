@@ -147,21 +147,19 @@ def _count(df: DataFrame, label: str) -> DataFrame:
 def match_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(query, n): row counts of the standard spatial queries, joins as pair counts.
 
-    Join counts merge points at equal coordinates into weighted rows first,
-    so a spot shared by many rows is one row in the join.
+    Join counts weigh pairs by the rows at each location; when a join
+    shuffles, points at equal coordinates are merged into one weighted row
+    first, so a spot shared by many rows is one row in the join.
     """
     lm = inputs.landmarks(spark, folder)
     pick = inputs.pickups(spark, folder)
     zones = inputs.zones(spark, folder)
-    centres = inputs.rename(lm, {"landmark_id": "landmark_id", "x": "lx", "y": "ly"})
     parts = [
         _count(range_query(lm, jobs.DOWNTOWN), "range_query"),
         _count(range_query(lm, jobs.DOWNTOWN, boundary=False), "range_query_interior"),
         _count(distance_query(lm, jobs.CENTRE_X, jobs.CENTRE_Y, jobs.CENTRE_D), "distance_query"),
         joins.range_join_count(lm, zones).select(F.lit("range_join").alias("query"), "n"),
-        joins.distance_join(centres, joins.weigh_locations(pick), jobs.LANDMARK_PICKUP_D, cx="lx", cy="ly", x="x", y="y")
-        .agg(F.coalesce(F.sum("_weight"), F.lit(0)).cast("long").alias("n"))
-        .select(F.lit("distance_join").alias("query"), "n"),
+        joins.distance_join_count(lm, pick, jobs.LANDMARK_PICKUP_D).select(F.lit("distance_join").alias("query"), "n"),
         joins.distance_join_count(lm, lm, jobs.LANDMARK_PAIR_D).select(F.lit("distance_self_join").alias("query"), "n"),
         _count(range_query(pick, jobs.DOWNTOWN), "range_query_trips"),
         joins.range_join_count(pick, zones).select(F.lit("range_join_trips").alias("query"), "n"),

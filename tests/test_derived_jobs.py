@@ -293,3 +293,61 @@ def test_stream_load_trips_appends_each_row_once(spark, tmp_path):
     st.stream_load_trips(st.read_trip_stream(spark, str(src)), paths)
     again = st.stream_load_trips(st.read_trip_stream(spark, str(src)), paths)
     assert _rows(again) == want
+
+
+# ---------------------------------------------------------------- join strategies
+
+
+def _hot_points(spark):
+    rows = [(i, 0.5, 0.5) for i in range(300)]  # a third of the rows at one spot
+    rows += [(1000 + i, (i % 30) * 0.1, (i // 30) * 0.1) for i in range(600)]
+    rows += [(5000, -0.0, 0.0), (5001, 0.0, -0.0), (5002, None, 1.0), (5003, float("nan"), 1.0), (5004, float("inf"), 0.0)]
+    return spark.createDataFrame(rows, "pid long, x double, y double")
+
+
+def _zones(spark):
+    rows = [(1, 0.0, 0.0, 1.0, 1.0), (2, 0.0, 0.0, 1.0, 1.0), (3, 0.45, 0.45, 0.55, 0.55), (4, 2.0, 2.0, 2.0, 2.0), (5, -5.0, -5.0, 50.0, 50.0)]
+    return spark.createDataFrame(rows, "zone_id long, xmin double, ymin double, xmax double, ymax double")
+
+
+SHUFFLED = joins.TileOptions(broadcast_rows=0, hot_sample=1.0, hot_share=0.05)
+
+
+def _finite_points(spark):
+    return [(r.pid, r.x, r.y) for r in _hot_points(spark).collect() if r.x is not None and math.isfinite(r.x) and math.isfinite(r.y)]
+
+
+@pytest.mark.parametrize("opts", [joins.DEFAULT_TILES, SHUFFLED], ids=["broadcast", "shuffled"])
+def test_range_forms_on_a_hot_spot(spark, opts):
+    pts, zones = _hot_points(spark), _zones(spark)
+    brute = {}
+    for z in zones.collect():
+        brute[z.zone_id] = [(p[1], p[2]) for p in _finite_points(spark) if z.xmin <= p[1] <= z.xmax and z.ymin <= p[2] <= z.ymax]
+    counts = {r.zone_id: r["count"] for r in joins.range_join_counts(pts, zones, ["zone_id"], boundary=True, opts=opts).collect()}
+    assert counts == {k: len(v) for k, v in brute.items() if v}
+    total = joins.range_join_count(pts, zones, opts=opts).first()["n"]
+    assert total == sum(len(v) for v in brute.values())
+    sets = {r.zone_id: ([(p.x, p.y) for p in r.points], r.n_points) for r in joins.range_join_sets(pts, zones, ["zone_id"], boundary=True, opts=opts).collect()}
+    want = {k: (sorted({(x + 0.0, y + 0.0) for x, y in v}), len(v)) for k, v in brute.items() if v}
+    assert sets == want
+    pairs = joins.range_join(pts, zones, opts=opts).select("zone_id", "pid").collect()
+    assert len(pairs) == total
+
+
+@pytest.mark.parametrize("opts", [joins.DEFAULT_TILES, SHUFFLED], ids=["broadcast", "shuffled"])
+def test_distance_forms_on_a_hot_spot(spark, opts):
+    pts = _hot_points(spark)
+    fin = _finite_points(spark)
+    d = 0.1
+    want = sum(1 for a in fin for b in fin if math.sqrt((a[1] - b[1]) ** 2 + (a[2] - b[2]) ** 2) <= d)
+    assert joins.distance_join_count(pts, pts, d, opts=opts).first()["n"] == want
+    centres = spark.createDataFrame([(1, 0.5, 0.5), (2, 0.0, 0.0), (3, 9.0, 9.0)], "cid long, cx double, cy double")
+    sets = joins.distance_join_sets(centres, pts, d, ["cid"], cx="cx", cy="cy", boundary=False, opts=opts).collect()
+    got = {r.cid: ([(p.x, p.y) for p in r.points], r.n_points) for r in sets}
+    expect = {}
+    for c in centres.collect():
+        near = [(p[1], p[2]) for p in fin if math.sqrt((p[1] - c.cx) ** 2 + (p[2] - c.cy) ** 2) < d]
+        if near:
+            expect[c.cid] = (sorted({(x + 0.0, y + 0.0) for x, y in near}), len(near))
+    assert got == expect
+    assert joins.distance_join_count(pts, pts, -1.0, opts=opts).first()["n"] == 0
