@@ -47,6 +47,13 @@ def _number(field: Column) -> Column:
     return field.try_cast("double")
 
 
+def _field(text: Column, i: int) -> Column:
+    # The i-th comma field (from 0) by byte search on the UTF-8 text, without
+    # building an array of all fields.
+    upto = F.substring_index(text, ",", i + 1)
+    return upto if i == 0 else F.substring_index(upto, ",", -1)
+
+
 def _point_text(text: Column | str, strip_parens: bool) -> Column:
     t = _col(text)
     return F.translate(t, "()", "") if strip_parens else t
@@ -69,8 +76,8 @@ def point_xy(text: Column | str, *, strip_parens: bool = False) -> tuple[Column,
     Only splits and casts; on text the predicate rejects the values mean
     nothing, so filter on the predicate first.
     """
-    parts = F.split(_point_text(text, strip_parens), ",", 3)
-    return _number(F.get(parts, 0)), _number(F.get(parts, 1))
+    t = _point_text(text, strip_parens)
+    return _number(_field(t, 0)), _number(_field(t, 1))
 
 
 def rect_is_valid(text: Column | str) -> Column:
@@ -83,8 +90,8 @@ def rect_bounds(text: Column | str) -> tuple[Column, Column, Column, Column]:
 
     The two corners may come in any order; they are ordered here.
     """
-    parts = F.split(_col(text), ",", -1)
-    x1, y1, x2, y2 = (_number(F.get(parts, i)) for i in range(4))
+    t = _col(text)
+    x1, y1, x2, y2 = (_number(_field(t, i)) for i in range(4))
     return F.least(x1, x2), F.least(y1, y2), F.greatest(x1, x2), F.greatest(y1, y2)
 
 
