@@ -222,12 +222,32 @@ def _bin(c: str, size: float) -> Column:
     return F.floor(F.col(c) / F.lit(float(size))).cast("long")
 
 
+# Bins per block of the running counts over a histogram.
+CUM_BLOCK = 1024
+
+
 def _cut_bins(hist: DataFrame, group: str | None, parts: int) -> DataFrame:
-    """For i = 1..parts-1, the smallest bin whose running count reaches i/parts of its group."""
+    """For i = 1..parts-1, the smallest bin whose running count reaches i/parts of its group.
+
+    Running counts are summed within blocks of ``CUM_BLOCK`` bins (one window
+    partition per block) and shifted by the totals of the blocks before, a
+    table ``CUM_BLOCK`` times smaller than the histogram, so no task holds a
+    whole histogram.
+    """
     part = [group] if group else []
-    w = W.partitionBy(*part).orderBy("b").rowsBetween(W.unboundedPreceding, 0)
-    total = W.partitionBy(*part)
-    ranked = hist.select(*part, "b", F.sum("c").over(w).alias("cum"), F.sum("c").over(total).alias("tot"))
+    h = hist.withColumn("_blk", F.floor(F.col("b") / F.lit(CUM_BLOCK)))
+    blocks = h.groupBy(*part, "_blk").agg(F.sum("c").alias("_bc"))
+    earlier = W.partitionBy(*part).orderBy("_blk").rowsBetween(W.unboundedPreceding, -1)
+    offsets = blocks.select(
+        *part,
+        "_blk",
+        F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_off"),
+        F.sum("_bc").over(W.partitionBy(*part)).alias("tot"),
+    )
+    within = W.partitionBy(*part, "_blk").orderBy("b").rowsBetween(W.unboundedPreceding, 0)
+    ranked = h.join(offsets, [*part, "_blk"]).select(
+        *part, "b", (F.col("_off") + F.sum("c").over(within)).alias("cum"), "tot"
+    )
     steps = F.explode(F.sequence(F.lit(1), F.lit(parts - 1))).alias("i")
     reach = ranked.select(*part, "b", "cum", "tot", steps).filter(F.col("cum") * parts >= F.col("i") * F.col("tot"))
     return reach.groupBy(*part, "i").agg(F.min("b").alias("cut"))

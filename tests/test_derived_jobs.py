@@ -351,3 +351,31 @@ def test_distance_forms_on_a_hot_spot(spark, opts):
             expect[c.cid] = (sorted({(x + 0.0, y + 0.0) for x, y in near}), len(near))
     assert got == expect
     assert joins.distance_join_count(pts, pts, -1.0, opts=opts).first()["n"] == 0
+
+
+def _brute_cuts(values, parts):
+    counts: dict[int, int] = {}
+    for v in values:
+        counts[v] = counts.get(v, 0) + 1
+    tot, cum, cuts = sum(counts.values()), 0, {}
+    for b in sorted(counts):
+        cum += counts[b]
+        for i in range(1, parts):
+            if i not in cuts and cum * parts >= i * tot:
+                cuts[i] = b
+    return [cuts.get(i) for i in range(1, parts)]
+
+
+def test_tile_cuts_over_many_blocks(spark):
+    lm = inputs.landmarks(spark, data_dir("sf0.01"))
+    size = 1e-5  # fine bins, so the histogram spans many blocks of running counts
+    tiles = layout.compute_tiles(lm, nx=4, ny=4, bin_size=size)
+    pts = [(r.x, r.y) for r in lm.collect() if r.x is not None and math.isfinite(r.x) and math.isfinite(r.y)]
+    xb = [math.floor(x / size) for x, _ in pts]
+    assert max(xb) // layout.CUM_BLOCK - min(xb) // layout.CUM_BLOCK > 10
+    assert tiles.x_cuts == _brute_cuts(xb, 4)
+    for s in range(4):
+        lo = tiles.x_cuts[s - 1] if s > 0 else None
+        hi = tiles.x_cuts[s] if s < 3 else None
+        ys = [math.floor(y / size) for (x, y), b in zip(pts, xb) if (lo is None or b > lo) and (hi is None or b <= hi)]
+        assert tiles.y_cuts[s] == _brute_cuts(ys, 4)
