@@ -17,7 +17,7 @@ from tessera.operators import joins, layout
 from tessera.plans import batch, estimates, inputs, jobs
 from tessera.sources.points import load_points
 from tessera.sources.rectangles import load_rectangles
-from tessera.sources.trips import load_trips
+from tessera.sources.trips import load_pickup_points, load_trips
 from tessera.streaming import trips as st
 from tests.conftest import data_dir
 
@@ -379,3 +379,69 @@ def test_tile_cuts_over_many_blocks(spark):
         hi = tiles.x_cuts[s] if s < 3 else None
         ys = [math.floor(y / size) for (x, y), b in zip(pts, xb) if (lo is None or b > lo) and (hi is None or b <= hi)]
         assert tiles.y_cuts[s] == _brute_cuts(ys, 4)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_tile_join_matches_all_pairs(spark, seed):
+    rng = random.Random(seed)
+    grid = [round(rng.uniform(-2, 2), 1) for _ in range(12)]  # coarse values, so edges and repeats are common
+    pts = [(i, rng.choice(grid), rng.choice(grid)) for i in range(150)]
+    pts += [(900, None, 0.0), (901, float("nan"), 0.0), (902, float("-inf"), 1.0)]
+    rects = []
+    for j in range(25):
+        a, b = rng.choice(grid), rng.choice(grid)
+        w, h = rng.choice([0.0, 0.1, 0.5, 3.0]), rng.choice([0.0, 0.2, 1.0])
+        rects.append((j, a, b, a + w, b + h))
+    rects.append((99, 1.0, 1.0, 0.0, 0.0))  # inverted bounds never match
+    p_df = spark.createDataFrame(pts, "pid long, x double, y double")
+    r_df = spark.createDataFrame(rects, "rid long, xmin double, ymin double, xmax double, ymax double")
+    opts = [
+        joins.DEFAULT_TILES,
+        joins.TileOptions(tile_size=0.07, max_copies=16, coarsen=4),
+        joins.TileOptions(tile_size=0.3, broadcast_rows=0, hot_sample=1.0, hot_share=0.01),
+    ]
+    for boundary in (True, False):
+        want = sorted(
+            (r[0], p[0])
+            for r in rects
+            for p in pts
+            if p[1] is not None
+            and math.isfinite(p[1])
+            and math.isfinite(p[2])
+            and r[1] <= r[3]
+            and r[2] <= r[4]
+            and ((r[1] <= p[1] <= r[3] and r[2] <= p[2] <= r[4]) if boundary else (r[1] < p[1] < r[3] and r[2] < p[2] < r[4]))
+        )
+        for o in opts:
+            got = joins.range_join(p_df, r_df, boundary=boundary, opts=o).select("rid", "pid").collect()
+            assert sorted(tuple(r) for r in got) == want, (boundary, o)
+    d = 0.35
+    want_d = sorted(
+        (a[0], b[0])
+        for a in pts
+        for b in pts
+        if a[1] is not None and b[1] is not None and all(map(math.isfinite, (a[1], a[2], b[1], b[2])))
+        and math.sqrt((a[1] - b[1]) ** 2 + (a[2] - b[2]) ** 2) <= d
+    )
+    left = p_df.withColumnsRenamed({"pid": "lid", "x": "lx", "y": "ly"})
+    for o in opts[::2]:
+        got = joins.distance_join(left, p_df, d, cx="lx", cy="ly", x="x", y="y", opts=o).select("lid", "pid").collect()
+        assert sorted(tuple(r) for r in got) == want_d
+
+
+def test_stream_hot_zones_survive_restart(spark, tmp_path):
+    raw, half, src = _split_feed(spark, tmp_path)
+    zones = inputs.zones(spark, data_dir("sf0.001"))
+    paths = st.StreamPaths(checkpoint=str(tmp_path / "ck"), output=str(tmp_path / "out"))
+
+    def batch_counts(frame):
+        pick = load_pickup_points(spark.createDataFrame(frame).select("trip_id", "pickup_point"))
+        return _rows(joins.range_join_counts(pick, zones, ["rectangle"]).select("rectangle", F.col("count").cast("long")))
+
+    raw.iloc[:half].to_parquet(src / "part-0.parquet")
+    first = st.stream_hot_zones(st.read_trip_stream(spark, str(src)), zones, paths)
+    assert _rows(first) == batch_counts(raw.iloc[:half])
+    raw.iloc[half:].to_parquet(src / "part-1.parquet")
+    st.stream_hot_zones(st.read_trip_stream(spark, str(src)), zones, paths)
+    again = st.stream_hot_zones(st.read_trip_stream(spark, str(src)), zones, paths)
+    assert _rows(again) == batch_counts(raw)
