@@ -316,3 +316,12 @@ def hot_cells_dropoff(spark: SparkSession, folder: str) -> DataFrame:
 def hot_cell_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Connected space-time regions of cells with standard Gi* >= 1.96."""
     return hs.hot_cell_regions(gi_star(spark, folder))
+
+
+def hot_cell_regions_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected space-time regions of cells with compat Gi* >= 1.96.
+
+    The compat score is the one some published hot-cell outputs use, so
+    these regions line up with maps drawn from such outputs.
+    """
+    return hs.hot_cell_regions(gi_star_compat(spark, folder))

@@ -97,6 +97,13 @@ def test_regions_of_trip_scores(spark):
     assert got == _regions_brute(cells, 1.96)
 
 
+def test_regions_of_compat_scores(spark):
+    scores = jobs.gi_star_compat(spark, data_dir("sf0.001"))
+    cells = {(r.cx, r.cy, r.cz): r.z_score for r in scores.collect()}
+    got = _region_rows(jobs.hot_cell_regions_compat(spark, data_dir("sf0.001")))
+    assert got == _regions_brute(cells, 1.96)
+
+
 def test_regions_of_no_hot_cells(spark):
     cells = {(1, 1, 1): 0.5, (2, 2, 2): None}
     assert hs.hot_cell_regions(_scores(spark, cells)).count() == 0
