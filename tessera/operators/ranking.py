@@ -29,11 +29,14 @@ def add_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", partiti
 
     The input is checkpointed first: range partitioning samples its input in
     a job of its own, so without the checkpoint everything upstream (a join,
-    say) would run once for the sample and again for the numbering.
+    say) would run once for the sample and again for the numbering. The
+    numbered rows are checkpointed too, so the partition sizes and the rows
+    they offset come from one evaluation: two evaluations of a range shuffle
+    need not cut or number partitions alike.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.checkpoint().repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(W.partitionBy("_part").orderBy(*order)))
+    local = ranged.withColumn("_local", F.row_number().over(W.partitionBy("_part").orderBy(*order))).checkpoint()
     sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))
     before = W.orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

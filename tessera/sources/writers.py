@@ -39,11 +39,15 @@ def write_csv(df: DataFrame, path: str, columns: list[str], *, order_by: list[Co
 def read_back_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a written result, in written order, as (line_no, line).
 
-    Part files are ordered by name and lines within a file by their position
-    in the scan of that file.
+    Part files are ordered by name, the splits of one file by their start
+    offset, and lines within a split by their position in its scan, so the
+    numbering holds when a large part file is read by several tasks.
     """
     raw = spark.read.text(path).select(
-        F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
     )
-    ranked = add_rank(raw, [F.col("_file"), F.col("_pos")], "line_no")
+    ranked = add_rank(raw, [F.col("_file"), F.col("_start"), F.col("_pos")], "line_no")
     return ranked.select("line_no", "line")

@@ -452,3 +452,29 @@ def test_stream_hot_zones_survive_restart(spark, tmp_path):
     st.stream_hot_zones(st.read_trip_stream(spark, str(src)), zones, paths)
     again = st.stream_hot_zones(st.read_trip_stream(spark, str(src)), zones, paths)
     assert _rows(again) == batch_counts(raw)
+
+
+def test_read_back_lines_across_splits(spark, tmp_path):
+    from tessera.sources.writers import read_back_lines
+
+    path = str(tmp_path / "lines")
+    lines = [f"line {i:05d}" for i in range(3000)]
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(path)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")  # many splits of the one part file
+    try:
+        got = read_back_lines(spark, path).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r.line_no for r in got] == list(range(1, 3001))
+    assert [r.line for r in got] == lines
+
+
+def test_add_rank_over_many_partitions(spark):
+    from tessera.operators.ranking import add_rank
+
+    rng = random.Random(9)
+    keys = rng.sample(range(1_000_000), 20_000)
+    df = spark.createDataFrame([(k, f"r{k}") for k in keys], "k long, v string").repartition(13)
+    got = add_rank(df, [F.col("k").asc()], partitions=11).select("rank", "k").collect()
+    assert sorted((r["rank"], r.k) for r in got) == list(enumerate(sorted(keys), start=1))
