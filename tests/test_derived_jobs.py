@@ -478,3 +478,23 @@ def test_add_rank_over_many_partitions(spark):
     df = spark.createDataFrame([(k, f"r{k}") for k in keys], "k long, v string").repartition(13)
     got = add_rank(df, [F.col("k").asc()], partitions=11).select("rank", "k").collect()
     assert sorted((r["rank"], r.k) for r in got) == list(enumerate(sorted(keys), start=1))
+
+
+def test_stream_hot_cells_survive_restart(spark, tmp_path):
+    raw, half, src = _split_feed(spark, tmp_path)
+    paths = st.StreamPaths(checkpoint=str(tmp_path / "ck"), output=str(tmp_path / "out"))
+
+    def batch_top(frame):
+        trips = load_trips(spark.createDataFrame(frame).select("trip_id", "pickup_time", "pickup_point"))
+        top = hs.hot_cells(hs.gi_star(hs.cell_counts(trips, DEFAULT_GRID), DEFAULT_GRID), 50, with_score=True)
+        return [(r["rank"], r.cx, r.cy, r.cz, round(r.z_score, 9)) for r in top.orderBy("rank").collect()]
+
+    def stream_top():
+        got = st.stream_hot_cells(st.read_trip_stream(spark, str(src)), paths)
+        return [(r["rank"], r.cx, r.cy, r.cz, round(r.z_score, 9)) for r in got.orderBy("rank").collect()]
+
+    raw.iloc[:half].to_parquet(src / "part-0.parquet")
+    assert stream_top() == batch_top(raw.iloc[:half])
+    raw.iloc[half:].to_parquet(src / "part-1.parquet")
+    assert stream_top() == batch_top(raw)
+    assert stream_top() == batch_top(raw)
