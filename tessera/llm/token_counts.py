@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import read
 
 SPACE = "▁"
-MEMORY = 1_000_000
+MEMORY = 500_000
 _SPACED = re.compile(" +[^ ]*")
 
 

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 # Separators that Python's split() takes for white space and the tokenizer doesn't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _TAIL = ".,;:!?%$#*&|)"
-MEMORY = 700_000
+MEMORY = 300_000
 
 
 class ChunkEncoder:
