@@ -12,6 +12,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import work_dir
 
@@ -86,3 +87,23 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(0x9E3779B97F4A7C15) + words[k : k + n]
     return mix(out)
+
+
+def bitmap(hashes: DataFrame, column: str, bits: int = 24) -> np.ndarray:
+    """2**bits flags (2 MB by default, whatever the input) set by the low bits of a long column.
+
+    A first filter before an exact join; see :func:`flagged`.
+    """
+    at = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))
+    word = F.shiftright(at, 5).alias("word")
+    bit = F.expr(f"shiftleft(1L, cast({column} & 31 as int))")
+    rows = hashes.filter(F.col(column).isNotNull()).groupBy(word).agg(F.bit_or(bit).alias("bits")).toPandas()
+    out = np.zeros(1 << (bits - 5), np.uint32)
+    out[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).astype(np.uint32)
+    return out
+
+
+def flagged(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be among those that set the flags."""
+    at = hashes.astype(np.uint64) & np.uint64(32 * len(flags) - 1)
+    return (flags[(at >> np.uint64(5)).astype(np.int64)] >> (at & np.uint64(31)).astype(np.uint32) & 1).astype(bool)

@@ -17,17 +17,38 @@ from tokenizers import Tokenizer
 # Separators that Python's split() takes for white space and the tokenizer doesn't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _TAIL = ".,;:!?%$#*&|)"
-MEMORY = 300_000
+CHUNKS, WORDS = 150_000, 350_000
+
+
+class Recent(dict):
+    """A table that keeps what was asked for lately: two generations of at most ``size`` entries."""
+
+    def __init__(self, size: int):
+        super().__init__()
+        self.size, self.older = size, {}
+
+    def recall(self, keys: set[str]) -> set[str]:
+        """Take keys from the older generation; returns those that neither has."""
+        found = keys & self.older.keys()
+        self.update((k, self.older[k]) for k in found)
+        return keys - found
+
+    def age(self) -> None:
+        if len(self) > self.size:
+            self.older = dict(self)
+            self.clear()
 
 
 class ChunkEncoder:
-    """Ids as little-endian unsigned 32-bit bytes; remembers the last MEMORY chunks, twice over at most."""
+    """Ids as little-endian unsigned 32-bit bytes; remembers recent chunks and words."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.splits = _splits_at_spaces(json.loads(self.tokenizer.to_str()))
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        spec = json.loads(self.tokenizer.to_str())
+        self.splits = _splits_at_spaces(spec)
+        self.lower = '"Lowercase"' in json.dumps(spec.get("normalizer"))
+        self.tails: dict[str, bytes] = {}
+        self.known, self.words = Recent(CHUNKS), Recent(WORDS)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens around it."""
@@ -35,51 +56,42 @@ class ChunkEncoder:
             return self._whole(texts)
         out: list[bytes] = []
         for text in texts:
-            self._forget()
+            self.known.age()
             if _SEPARATORS.search(text):
                 out += self._whole([text])
                 continue
             chunks = text.split()
             ids = list(map(self.known.get, chunks))
             if None in ids:
-                self._recall({c for c, i in zip(chunks, ids, strict=True) if i is None})
+                self._learn(self.known.recall({c for c, i in zip(chunks, ids, strict=True) if i is None}))
                 ids = map(self.known.__getitem__, chunks)
             out.append(b"".join(ids))
         return out
 
-    def _recall(self, new: set[str]) -> None:
-        """Take chunks from the older half of the memory, and learn those that aren't there."""
-        old = self.older
-        found = new & old.keys()
-        self.known.update((c, old[c]) for c in found)
-        self._learn(new - found)
-
-    def _forget(self) -> None:
-        """Keep what was used since the last call, so frequent chunks stay."""
-        if len(self.known) > MEMORY:
-            self.older, self.known = self.known, {}
-
     def _whole(self, texts: list[str]) -> list[bytes]:
         batch = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in batch]
 
     def _learn(self, chunks: set[str]) -> None:
-        """Letters and the punctuation after them are encoded apart, so each word is learnt once."""
-        known, cut, words, others = self.known, [], set(), set()
+        """A word of plain letters is encoded apart from the punctuation after it, in lower case."""
+        known, table, cut, others = self.known, self.words, [], []
+        table.age()
         for chunk in chunks:
             word = chunk.rstrip(_TAIL)
             if word.isalpha():
-                words.add(word)
-                if len(word) < len(chunk):
-                    cut.append((chunk, word, chunk[len(word) :]))
-                    others.add(chunk[len(word) :])
+                cut.append((chunk, word.lower() if self.lower and word.isascii() else word, chunk[len(word) :]))
             else:
-                others.add(chunk)
-        self._learn_words([w for w in words if w not in known])
-        rest = [w for w in others if w not in known]
-        known.update(zip(rest, self._whole(rest), strict=True))
+                others.append(chunk)
+        known.update(zip(others, self._whole(others), strict=True))
+        wanted = {word for _, word, _ in cut}
+        self._learn_words(list(table.recall({w for w in wanted if w not in table})))
         for chunk, word, tail in cut:
-            known[chunk] = known[word] + known[tail]
+            known[chunk] = table[word] + self._tail(tail) if tail else table[word]
+
+    def _tail(self, tail: str) -> bytes:
+        if tail not in self.tails:
+            self.tails[tail] = self._whole([tail])[0]
+        return self.tails[tail]
 
     def _learn_words(self, words: list[str]) -> None:
         if not words:
@@ -87,10 +99,10 @@ class ChunkEncoder:
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         of = np.array(found.word_ids)
         if len(of) == 0 or of[-1] + 1 != len(words):  # a letter that lower-casing takes apart
-            self.known.update(zip(words, self._whole(words), strict=True))
+            self.words.update(zip(words, self._whole(words), strict=True))
             return
         ids, at = np.array(found.ids, "<u4").tobytes(), (4 * np.searchsorted(of, np.arange(len(words) + 1))).tolist()
-        self.known.update(zip(words, (ids[a:b] for a, b in zip(at, at[1:])), strict=True))
+        self.words.update(zip(words, (ids[a:b] for a, b in zip(at, at[1:])), strict=True))
 
 
 def _splits_at_spaces(spec: dict) -> bool:
