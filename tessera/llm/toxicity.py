@@ -19,7 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import bitmap, flagged, read, saved, slices
@@ -87,11 +87,10 @@ def count_models(rows: DataFrame) -> Models:
 def fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic curve, the two classes weighing the same.
 
-    Without both classes there is nothing to tell apart, and the score follows
-    the sign of the evidence.
+    Without both classes there is nothing to learn, and every score is 0.5.
     """
     if label.min(initial=1) == label.max(initial=0) or not len(label):
-        return 1.0, 0.0
+        return 0.0, 0.0
     scale = max(float(evidence.std()), 1e-9)
     x = np.stack([evidence / scale, np.ones(len(evidence))])
     weight = np.where(label == 1, 0.5 / max(1, (label == 1).sum()), 0.5 / max(1, (label == 0).sum()))
@@ -104,18 +103,21 @@ def fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(fit[0] / scale), float(fit[1])
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
-    """(key, held_out, score, predicted) for every row of ``docs``.
+def _fold(key: Column) -> Column:
+    return F.crc32(key.cast("string").cast("binary")) % 3
+
+
+def toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Column:
+    """The score of a row of ``docs`` as an expression on its text; training runs in this call.
 
-    Rows whose crc32(key) mod 3 is 1 are held out: their labels are never read.
-    Those with 0 feed the models, those with 2 the curve (at most FIT_ROWS,
-    chosen by hash). Null texts are empty and get the score of no evidence; labels that are
-    null or neither 0 nor 1 are ignored; no labels at all give 0.5.
+    Labels of rows whose crc32(key) mod 3 is 1 are never read. Those with 0
+    feed the models, those with 2 the curve (at most FIT_ROWS, chosen by hash). Null texts
+    are empty and get the score of no evidence. Labels other than 0 and 1 are
+    ignored; a key labelled both ways is toxic; no labels at all give 0.5.
     """
     spark = docs.sparkSession
-    fold = F.crc32(F.col(key).cast("string").cast("binary")) % 3
-    usable = labels.filter((fold != 1) & F.col(label).isin(0, 1)).groupBy(F.col(key).alias("id"))
-    marked = usable.agg(F.max(label).cast("int").alias("label"))
+    usable = labels.filter((_fold(F.col(key)) != 1) & F.col(label).isin(0, 1))
+    marked = usable.groupBy(F.col(key).alias("id")).agg(F.max(label).cast("int").alias("label"))
     flags = spark.sparkContext.broadcast(bitmap(marked.select(F.xxhash64("id").alias("h")), "h"))
 
     @F.pandas_udf("boolean")
@@ -124,7 +126,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id",
 
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     known = rows.filter(may_be_labelled(F.xxhash64("id"))).join(marked, "id")
-    known = saved(known.withColumn("fold", F.crc32(F.col("id").cast("string").cast("binary")) % 3), "labelled")
+    known = saved(known.withColumn("fold", _fold(F.col("id"))), "labelled")
     models = spark.sparkContext.broadcast(count_models(known.filter("fold = 0").select("text", "label")))
 
     @F.pandas_udf("double")
@@ -134,8 +136,13 @@ def score_documents(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id",
     sample = known.filter("fold = 2").orderBy(F.xxhash64("id")).limit(FIT_ROWS)
     fit = sample.select(evidence("text").alias("x"), "label").toPandas()
     slope, offset = fit_curve(fit["x"].to_numpy(float), fit["label"].to_numpy(int))
-    score = 1 / (1 + F.exp(-(F.lit(slope) * evidence("text") + F.lit(offset))))
-    scored = rows.select(F.col("id").alias(key), F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % 3 == 1, F.lit(False)).alias("held_out"), score.alias("score"))
+    return 1 / (1 + F.exp(-(F.lit(slope) * evidence(F.coalesce(F.col(text), F.lit(""))) + F.lit(offset))))
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
+    """(key, held_out, score, predicted) for every row of ``docs``; see :func:`toxicity`."""
+    held_out = F.coalesce(_fold(F.col(key)) == 1, F.lit(False))
+    scored = docs.select(key, held_out.alias("held_out"), toxicity(docs, labels, key=key, text=text, label=label).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
