@@ -120,18 +120,23 @@ def _settle(lot: pd.DataFrame) -> pd.DataFrame:
     return out.assign(anchor=pd.array(np.where(asked[keep], anchor[keep].astype(np.int64), -1), "Int64"))
 
 
+def _eights(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number, zeros beyond the end."""
+    wide = np.zeros(len(text) + 8, np.uint64)
+    wide[: len(text)] = text
+    key = np.zeros(len(text), np.uint64)
+    for k in range(8):
+        key = key << np.uint64(8) | wide[k : k + len(text)]
+    return key
+
+
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes, in the order of their first ``depth`` bytes or more.
 
     Starts from the first eight bytes and doubles the depth, each time sorting only
     the groups that are still tied by the ranks of what follows.
     """
-    n = len(text)
-    wide = np.zeros(n + 8, np.uint64)
-    wide[:n] = text
-    key = np.zeros(n, np.uint64)
-    for k in range(8):
-        key = key << np.uint64(8) | wide[k : k + n]
+    n, key = len(text), _eights(text)
     order = np.argsort(key, kind="stable")
     ranked = key[order]
     new = np.append(True, ranked[1:] != ranked[:-1])
@@ -153,11 +158,12 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 def equal_neighbours(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """Whether each suffix has the first ``length`` bytes in common with the one before it in ``order``."""
+    """Whether each suffix has ``length`` (8 or more) bytes in common with the one before it in ``order``."""
+    key = _eights(text)
     same = np.append(False, np.ones(max(0, len(order) - 1), bool))
-    for k in range(length):
+    for k in [*range(0, length - 8, 8), length - 8]:
         at = np.flatnonzero(same)
-        same[at] = text[np.minimum(order[at] + k, len(text) - 1)] == text[np.minimum(order[at - 1] + k, len(text) - 1)]
+        same[at] = key[order[at] + k] == key[order[at - 1] + k]
     return same
 
 
