@@ -5,19 +5,14 @@ from tessera.functions.geometry import (
     distance,
     finite,
     within_box,
-    within_distance,
 )
 from tessera.functions.parsing import (
-    parse_decimal,
-    parse_wall_clock,
     point_is_valid,
     point_xy,
     rect_bounds,
     rect_is_valid,
     wall_clock_is_valid,
     wall_clock_value,
-    with_parsed_point,
-    with_parsed_rect,
 )
 
 __all__ = [
@@ -26,8 +21,6 @@ __all__ = [
     "distance",
     "finite",
     "in_extent",
-    "parse_decimal",
-    "parse_wall_clock",
     "point_is_valid",
     "point_xy",
     "rect_bounds",
@@ -36,7 +29,4 @@ __all__ = [
     "wall_clock_is_valid",
     "wall_clock_value",
     "within_box",
-    "within_distance",
-    "with_parsed_point",
-    "with_parsed_rect",
 ]

@@ -39,31 +39,6 @@ class GridSpec:
             * (self.t_hi - self.t_lo + 1)
         )
 
-    @classmethod
-    def from_degrees(
-        cls,
-        x_min: float,
-        x_max: float,
-        y_min: float,
-        y_max: float,
-        *,
-        step: float = 0.01,
-        t_lo: int = 1,
-        t_hi: int = 31,
-        time_unit: str = "day_of_month",
-    ) -> "GridSpec":
-        """Extent given in degrees; the bounds become whole cell numbers."""
-        return cls(
-            step=step,
-            x_lo=round(x_min / step),
-            x_hi=round(x_max / step),
-            y_lo=round(y_min / step),
-            y_hi=round(y_max / step),
-            t_lo=t_lo,
-            t_hi=t_hi,
-            time_unit=time_unit,
-        )
-
     @classmethod
     def day_of_year(cls) -> "GridSpec":
         """Default extent with day of year (1..366) as the time axis."""

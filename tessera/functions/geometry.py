@@ -41,9 +41,3 @@ def within_box(x, y, xmin, ymin, xmax, ymax, *, boundary: bool = True) -> Column
     if boundary:
         return (x >= xmin) & (x <= xmax) & (y >= ymin) & (y <= ymax)
     return (x > xmin) & (x < xmax) & (y > ymin) & (y < ymax)
-
-
-def within_distance(x1, y1, x2, y2, d, *, boundary: bool = True) -> Column:
-    """Distance test; ``boundary=False`` makes it strict. A negative d never holds."""
-    dist = distance(x1, y1, x2, y2)
-    return dist <= _c(d) if boundary else dist < _c(d)

@@ -15,17 +15,18 @@ into it, and the copies then cost a cast each, not another regex match.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a
 # fraction alone. Exponents, NaN, Infinity and type suffixes are not numbers.
-# At most 300 integer digits, so the value always fits a finite double.
-NUMBER = r"[+-]?(?:[0-9]{1,300}(?:\.[0-9]*)?|\.[0-9]+)"
+NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 # A field: a number with optional white space around it.
 FIELD = rf"\s*{NUMBER}\s*"
 
-DECIMAL_PATTERN = rf"^{FIELD}\z"
 # Point lines: two number fields, then any further fields whatever they hold.
 POINT_LINE_PATTERN = rf"^{FIELD},{FIELD}(?:,[\s\S]*)?\z"
 # Exactly two number fields.
@@ -54,6 +55,12 @@ def _field(text: Column, i: int) -> Column:
     return upto if i == 0 else F.substring_index(upto, ",", -1)
 
 
+def _all_finite(text: Column, fields: int) -> Column:
+    # A number needs more than 300 digits to exceed a double, so short texts are not cast.
+    long_fields = [F.abs(_number(_field(text, i))) < F.lit(float("inf")) for i in range(fields)]
+    return (F.length(text) <= 300) | reduce(and_, long_fields)
+
+
 def _point_text(text: Column | str, strip_parens: bool) -> Column:
     t = _col(text)
     return F.translate(t, "()", "") if strip_parens else t
@@ -67,7 +74,8 @@ def point_is_valid(text: Column | str, *, strip_parens: bool = False, exact_fiel
     otherwise further fields are ignored whatever they hold.
     """
     pattern = POINT_PAIR_PATTERN if exact_fields else POINT_LINE_PATTERN
-    return F.coalesce(_point_text(text, strip_parens).rlike(pattern), F.lit(False))
+    t = _point_text(text, strip_parens)
+    return F.coalesce(t.rlike(pattern) & _all_finite(t, 2), F.lit(False))
 
 
 def point_xy(text: Column | str, *, strip_parens: bool = False) -> tuple[Column, Column]:
@@ -82,7 +90,7 @@ def point_xy(text: Column | str, *, strip_parens: bool = False) -> tuple[Column,
 
 def rect_is_valid(text: Column | str) -> Column:
     """True when the text holds exactly four decimal fields (never null)."""
-    return F.coalesce(_col(text).rlike(RECT_PATTERN), F.lit(False))
+    return F.coalesce(_col(text).rlike(RECT_PATTERN) & _all_finite(_col(text), 4), F.lit(False))
 
 
 def rect_bounds(text: Column | str) -> tuple[Column, Column, Column, Column]:
@@ -104,51 +112,3 @@ def wall_clock_is_valid(text: Column | str) -> Column:
 def wall_clock_value(text: Column | str) -> Column:
     """timestamp_ntz of text that :func:`wall_clock_is_valid` accepts."""
     return _col(text).try_cast("timestamp_ntz")
-
-
-def parse_decimal(text: Column | str) -> Column:
-    """Double value of a decimal number text, or null.
-
-    Surrounding white space is ignored. Null, empty, letters, NaN and Infinity
-    give null.
-    """
-    t = _col(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), _number(t))
-
-
-def with_parsed_point(
-    df: DataFrame,
-    text: Column | str,
-    out: str,
-    *,
-    strip_parens: bool = False,
-    exact_fields: bool = False,
-) -> DataFrame:
-    """Adds struct column ``out`` = (x, y) parsed from "x,y" text, or null.
-
-    See :func:`point_is_valid` for the options. Loaders that filter anyway
-    use the predicate and :func:`point_xy` directly.
-    """
-    ok = point_is_valid(text, strip_parens=strip_parens, exact_fields=exact_fields)
-    x, y = point_xy(text, strip_parens=strip_parens)
-    return df.withColumn(out, F.when(ok, F.struct(x.alias("x"), y.alias("y"))))
-
-
-def with_parsed_rect(df: DataFrame, text: Column | str, out: str) -> DataFrame:
-    """Adds struct column ``out`` = (xmin, ymin, xmax, ymax) from "x1,y1,x2,y2", or null.
-
-    The text must hold exactly four decimal fields naming two opposite corners
-    in any order; the corners are ordered here. Zero-width rectangles are valid.
-    """
-    names = ("xmin", "ymin", "xmax", "ymax")
-    rect = F.struct(*[c.alias(n) for c, n in zip(rect_bounds(text), names)])
-    return df.withColumn(out, F.when(rect_is_valid(text), rect))
-
-
-def parse_wall_clock(text: Column | str) -> Column:
-    """timestamp_ntz of "yyyy-MM-dd HH:mm:ss" text, or null.
-
-    The layout must match exactly and name a real calendar date and time, so
-    30 February or hour 25 give null instead of rolling over.
-    """
-    return F.when(wall_clock_is_valid(text), wall_clock_value(text))

@@ -19,15 +19,14 @@ def approx_occupied_cells(cells: DataFrame, *, rsd: float = 0.01) -> DataFrame:
     return cells.agg(est.cast("double").alias("cells"))
 
 
-def approx_hot_zones(points: DataFrame, zones: DataFrame, *, fraction: float = 0.1, seed: int = 5) -> DataFrame:
-    """Estimated points per zone rectangle text from a Bernoulli sample.
+def approx_hot_zones(sample: DataFrame, zones: DataFrame, *, fraction: float) -> DataFrame:
+    """Estimated points per zone rectangle text from a Bernoulli sample of ``fraction`` of the points.
 
     The sample is joined like the full hot-zone job and each count is scaled
     by 1 / fraction. ``sample_count`` is the count seen in the sample and
     ``rel_error`` the standard error of the estimate relative to it,
     sqrt((1 - f) / (f * count)) under binomial sampling of rows.
     """
-    sample = points.sample(fraction=fraction, seed=seed)
     counts = joins.range_join_counts(sample, zones, ["rectangle"])
     f = F.lit(float(fraction))
     return counts.select(

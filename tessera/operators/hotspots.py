@@ -170,14 +170,14 @@ def hot_cells(scores: DataFrame, k: int = 50, *, with_score: bool = False) -> Da
     return ranked.select(*cols)
 
 
-_NEIGHBOURS = [o for o in _OFFSETS if o != (0, 0, 0)]
 _FORWARD = components.FORWARD
 
+
 def _label(prefix: str = "") -> Column:
     return F.struct(F.col(f"{prefix}lx").alias("lx"), F.col(f"{prefix}ly").alias("ly"), F.col(f"{prefix}lz").alias("lz"))
 
 
-def hot_cell_regions(scores: DataFrame, *, threshold: float = 1.96, block: int = 16, max_rounds: int = 10_000) -> DataFrame:
+def hot_cell_regions(scores: DataFrame, *, threshold: float = 1.96, block: int = 32) -> DataFrame:
     """Connected regions of cells scoring at least ``threshold``.
 
     Cells are adjacent when they differ by at most one on every axis. A region
@@ -212,7 +212,7 @@ def hot_cell_regions(scores: DataFrame, *, threshold: float = 1.96, block: int =
     )
     nodes = local.select(_label().alias("node")).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         heard = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("heard"))
         spread = (
             labels.join(heard.withColumnRenamed("a", "node"), "node", "left")

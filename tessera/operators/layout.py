@@ -161,14 +161,15 @@ def knn_clustered(
 def cluster_trips(trips: DataFrame, path: str, *, tile_size: float = 0.05, ts: str = "pickup_ts") -> DataFrame:
     """Write parsed trips clustered by pickup day and location tile; return daily tile counts.
 
-    The table is partitioned by day and sorted by tile within each file, so
+    The table is partitioned by day and dealt out by ranges of day and tile, so a
+    task writes few days. It is sorted by tile within each file, so
     Parquet statistics skip row groups of other tiles. A rerun replaces it.
     The summary (day, tx, ty, n) is computed from the stored table.
     """
     spark = trips.sparkSession
     tiled = trips.withColumn("day", F.to_date(F.col(ts))).withColumns(_tile_cols("x", "y", tile_size))
     (
-        tiled.hint("rebalance", "day", "tx", "ty")
+        tiled.repartitionByRange("day", "tx", "ty")
         .sortWithinPartitions("day", "tx", "ty")
         .write.mode("overwrite")
         .partitionBy("day")

@@ -11,7 +11,7 @@ monotone, so a box always covers the tile of any point inside it.
 Scale rules:
 
 * The box side is exploded and counted once (one aggregation over the smaller
-  input). When the count is within ``broadcast_rows`` it is broadcast and the
+  input). When its rows and bytes are within bounds it is broadcast and the
   point side is never shuffled; otherwise both sides are shuffled on the tile
   key, and tiles that hold a large share of the points are salted so one hot
   tile is spread over several tasks.
@@ -23,6 +23,8 @@ Scale rules:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,12 +42,12 @@ class TileOptions:
 
     tile_size: float | None = None  # None: median box side of the box input
     min_tile_size: float = 1e-5
-    broadcast_rows: int = 2_000_000  # exploded boxes sent to every executor
+    broadcast_rows: int = 2_000_000  # exploded boxes sent to every executor,
+    broadcast_bytes: int = 128 << 20  # and their size
     max_copies: int = 1024  # tiles one box may cover before going coarser
     coarsen: int = 32
-    levels: int = 3
-    salt_buckets: int = 16
-    hot_share: float = 0.02  # share of sampled points that makes a tile hot
+    salt_buckets: int | None = None  # None: one for every four shuffle partitions, 16 at least
+    hot_share: float | None = None  # share of sampled points that makes a tile hot; None: one partition's
     hot_sample: float = 0.01
     seed: int = 7
 
@@ -58,25 +60,23 @@ def _tile(c: Column, size: Column | float) -> Column:
     return F.floor(c / size).cast("long")
 
 
-def choose_tile_size(
+def choose_tile_sizes(
     boxes: DataFrame, xmin: str, ymin: str, xmax: str, ymax: str, opts: TileOptions
-) -> float:
-    """Median box side, so a typical box covers a handful of tiles.
+) -> list[float]:
+    """Tile sizes from the median box side up to one that bounds the copies of the largest box.
 
-    One aggregation over the box input; returns one number.
+    One aggregation over the box input; a typical box covers a handful of
+    tiles of the first size.
     """
-    if opts.tile_size is not None:
-        return max(float(opts.tile_size), opts.min_tile_size)
     side = F.greatest(F.col(xmax) - F.col(xmin), F.col(ymax) - F.col(ymin))
-    row = boxes.select(F.percentile_approx(side, 0.5, 1000).alias("m")).first()
-    median = row["m"] if row is not None else None
-    if median is None or not median > 0:
-        return max(1.0 if median is None else opts.min_tile_size, opts.min_tile_size)
-    return max(float(median), opts.min_tile_size)
-
-
-def _level_sizes(size: float, opts: TileOptions) -> list[float]:
-    return [size * opts.coarsen**lv for lv in range(opts.levels)]
+    sides = boxes.select(side.alias("s")).filter(finite("s"))
+    row = sides.agg(F.percentile_approx("s", 0.5, 1000).alias("m"), F.max("s").alias("most")).first()
+    median, most = row["m"], row["most"] or 0.0
+    size = opts.tile_size or (1.0 if median is None else median)
+    sizes = [max(float(size), opts.min_tile_size)]
+    while (most / sizes[-1] + 2) ** 2 > opts.max_copies:
+        sizes.append(sizes[-1] * opts.coarsen)
+    return sizes
 
 
 def _explode_boxes(
@@ -121,17 +121,21 @@ def _tile_points(points: DataFrame, x: str, y: str, sizes: list[float], levels:
     return p.withColumn(_TX, _tile(F.col(x), size)).withColumn(_TY, _tile(F.col(y), size))
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_tiles(points: DataFrame, opts: TileOptions) -> list[tuple[int, int, int]]:
     """Tiles holding at least ``hot_share`` of a sample of the point side.
 
     At most 1 / hot_share tiles can qualify, so the list has a proven bound.
     """
+    share = opts.hot_share or min(0.02, 1 / _partitions(points))
     sample = points.select(*_KEYS).sample(fraction=opts.hot_sample, seed=opts.seed)
     groups = sample.groupBy(*_KEYS).count()
     total = groups.select(F.sum("count")).scalar()
-    hot = groups.filter(F.col("count") >= F.lit(opts.hot_share) * total)
-    limit = int(1 / opts.hot_share) + 1
-    return [tuple(r[k] for k in _KEYS) for r in hot.limit(limit).collect()]
+    hot = groups.filter(F.col("count") >= F.lit(share) * total)
+    return [tuple(r[k] for k in _KEYS) for r in hot.collect()]
 
 
 def _salted_join(pts: DataFrame, exploded: DataFrame, opts: TileOptions) -> DataFrame:
@@ -141,7 +145,7 @@ def _salted_join(pts: DataFrame, exploded: DataFrame, opts: TileOptions) -> Data
     spark = pts.sparkSession
     schema = T.StructType([T.StructField(k, T.LongType() if k != _LEVEL else T.IntegerType()) for k in _KEYS])
     hot_df = spark.createDataFrame(hot, schema).withColumn("_tile_hot", F.lit(True))
-    n = opts.salt_buckets
+    n = opts.salt_buckets or max(16, _partitions(pts) // 4)
     # Rows of a hot tile spread over n buckets by a hash of the whole row, so
     # the assignment is deterministic and survives task retries.
     row_hash = F.xxhash64(*[F.col(c) for c in pts.columns])
@@ -171,16 +175,22 @@ def plan_boxes(
     """Explode the boxes to their tiles and decide between broadcast and shuffle.
 
     The exploded rows are counted per level (one aggregation over the box
-    side; a handful of rows reach the driver). Within ``broadcast_rows`` the
-    exploded side is broadcast; the count is the size check.
+    side; a handful of rows reach the driver). Within ``broadcast_rows`` and
+    ``broadcast_bytes`` the exploded side is broadcast.
     """
-    size = choose_tile_size(boxes, xmin, ymin, xmax, ymax, opts)
-    sizes = _level_sizes(size, opts)
+    sizes = choose_tile_sizes(boxes, xmin, ymin, xmax, ymax, opts)
     exploded = _explode_boxes(boxes, xmin, ymin, xmax, ymax, sizes, opts)
-    per_level = {r[_LEVEL]: r["count"] for r in exploded.groupBy(_LEVEL).count().collect()}
-    if not per_level:
-        per_level = {0: 0}
-    return BoxPlan(exploded, sizes, sorted(per_level), sum(per_level.values()) <= opts.broadcast_rows)
+    held = exploded.groupBy(_LEVEL).agg(F.count("*").alias("n"), F.sum(_row_bytes(exploded)).alias("bytes")).collect()
+    rows, size = sum(r["n"] for r in held), sum(r["bytes"] for r in held)
+    levels = sorted(r[_LEVEL] for r in held) or [0]
+    return BoxPlan(exploded, sizes, levels, rows <= opts.broadcast_rows and size <= opts.broadcast_bytes)
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """Size of a row: eight bytes a column, and the text of those without a fixed size."""
+    fixed = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    wide = [F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0)) for f in df.schema if not isinstance(f.dataType, fixed)]
+    return reduce(add, wide, F.lit(8 * len(df.columns))).cast("long")
 
 
 def join_planned(

@@ -19,6 +19,7 @@ from tessera.plans import inputs
 from tessera.sources import points as point_src
 from tessera.sources import rectangles as rect_src
 from tessera.sources import trips as trip_src
+from tessera.session import path_key, work_dir
 from tessera.sources.tables import read_table
 
 # Downtown query window, x -74.00..-73.97 and y 40.74..40.77.
@@ -52,9 +53,18 @@ def load_points_strict(spark: SparkSession, folder: str) -> DataFrame:
     return point_src.load_points(raw, on_error="fail")
 
 
+def _quarantined(rejected: DataFrame, folder: str, table: str) -> DataFrame:
+    """Write rejected rows to the table's quarantine, replacing those of an earlier run."""
+    spark = rejected.sparkSession
+    path = work_dir(spark, "quarantine", table, path_key(folder))
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def quarantine_point_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Point-file lines the loader rejects, text unchanged."""
-    return point_src.quarantine_point_lines(read_table(spark, folder, "point_lines").select("line_no", "line"))
+    """Set aside point-file lines the loader rejects, text unchanged; returns the stored table."""
+    raw = read_table(spark, folder, "point_lines").select("line_no", "line")
+    return _quarantined(point_src.quarantine_point_lines(raw), folder, "point_lines")
 
 
 def load_rectangles(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +79,9 @@ def load_rectangles_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rectangles(spark: SparkSession, folder: str) -> DataFrame:
-    """Zone rows whose rectangle text the loader rejects."""
-    return rect_src.quarantine_rectangles(read_table(spark, folder, "zone_rects").select("zone_id", "rect"))
+    """Set aside zone rows whose rectangle text the loader rejects; returns the stored table."""
+    raw = read_table(spark, folder, "zone_rects").select("zone_id", "rect")
+    return _quarantined(rect_src.quarantine_rectangles(raw), folder, "zone_rects")
 
 
 def load_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,9 +101,9 @@ def load_pickup_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Trip rows the trip loader rejects, with the reason."""
+    """Set aside trip rows the trip loader rejects, with the reason; returns the stored table."""
     raw = inputs.trips(spark, folder).select("trip_id", "pickup_time", "pickup_point")
-    return trip_src.quarantine_trips(raw)
+    return _quarantined(trip_src.quarantine_trips(raw), folder, "trip_records")
 
 
 # Filters ------------------------------------------------------------------------

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import layout
 from tessera.plans import inputs, jobs
@@ -13,27 +15,35 @@ LANDMARK_TILE = 0.01
 TRIP_TILE = 0.05
 
 
-def clustered_landmarks_path(spark: SparkSession, folder: str) -> str:
-    return work_dir(spark, "clustered_landmarks", path_key(folder))
+def clustered_landmarks(spark: SparkSession, folder: str) -> str:
+    """Path of the clustered landmark table, built if the landmarks have changed since.
+
+    Every state of the source has a folder of its own, so results of an earlier
+    build stay readable.
+    """
+    files = spark.read.format("binaryFile").load(f"{folder}/landmarks.parquet").select("path", "modificationTime", "length")
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    path = work_dir(spark, "clustered_landmarks", path_key(folder, *map(str, state)))
+    try:
+        layout.read_tile_summary(spark, path)  # written last
+    except AnalysisException:
+        layout.cluster_points(inputs.all_landmarks(spark, folder), path, tile_size=LANDMARK_TILE)
+    return path
 
 
 def cluster_points(spark: SparkSession, folder: str) -> DataFrame:
     """Store every landmark clustered by 0.01-degree tile; return the tile summary."""
-    return layout.cluster_points(inputs.all_landmarks(spark, folder), clustered_landmarks_path(spark, folder), tile_size=LANDMARK_TILE)
+    return layout.read_tile_summary(spark, clustered_landmarks(spark, folder))
 
 
 def range_query_clustered(spark: SparkSession, folder: str) -> DataFrame:
     """Downtown range query answered from the clustered landmark table."""
-    path = clustered_landmarks_path(spark, folder)
-    layout.cluster_points(inputs.all_landmarks(spark, folder), path, tile_size=LANDMARK_TILE)
-    hits = layout.range_query_clustered(spark, path, jobs.DOWNTOWN)
-    return inputs.landmarks_of(hits)
+    return inputs.landmarks_of(layout.range_query_clustered(spark, clustered_landmarks(spark, folder), jobs.DOWNTOWN))
 
 
 def knn_clustered(spark: SparkSession, folder: str) -> DataFrame:
     """Five nearest landmarks answered from the clustered landmark table."""
-    path = clustered_landmarks_path(spark, folder)
-    layout.cluster_points(inputs.all_landmarks(spark, folder), path, tile_size=LANDMARK_TILE)
+    path = clustered_landmarks(spark, folder)
     return layout.knn_clustered(spark, path, jobs.CENTRE_X, jobs.CENTRE_Y, jobs.KNN_K, key="landmark_id")
 
 

@@ -1,7 +1,7 @@
 """Streaming jobs over the trip feed of one folder.
 
-The feed is the folder's ``trip_records`` Parquet data read as a file
-stream; progress and outputs live under the session's work folder, keyed by
+The feed is the folder's ``trip_records`` table, one file or a folder of part
+files, read as a file stream; progress and outputs live under the session's work folder, keyed by
 the source path, so a rerun resumes instead of starting over.
 """
 
@@ -13,8 +13,6 @@ from tessera.plans import inputs
 from tessera.session import path_key, work_dir
 from tessera.streaming import trips as st
 
-FEED_PATTERN = "trip_records*.parquet"
-
 
 def _paths(spark: SparkSession, job: str, folder: str) -> st.StreamPaths:
     base = work_dir(spark, job, path_key(folder))
@@ -22,7 +20,8 @@ def _paths(spark: SparkSession, job: str, folder: str) -> st.StreamPaths:
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return st.read_trip_stream(spark, folder, pattern=FEED_PATTERN)
+    # Written as a pattern, because a plain path of a stream has to be a folder.
+    return st.read_trip_stream(spark, folder + "/{trip_records.parquet}")
 
 
 def stream_load_trips(spark: SparkSession, folder: str) -> DataFrame:

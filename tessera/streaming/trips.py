@@ -35,16 +35,16 @@ class StreamPaths:
         return f"{self.output.rstrip('/')}/{name}"
 
 
-def read_trip_stream(
-    spark: SparkSession, source: str, *, pattern: str = "*.parquet", files_per_batch: int = 1
-) -> DataFrame:
-    """The trip feed as a stream of the Parquet files under ``source`` matching ``pattern``."""
-    return (
-        spark.readStream.schema(TRIP_COLUMNS)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def read_trip_stream(spark: SparkSession, source: str, *, files_per_batch: int | None = None) -> DataFrame:
+    """The trip feed as a stream of the Parquet data at ``source``, one file or a folder of files.
+
+    A batch takes all files that have arrived; ``files_per_batch`` splits a
+    large backlog over several.
+    """
+    reader = spark.readStream.schema(TRIP_COLUMNS)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -95,8 +95,9 @@ def read_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return _read_appended(spark, paths.table("quarantine"), QUARANTINE_SCHEMA)
 
 
-def _publish(df: DataFrame, table: str) -> None:
-    df.write.mode("overwrite").parquet(table)
+def _publish(df: DataFrame, table: str, batch_id: int) -> None:
+    # A new version beside the earlier ones, so readers always find a whole table.
+    _write_batch(df, table, batch_id)
 
 
 def stream_hot_zones(stream: DataFrame, zones: DataFrame, paths: StreamPaths) -> DataFrame:
@@ -112,7 +113,7 @@ def stream_hot_zones(stream: DataFrame, zones: DataFrame, paths: StreamPaths) ->
     table = paths.table("hot_zones")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _publish(batch.select("rectangle", F.col("count").cast("long")), table)
+        _publish(batch.select("rectangle", F.col("count").cast("long")), table, batch_id)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch), paths, "hot_zones")
     return _read_latest(spark, table, "rectangle STRING, count BIGINT")
@@ -120,11 +121,13 @@ def stream_hot_zones(stream: DataFrame, zones: DataFrame, paths: StreamPaths) ->
 
 def _read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(table)
+        versions = spark.read.schema(schema + ", batch_id BIGINT").parquet(table)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def _stream_counts(stream: DataFrame, grid: GridSpec) -> DataFrame:
@@ -138,7 +141,7 @@ def stream_cell_counts(stream: DataFrame, paths: StreamPaths, grid: GridSpec = D
     table = paths.table("cell_counts")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _publish(batch.select(*hs.CELL, F.col("n").cast("long")), table)
+        _publish(batch.select(*hs.CELL, F.col("n").cast("long")), table, batch_id)
 
     _run(_stream_counts(stream, grid).writeStream.outputMode("complete").foreachBatch(each_batch), paths, "cell_counts")
     return _read_latest(spark, table, "cx INT, cy INT, cz INT, n BIGINT")
@@ -155,7 +158,7 @@ def stream_hot_cells(stream: DataFrame, paths: StreamPaths, grid: GridSpec = DEF
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.select(*hs.CELL, F.col("n").cast("long"))
-        _publish(hs.hot_cells(hs.gi_star(counts, grid), k, with_score=True), table)
+        _publish(hs.hot_cells(hs.gi_star(counts, grid), k, with_score=True), table, batch_id)
 
     _run(_stream_counts(stream, grid).writeStream.outputMode("complete").foreachBatch(each_batch), paths, "hot_cells")
     return _read_latest(spark, table, "rank INT, cx INT, cy INT, cz INT, z_score DOUBLE")
