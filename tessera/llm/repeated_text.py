@@ -26,8 +26,8 @@ from tessera.llm.common import mix, read, saved, slices
 
 LENGTH, GRAM = 50, 20
 SPAN = LENGTH - GRAM + 1
-LOT_BYTES = 12 << 20
-SHARD_PIECES = 50_000
+LOT_BYTES = 6 << 20
+SHARD_PIECES = 15_000
 FACTOR = 0x5851F42D4C957F2D
 ANCHORS = {"anchor": "u4", "around": "u8", "at": "u4", "short": "u1", "doc": "i8", "text_id": "i8"}
 MARKS = "doc long, text_id long, start int, end int, anchor long"
@@ -79,7 +79,7 @@ def _deal_anchors(rows: DataFrame, lots: int) -> DataFrame:
     """All anchors, as one binary column a field, in lots by hash."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in slices(batches, 5000):
+        for batch in slices(batches, 2000):
             parts: list[tuple] = []
             for doc, text_id, text in zip(batch["doc"], batch["text_id"], batch["text"], strict=True):
                 data = text.encode("utf-8", "surrogatepass")
