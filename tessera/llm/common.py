@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.session import work_dir
 
 PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
+BATCH_ROWS = 1000
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -26,10 +27,14 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def share_package(spark: SparkSession) -> None:
-    """Let Python workers import the library where it runs from a source folder.
+    """Let Python workers import the library where it runs from a source folder, and send them texts in smaller batches.
 
-    On a cluster the package comes with ``--py-files`` or an install.
+    On a cluster the package comes with ``--py-files`` or an install. Spark's
+    own batches of 10,000 rows suit numbers; whole texts take too much memory then.
     """
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(batch)) <= BATCH_ROWS:
+        spark.conf.set(batch, BATCH_ROWS)
     env = spark.sparkContext.environment
     paths = env.get("PYTHONPATH", "").split(os.pathsep)
     if PACKAGE_ROOT not in paths:
