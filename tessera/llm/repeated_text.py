@@ -30,6 +30,7 @@ LOT_BYTES = 6 << 20
 SHARD_PIECES = 15_000
 FACTOR = 0x5851F42D4C957F2D
 ANCHORS = {"anchor": "u4", "around": "u8", "at": "u4", "short": "u1", "doc": "i8", "text_id": "i8"}
+SETTLED = 128  # flag beside ``short``, which is less than LENGTH
 MARKS = "doc long, text_id long, start int, end int, anchor long"
 
 
@@ -75,19 +76,35 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, mix(grams[at]), mix(around + (end - start).astype(np.uint64))
 
 
+def _repeats(around: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which anchors have the same surroundings in a smaller document; ``doc`` ascends."""
+    order = np.argsort(around, kind="stable")
+    new = np.append(True, around[order][1:] != around[order][:-1])[: len(order)]
+    out = np.empty(len(order), bool)
+    out[order] = doc[order] > doc[order][new][np.cumsum(new) - 1]
+    return out
+
+
 def _deal_anchors(rows: DataFrame, lots: int) -> DataFrame:
-    """All anchors, as one binary column a field, in lots by hash."""
+    """All anchors, as one binary column a field, in lots by hash.
+
+    Those that repeat within a batch are settled there and spread over all
+    lots, so a passage of very many documents doesn't fill the lot of its anchor.
+    """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches, 2000):
+            batch = batch.sort_values("doc")
             parts: list[tuple] = []
             for doc, text_id, text in zip(batch["doc"], batch["text_id"], batch["text"], strict=True):
                 data = text.encode("utf-8", "surrogatepass")
                 at, anchor, around = anchors(data)
                 short = np.maximum(at + LENGTH - len(data), 0)
                 parts.append((anchor, around, at, short, np.full(len(at), doc), np.full(len(at), text_id)))
-            anchor, *others = (np.concatenate(c) for c in zip(*parts, strict=True))
-            lot = (anchor >> np.uint64(32)) % np.uint64(lots)
+            anchor, around, at, short, doc, text_id = (np.concatenate(c) for c in zip(*parts, strict=True))
+            settled = _repeats(around, doc)
+            lot = np.where(settled, mix(doc ^ text_id), anchor >> np.uint64(32)) % np.uint64(lots)
+            others = around, at, short + SETTLED * settled, doc, text_id
             order = np.argsort(lot, kind="stable")
             cuts = np.searchsorted(lot[order], np.arange(lots + 1))
             fields = [c[order].astype(t) for c, t in zip((anchor, *others), ANCHORS.values(), strict=True)]
@@ -100,10 +117,12 @@ def _deal_anchors(rows: DataFrame, lots: int) -> DataFrame:
 def _settle(lot: pd.DataFrame) -> pd.DataFrame:
     """Marks of one lot's anchors: what is repeated for certain, and (with ``anchor``) what shards have to compare."""
     x = {c: np.frombuffer(b"".join(lot[c]), t) for c, t in ANCHORS.items()}
-    order = np.lexsort((x["at"], x["text_id"], x["doc"], x["around"], x["anchor"]))
+    settled = x["short"] >= SETTLED
+    left = np.flatnonzero(~settled)
+    order = left[np.lexsort([x[c][left] for c in ("at", "text_id", "doc", "around", "anchor")])]
     anchor, around, doc = (x[c][order] for c in ("anchor", "around", "doc"))
-    new_anchor = np.append(True, anchor[1:] != anchor[:-1])
-    new_class = new_anchor | np.append(True, around[1:] != around[:-1])
+    new_anchor = np.append(True, anchor[1:] != anchor[:-1])[: len(order)]
+    new_class = new_anchor | np.append(True, around[1:] != around[:-1])[: len(order)]
     group, kind = np.cumsum(new_anchor) - 1, np.cumsum(new_class) - 1
     first_of_class = doc[new_class]
     first_of_anchor = np.minimum.reduceat(doc, np.flatnonzero(new_anchor))
@@ -114,10 +133,12 @@ def _settle(lot: pd.DataFrame) -> pd.DataFrame:
     open_anchor[group[new_class][open_class]] = True
     asked = new_class & open_anchor[group]
     keep = covered | asked
-    chosen = order[keep]
-    at = x["at"][chosen].astype(np.int64)
-    out = pd.DataFrame({"doc": x["doc"][chosen], "text_id": x["text_id"][chosen], "start": np.maximum(at - SPAN + 1, 0), "end": at + LENGTH - x["short"][chosen]})
-    return out.assign(anchor=pd.array(np.where(asked[keep], anchor[keep].astype(np.int64), -1), "Int64"))
+    chosen = np.concatenate([order[keep], np.flatnonzero(settled)])
+    at, short = x["at"][chosen].astype(np.int64), x["short"][chosen] % SETTLED
+    out = pd.DataFrame({"doc": x["doc"][chosen], "text_id": x["text_id"][chosen], "start": np.maximum(at - SPAN + 1, 0), "end": at + LENGTH - short})
+    compared = np.full(len(chosen), -1, np.int64)
+    compared[: keep.sum()] = np.where(asked[keep], anchor[keep].astype(np.int64), -1)
+    return out.assign(anchor=pd.array(compared, "Int64"))
 
 
 def _eights(text: np.ndarray) -> np.ndarray:
