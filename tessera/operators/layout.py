@@ -190,8 +190,8 @@ class Tiles:
     """nx strips of ny rows: cut bins per strip, bin size, and per-tile bounds."""
 
     bin_size: float
-    x_cuts: list[int | None]  # nx - 1 bin numbers; strip i holds bins in (cut[i-1], cut[i]]
-    y_cuts: list[list[int | None]]  # per strip, ny - 1 bin numbers
+    x_cuts: list[int]  # nx - 1 bin numbers; strip i holds bins in (cut[i-1], cut[i]]
+    y_cuts: list[list[int]]  # per strip, ny - 1 bin numbers
 
     @property
     def nx(self) -> int:
@@ -205,7 +205,7 @@ class Tiles:
         """(tile_id, x_lo, x_hi, y_lo, y_hi) in degrees; None where unbounded."""
 
         def edge(cut):
-            return None if cut is None else (cut + 1) * self.bin_size
+            return (cut + 1) * self.bin_size
 
         out = []
         for s in range(self.nx):
@@ -220,7 +220,13 @@ class Tiles:
 
 
 def _bin(c: str, size: float) -> Column:
-    return F.floor(F.col(c) / F.lit(float(size))).cast("long")
+    """The k with k * size <= value < (k + 1) * size, in doubles as the tile bounds state them.
+
+    The quotient alone can be one off for a value on a bound.
+    """
+    v, s = F.col(c), F.lit(float(size))
+    k = F.floor(v / s).cast("long")
+    return k - (k * s > v).cast("long") + ((k + 1) * s <= v).cast("long")
 
 
 # Bins per block of the running counts over a histogram.
@@ -254,11 +260,10 @@ def _cut_bins(hist: DataFrame, group: str | None, parts: int) -> DataFrame:
     return reach.groupBy(*part, "i").agg(F.min("b").alias("cut"))
 
 
-def _strip_of(bins: Column, cuts: list[int | None]) -> Column:
+def _strip_of(bins: Column, cuts: list[int]) -> Column:
     expr = F.lit(len(cuts))
     for i in reversed(range(len(cuts))):
-        if cuts[i] is not None:
-            expr = F.when(bins <= F.lit(cuts[i]), F.lit(i)).otherwise(expr)
+        expr = F.when(bins <= F.lit(cuts[i]), F.lit(i)).otherwise(expr)
     return expr
 
 
@@ -268,16 +273,17 @@ def compute_tiles(points: DataFrame, *, nx: int = 4, ny: int = 4, bin_size: floa
     x is cut into nx strips by running count over bins of ``bin_size``; each
     strip is cut into ny rows the same way over its own points. Histograms
     have one row per occupied bin, and only the (nx - 1) * (ny + 1) cut
-    numbers reach the driver.
+    numbers reach the driver. Without points to count, the cuts are at 0, so
+    the tiles cover the plane without overlap all the same.
     """
     pts = points.filter(finite(x) & finite(y)).select(_bin(x, bin_size).alias("bx"), _bin(y, bin_size).alias("by"))
     xh = pts.groupBy(F.col("bx").alias("b")).agg(F.count(F.lit(1)).alias("c"))
     got = {r["i"]: r["cut"] for r in _cut_bins(xh, None, nx).collect()}
-    x_cuts = [got.get(i) for i in range(1, nx)]
+    x_cuts = [got.get(i, -1) for i in range(1, nx)]
     strips = pts.select(_strip_of(F.col("bx"), x_cuts).alias("strip"), "by")
     yh = strips.groupBy("strip", F.col("by").alias("b")).agg(F.count(F.lit(1)).alias("c"))
     ygot = {(r["strip"], r["i"]): r["cut"] for r in _cut_bins(yh, "strip", ny).collect()}
-    y_cuts = [[ygot.get((s, i)) for i in range(1, ny)] for s in range(nx)]
+    y_cuts = [[ygot.get((s, i), -1) for i in range(1, ny)] for s in range(nx)]
     return Tiles(bin_size, x_cuts, y_cuts)
 
 
@@ -325,21 +331,19 @@ def balanced_tiles_sampled(
     nx: int = 4,
     ny: int = 4,
     bin_size: float = 0.001,
-    fraction: float = 0.05,
+    sample_rows: int = 50_000,
     seed: int = 11,
     x: str = "x",
     y: str = "y",
 ) -> DataFrame:
-    """Balanced tiles cut from a sample of the points; counts are exact.
+    """Balanced tiles cut from a sample of about ``sample_rows`` points; counts are exact.
 
-    Only the sample is histogrammed, so building the cuts reads a fraction of
-    the data; the tiles still cover the plane without overlap, and n counts
-    every point.
+    The balance depends on the size of the sample, not on its share of the
+    points, so only the sample is histogrammed however many there are. The
+    tiles cover the plane without overlap, and n counts every point.
     """
-    sample = points.sample(fraction=fraction, seed=seed)
-    tiles = compute_tiles(sample, nx=nx, ny=ny, bin_size=bin_size, x=x, y=y)
-    if all(c is None for c in tiles.x_cuts):
-        tiles = compute_tiles(points, nx=nx, ny=ny, bin_size=bin_size, x=x, y=y)
+    fraction = min(1.0, sample_rows / max(1, points.count()))
+    tiles = compute_tiles(points.sample(fraction=fraction, seed=seed), nx=nx, ny=ny, bin_size=bin_size, x=x, y=y)
     return tile_counts(points, tiles, x=x, y=y)
 
 

@@ -328,10 +328,10 @@ ycuts AS (SELECT strip, max(cut) FILTER (WHERE i = 1) AS r1, max(cut) FILTER (WH
 grid AS (SELECT s.strip, r.row FROM (SELECT unnest([0, 1, 2, 3]) AS strip) s, (SELECT unnest([0, 1, 2, 3]) AS row) r),
 bounds AS (
   SELECT g.strip, g.row,
-         CASE g.strip WHEN 0 THEN NULL WHEN 1 THEN (c1 + 1) * 1e-3 WHEN 2 THEN (c2 + 1) * 1e-3 ELSE (c3 + 1) * 1e-3 END AS x_lo,
-         CASE g.strip WHEN 0 THEN (c1 + 1) * 1e-3 WHEN 1 THEN (c2 + 1) * 1e-3 WHEN 2 THEN (c3 + 1) * 1e-3 ELSE NULL END AS x_hi,
-         CASE g.row WHEN 0 THEN NULL WHEN 1 THEN (r1 + 1) * 1e-3 WHEN 2 THEN (r2 + 1) * 1e-3 ELSE (r3 + 1) * 1e-3 END AS y_lo,
-         CASE g.row WHEN 0 THEN (r1 + 1) * 1e-3 WHEN 1 THEN (r2 + 1) * 1e-3 WHEN 2 THEN (r3 + 1) * 1e-3 ELSE NULL END AS y_hi
+         CASE g.strip WHEN 0 THEN NULL WHEN 1 THEN coalesce((c1 + 1) * 1e-3, 0) WHEN 2 THEN coalesce((c2 + 1) * 1e-3, 0) ELSE coalesce((c3 + 1) * 1e-3, 0) END AS x_lo,
+         CASE g.strip WHEN 0 THEN coalesce((c1 + 1) * 1e-3, 0) WHEN 1 THEN coalesce((c2 + 1) * 1e-3, 0) WHEN 2 THEN coalesce((c3 + 1) * 1e-3, 0) ELSE NULL END AS x_hi,
+         CASE g.row WHEN 0 THEN NULL WHEN 1 THEN coalesce((r1 + 1) * 1e-3, 0) WHEN 2 THEN coalesce((r2 + 1) * 1e-3, 0) ELSE coalesce((r3 + 1) * 1e-3, 0) END AS y_lo,
+         CASE g.row WHEN 0 THEN coalesce((r1 + 1) * 1e-3, 0) WHEN 1 THEN coalesce((r2 + 1) * 1e-3, 0) WHEN 2 THEN coalesce((r3 + 1) * 1e-3, 0) ELSE NULL END AS y_hi
   FROM grid g CROSS JOIN xcuts LEFT JOIN ycuts y ON y.strip = g.strip),
 counted AS (
   SELECT s.strip, CASE WHEN s.yb <= y.r1 THEN 0 WHEN s.yb <= y.r2 THEN 1 WHEN s.yb <= y.r3 THEN 2 ELSE 3 END AS row
