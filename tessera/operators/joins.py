@@ -117,18 +117,20 @@ def distance_join(
     return _distance_pairs(points, plan, d, cx, cy, x, y, boundary, distance_col, opts)
 
 
-def weigh_locations(points: DataFrame, *, x: str = "x", y: str = "y") -> DataFrame:
-    """One row per distinct finite (x, y) with the number of rows there.
+def weigh_locations(points: DataFrame, *, x: str = "x", y: str = "y", name: str = _W) -> DataFrame:
+    """One row per distinct finite (x, y) with the number of rows there, as column ``name``.
 
     Partial aggregation merges repeats map-side, so a location holding a large
     share of the rows is collapsed before any shuffle.
     """
-    return points.filter(finite(x) & finite(y)).groupBy(x, y).agg(F.count(F.lit(1)).alias(_W))
+    return points.filter(finite(x) & finite(y)).groupBy(x, y).agg(F.count(F.lit(1)).alias(name))
 
 
-def _weighted(points: DataFrame, plan: BoxPlan, x: str, y: str) -> DataFrame:
+def _weighted(points: DataFrame, plan: BoxPlan, x: str, y: str, weight: str | None = None) -> DataFrame:
     """Point rows as (x, y, weight) for counting and set forms.
 
+    With a ``weight`` column the points have been merged before and stay as they are.
+
     When the box side is broadcast the points never shuffle for the join, so
     they stay one row each (weight 1) and merging would only add a shuffle.
     When both sides shuffle, rows at equal coordinates are merged first, so a
@@ -137,6 +139,8 @@ def _weighted(points: DataFrame, plan: BoxPlan, x: str, y: str) -> DataFrame:
     second stateful step). Adding 0.0 turns -0.0 into 0.0, as grouping by
     location does.
     """
+    if weight:
+        return points.select(x, y, F.col(weight).alias(_W))
     if plan.broadcast or points.isStreaming:
         pts = points.filter(finite(x) & finite(y))
         return pts.select((F.col(x) + F.lit(0.0)).alias(x), (F.col(y) + F.lit(0.0)).alias(y), F.lit(1).cast("long").alias(_W))
@@ -221,6 +225,7 @@ def distance_join_count(
     x: str = "x",
     y: str = "y",
     boundary: bool = True,
+    weight: str | None = None,
     opts: TileOptions = DEFAULT_TILES,
 ) -> DataFrame:
     """One row ``n``: the number of (left row, right row) pairs within d.
@@ -228,13 +233,16 @@ def distance_join_count(
     The left side (the circles) is merged by location and pairs are weighted
     by the product of their counts; the right side is merged too when the
     join shuffles. Rows sharing one spot never expand into all their pairs.
+    ``weight`` names the count column of sides that :func:`weigh_locations`
+    has merged already.
     """
     spark = left.sparkSession
     if d < 0:
         return spark.createDataFrame([(0,)], "n long")
-    lw = weigh_locations(left, x=x, y=y).select(F.col(x).alias("_lx"), F.col(y).alias("_ly"), F.col(_W).alias("_lw"))
+    merged = left if weight else weigh_locations(left, x=x, y=y)
+    lw = merged.select(F.col(x).alias("_lx"), F.col(y).alias("_ly"), F.col(weight or _W).alias("_lw"))
     plan = _circle_plan(lw, d, "_lx", "_ly", opts)
-    rw = _weighted(right, plan, x, y).select(F.col(x).alias("_rx"), F.col(y).alias("_ry"), F.col(_W).alias("_rw"))
+    rw = _weighted(right, plan, x, y, weight).select(F.col(x).alias("_rx"), F.col(y).alias("_ry"), F.col(_W).alias("_rw"))
     pairs = _distance_pairs(rw, plan, d, "_lx", "_ly", "_rx", "_ry", boundary, "distance", opts)
     return pairs.agg(F.coalesce(F.sum(F.col("_lw") * F.col("_rw")), F.lit(0)).cast("long").alias("n"))
 
@@ -246,9 +254,14 @@ def range_join_count(
     x: str = "x",
     y: str = "y",
     boundary: bool = True,
+    weight: str | None = None,
     opts: TileOptions = DEFAULT_TILES,
 ) -> DataFrame:
-    """One row ``n``: the number of (rectangle row, point row) pairs."""
+    """One row ``n``: the number of (rectangle row, point row) pairs.
+
+    ``weight`` names the count column of points that :func:`weigh_locations`
+    has merged already.
+    """
     plan = _range_plan(rects.select("xmin", "ymin", "xmax", "ymax"), opts)
-    pairs = _range_pairs(_weighted(points, plan, x, y), plan, x, y, boundary, opts)
+    pairs = _range_pairs(_weighted(points, plan, x, y, weight), plan, x, y, boundary, opts)
     return pairs.agg(F.coalesce(F.sum(_W), F.lit(0)).cast("long").alias("n"))

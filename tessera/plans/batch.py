@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class ParsedTables:
-    """Parsed point and rectangle tables of one batch, each parsed once.
+    """Point and rectangle tables of one batch, each parsed once.
 
-    A batch names the same few tables in many queries. Each is parsed on
-    first use and persisted (memory, spilling to disk); a lost block is
+    A batch names the same few tables in many queries and only counts matches.
+    So points are merged into one row per location, with the number ``rows``
+    of points there. Each table is parsed on first use and persisted (memory, spilling to disk); a lost block is
     recomputed from its short lineage (scan and parse). ``release`` drops
     them when the batch ends.
     """
@@ -75,7 +77,7 @@ class ParsedTables:
         return self._held[(kind, name)]
 
     def points(self, name: str) -> DataFrame:
-        return self._get("points", name, lambda t: load_points(t.select("line_no", "line")))
+        return self._get("points", name, lambda t: joins.weigh_locations(load_points(t.select("line_no", "line")), name="rows"))
 
     def rects(self, name: str) -> DataFrame:
         return self._get("rects", name, lambda t: load_rectangles(t.select("zone_id", "rect")))
@@ -93,20 +95,24 @@ def _point_arg(text: str) -> tuple[float, float]:
     return parts[0], parts[1]
 
 
+def _rows(locations: DataFrame) -> DataFrame:
+    """One row ``n``: how many points the merged locations stand for."""
+    return locations.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("n"))
+
+
 def batch_query_count(tables: ParsedTables, q: BatchQuery) -> DataFrame:
     """One-row DataFrame ``n`` with the match count of one batch query."""
     kind = q.query_name.lower()
     a = q.args
     if kind == "rangequery":
-        return range_query(tables.points(a[0]), Window.parse(a[1])).agg(F.count(F.lit(1)).alias("n"))
+        return _rows(range_query(tables.points(a[0]), Window.parse(a[1])))
     if kind == "rangejoinquery":
-        return joins.range_join_count(tables.points(a[0]), tables.rects(a[1]))
+        return joins.range_join_count(tables.points(a[0]), tables.rects(a[1]), weight="rows")
     if kind == "distancequery":
         x, y = _point_arg(a[1])
-        hits = distance_query(tables.points(a[0]), x, y, float(a[2]))
-        return hits.agg(F.count(F.lit(1)).alias("n"))
+        return _rows(distance_query(tables.points(a[0]), x, y, float(a[2])))
     if kind == "distancejoinquery":
-        return joins.distance_join_count(tables.points(a[0]), tables.points(a[1]), float(a[2]))
+        return joins.distance_join_count(tables.points(a[0]), tables.points(a[1]), float(a[2]), weight="rows")
     raise ValueError(f"unknown query name {q.query_name!r}")
 
 
@@ -140,34 +146,27 @@ def spatial_query_batch(spark: SparkSession, folder: str) -> DataFrame:
     return run_query_batch(spark, folder, work_dir(spark, "query_batch", path_key(folder)))
 
 
-def _count(df: DataFrame, label: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit(label).alias("query"), "n")
-
-
 def match_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(query, n): row counts of the standard spatial queries, joins as pair counts.
 
-    Join counts weigh pairs by the rows at each location; when a join
-    shuffles, points at equal coordinates are merged into one weighted row
-    first, so a spot shared by many rows is one row in the join.
+    Landmarks and pickups are each read once and merged into one row per
+    location; every count reads the checkpointed locations and weighs them by
+    their rows, so a spot shared by many rows is one row in each join.
     """
-    lm = inputs.landmarks(spark, folder)
-    pick = inputs.pickups(spark, folder)
+    lm = joins.weigh_locations(inputs.landmarks(spark, folder), name="rows").checkpoint()
+    pick = joins.weigh_locations(inputs.pickups(spark, folder), name="rows").checkpoint()
     zones = inputs.zones(spark, folder)
-    parts = [
-        _count(range_query(lm, jobs.DOWNTOWN), "range_query"),
-        _count(range_query(lm, jobs.DOWNTOWN, boundary=False), "range_query_interior"),
-        _count(distance_query(lm, jobs.CENTRE_X, jobs.CENTRE_Y, jobs.CENTRE_D), "distance_query"),
-        joins.range_join_count(lm, zones).select(F.lit("range_join").alias("query"), "n"),
-        joins.distance_join_count(lm, pick, jobs.LANDMARK_PICKUP_D).select(F.lit("distance_join").alias("query"), "n"),
-        joins.distance_join_count(lm, lm, jobs.LANDMARK_PAIR_D).select(F.lit("distance_self_join").alias("query"), "n"),
-        _count(range_query(pick, jobs.DOWNTOWN), "range_query_trips"),
-        joins.range_join_count(pick, zones).select(F.lit("range_join_trips").alias("query"), "n"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = {
+        "range_query": _rows(range_query(lm, jobs.DOWNTOWN)),
+        "range_query_interior": _rows(range_query(lm, jobs.DOWNTOWN, boundary=False)),
+        "distance_query": _rows(distance_query(lm, jobs.CENTRE_X, jobs.CENTRE_Y, jobs.CENTRE_D)),
+        "range_join": joins.range_join_count(lm, zones, weight="rows"),
+        "distance_join": joins.distance_join_count(lm, pick, jobs.LANDMARK_PICKUP_D, weight="rows"),
+        "distance_self_join": joins.distance_join_count(lm, lm, jobs.LANDMARK_PAIR_D, weight="rows"),
+        "range_query_trips": _rows(range_query(pick, jobs.DOWNTOWN)),
+        "range_join_trips": joins.range_join_count(pick, zones, weight="rows"),
+    }
+    return reduce(DataFrame.unionByName, [n.select(F.lit(query).alias("query"), "n") for query, n in counts.items()])
 
 
 INDEX_BLOCKS = ("range", "knn", "range_join", "distance_join")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tessera.plans import expected_sql as E
-from tessera.plans import jobs, layout_jobs
+from tessera.plans import batch, jobs, layout_jobs, sql_jobs
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -52,6 +52,10 @@ CASES = {
     "hot_cells_day_of_year": (jobs.hot_cells_day_of_year, E.HOT_CELLS_DAY_OF_YEAR),
     "hot_cells_dropoff": (jobs.hot_cells_dropoff, E.HOT_CELLS_DROPOFF),
     "range_join_balanced": (layout_jobs.range_join_balanced, E.RANGE_JOIN),
+    "match_counts": (batch.match_counts, E.MATCH_COUNTS),
+    "sql_range_query": (sql_jobs.sql_range_query, E.SQL_RANGE_QUERY),
+    "sql_distance_query": (sql_jobs.sql_distance_query, E.SQL_DISTANCE_QUERY),
+    "sql_cell_counts": (sql_jobs.sql_cell_counts, E.SQL_CELL_COUNTS),
 }
 
 
