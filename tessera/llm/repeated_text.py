@@ -8,7 +8,8 @@ so is one whose surroundings an earlier document has in full. What is left are
 the edges of repeated passages. Their surroundings are sent to shards, one
 anchor's all to the same, and each shard sorts its suffixes (Larsson-Sadakane
 refinement, in numpy); neighbours with a common prefix of 50 bytes are equal
-strings, and those of later documents are marked.
+strings, and those of later documents are marked. Where a document has the
+same surroundings more than once, one place is compared and the others get its marks.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ SHARD_PIECES = 15_000
 FACTOR = 0x5851F42D4C957F2D
 ANCHORS = {"anchor": "u4", "around": "u8", "at": "u4", "short": "u1", "doc": "i8", "text_id": "i8"}
 SETTLED = 128  # flag beside ``short``, which is less than LENGTH
-MARKS = "doc long, text_id long, start int, end int, anchor long"
+MARKS = "doc long, text_id long, start int, end int, anchor long, lead_text long, lead_start int"
+EDGES = "doc long, lead_text long, lead_start int, size int, first int, last int"
 
 
 @lru_cache(maxsize=1)
@@ -127,18 +129,20 @@ def _settle(lot: pd.DataFrame) -> pd.DataFrame:
     first_of_class = doc[new_class]
     first_of_anchor = np.minimum.reduceat(doc, np.flatnonzero(new_anchor))
     covered = doc > first_of_class[kind]
-    # The first of each class stands for it where an earlier document has the anchor in other surroundings.
+    # The first of each class leads it where an earlier document has the anchor in other surroundings.
     open_class = first_of_class > first_of_anchor[group[new_class]]
     open_anchor = np.zeros(len(first_of_anchor), bool)
     open_anchor[group[new_class][open_class]] = True
-    asked = new_class & open_anchor[group]
+    asked = ~covered & open_anchor[group]
     keep = covered | asked
     chosen = np.concatenate([order[keep], np.flatnonzero(settled)])
-    at, short = x["at"][chosen].astype(np.int64), x["short"][chosen] % SETTLED
+    lead = np.concatenate([order[np.flatnonzero(new_class)[kind[keep]]], np.flatnonzero(settled)])
+    at, lead_at, short = x["at"][chosen].astype(np.int64), x["at"][lead].astype(np.int64), x["short"][chosen] % SETTLED
     out = pd.DataFrame({"doc": x["doc"][chosen], "text_id": x["text_id"][chosen], "start": np.maximum(at - SPAN + 1, 0), "end": at + LENGTH - short})
+    out = out.assign(lead_text=x["text_id"][lead], lead_start=np.maximum(lead_at - SPAN + 1, 0))
     compared = np.full(len(chosen), -1, np.int64)
     compared[: keep.sum()] = np.where(asked[keep], anchor[keep].astype(np.int64), -1)
-    return out.assign(anchor=pd.array(compared, "Int64"))
+    return out.assign(anchor=compared)[["doc", "text_id", "start", "end", "anchor", "lead_text", "lead_start"]]
 
 
 def _eights(text: np.ndarray) -> np.ndarray:
@@ -189,7 +193,7 @@ def equal_neighbours(text: np.ndarray, order: np.ndarray, length: int) -> np.nda
 
 
 def _compare(shard: pd.DataFrame) -> pd.DataFrame:
-    """Marks of the 50-byte strings in a shard that a smaller document has too."""
+    """Runs of each piece in a shard, from its start, whose 50-byte strings a smaller document has too."""
     pieces = shard["piece"].tolist()
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     text = np.frombuffer(b"".join(pieces), np.uint8)
@@ -199,13 +203,14 @@ def _compare(shard: pd.DataFrame) -> pd.DataFrame:
     order = order[order + LENGTH <= (begin + sizes)[of[order]]]  # strings that end in their piece
     doc = shard["doc"].to_numpy()[of[order]]
     starts = np.flatnonzero(~equal_neighbours(text, order, LENGTH))
-    if not len(starts):
-        return pd.DataFrame({c: [] for c in ("doc", "text_id", "start", "end")})
-    least = np.repeat(np.minimum.reduceat(doc, starts), np.diff(np.append(starts, len(order))))
-    later = order[doc > least]
+    least = np.repeat(np.minimum.reduceat(doc, starts), np.diff(np.append(starts, len(order)))) if len(starts) else doc
+    later = np.sort(order[doc > least])
     row = of[later]
-    start = shard["start"].to_numpy()[row] + later - begin[row]
-    return pd.DataFrame({"doc": shard["doc"].to_numpy()[row], "text_id": shard["text_id"].to_numpy()[row], "start": start, "end": start + LENGTH})
+    begins = np.append(True, (row[1:] != row[:-1]) | (later[1:] > later[:-1] + LENGTH))[: len(later)]
+    ends = np.append(begins[1:], True)[: len(later)]
+    row, first, last = row[begins], later[begins], later[ends] + LENGTH
+    found = {"doc": shard["doc"].to_numpy()[row], "lead_text": shard["text_id"].to_numpy()[row], "lead_start": shard["start"].to_numpy()[row]}
+    return pd.DataFrame(found | {"size": sizes[row], "first": first - begin[row], "last": last - begin[row]})
 
 
 def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,7 +227,9 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
 
     texts = docs.withColumns({"_doc": F.col(key).cast("long"), "_text_id": F.xxhash64(text)})
 
-    asked = marks.filter("anchor >= 0").groupBy("doc", "text_id").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("asked"))
+    places = marks.filter("anchor >= 0")
+    leads = places.filter("text_id = lead_text and start = lead_start")
+    asked = leads.groupBy("doc", "text_id").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("asked"))
 
     @F.pandas_udf("array<binary>")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -234,10 +241,13 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
 
     held = rows.join(asked, ["doc", "text_id"]).select("doc", "text_id", "asked", cut("text", "asked").alias("pieces"))
     pieces = held.select("doc", "text_id", F.explode(F.arrays_zip("asked", "pieces")).alias("x"))
-    pieces = pieces.select("doc", "text_id", "x.asked.start", "x.asked.anchor", F.col("x.pieces").alias("piece")).dropDuplicates(["doc", "text_id", "start", "anchor"])
-    lots = marks.filter("anchor >= 0").count() // SHARD_PIECES + 1
+    pieces = pieces.select("doc", "text_id", "x.asked.start", "x.asked.end", "x.asked.anchor", F.col("x.pieces").alias("piece"))
+    pieces = pieces.dropDuplicates(["doc", "text_id", "start", "end", "anchor"])
+    lots = leads.count() // SHARD_PIECES + 1
     shards = pieces.withColumn("lot", F.pmod(F.xxhash64("anchor"), F.lit(lots))).groupBy("lot")
-    edges = shards.applyInPandas(_compare, "doc long, text_id long, start int, end int")
+    runs = shards.applyInPandas(_compare, EDGES)
+    edges = places.withColumn("size", F.expr("end - start")).join(runs, ["doc", "lead_text", "lead_start", "size"])
+    edges = edges.selectExpr("doc", "text_id", "start + first as start", "start + last as end")
     certain = marks.filter("anchor < 0").select("doc", "text_id", "start", "end")
     spans = certain.union(edges).groupBy(F.col("doc").alias("_doc"), F.col("text_id").alias("_text_id"))
     merged = spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")).withColumn("spans", merge_spans("spans"))

@@ -80,6 +80,14 @@ def test_repeated_text_matches_brute_force(spark, odd, none):
     assert repeated_text.remove_repeats(none).count() == 0
 
 
+def test_text_repeated_within_a_document_goes_at_every_place(spark):
+    line, around = sentence(70, 14) + "\n", sentence(71, 20) + "\n"
+    rows = [(1, sentence(72, 9) + line + sentence(73, 9)), (2, (around + line) * 3 + sentence(74, 9)), (3, "ab" * 90 + sentence(75, 9)), (4, "xab" + "ab" * 200), (5, line * 4)]
+    rows += [(6, "q" * 300), (7, "q" * 70 + "r" + "q" * 90)]
+    found = repeated_text.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: hashlib.sha256(repeated_text.remaining(x.text, x.spans)).hexdigest() for x in found} == _brute(rows)
+
+
 def test_vector_links_match_brute_force(spark):
     r = np.random.default_rng(4)
     centres = r.standard_normal((30, 16))
