@@ -3,9 +3,10 @@
 A document's shingles (runs of five words) are labelled with how often they
 occurred before, so each is unique in it. Every sketch samples the shingles
 with the smallest hashes and keeps them in text order; documents that agree
-in a sketch share a bucket. Within a bucket documents meet a few pivots, not each
-other, so the work grows with the number of documents even if a third of them
-are copies. A pair is linked if the banded alignment of the two
+in a sketch share a bucket. Within a bucket documents first meet a few pivots, which
+joins most copies at little cost. Members of a bucket that are in different groups
+after that all meet: short signatures rule out pairs that are far from alike, the others are
+aligned. A pair is linked if the banded alignment of the two
 shingle sequences covers at least 0.8 of their union.
 """
 
@@ -27,6 +28,10 @@ from tessera.llm.groups import components
 WORDS = 5
 SIMILARITY = 0.8
 SKETCHES, SAMPLED = 16, 3
+PARTS = 128
+# The estimate from signatures strays by about 0.035, so a pair of SIMILARITY is hardly ever below this.
+ALIKE = 0.62
+BLOCK = 1000
 
 
 def labelled_shingles(text: str) -> np.ndarray:
@@ -63,6 +68,15 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
     return keys
 
 
+def signature(shingles: np.ndarray) -> bytes:
+    """A byte of the smallest hash in each of PARTS shares of the hash range, 0 where there is none."""
+    hashed = np.sort(mix(shingles))
+    part, first = np.unique(hashed >> np.uint64(57), return_index=True)
+    out = np.zeros(PARTS, np.uint8)
+    out[part.astype(np.int64)] = hashed[first] % np.uint64(255) + np.uint64(1)
+    return out.tobytes()
+
+
 def aligned(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shared shingles in the same order, over all shingles of both; 0 where ``least`` is out of reach.
 
@@ -99,22 +113,26 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
-            digests, keys = [], []
+            digests, keys, signatures = [], [], []
             for t in batch["text"]:
                 digests.append(blake2b(" ".join(t.lower().split()).encode("utf-8", "surrogatepass"), digest_size=16).digest())
-                keys.append(order_sketches(labelled_shingles(t)).view(np.int64))
-            yield pd.DataFrame({"id": batch["id"], "digest": digests, "keys": keys})
+                shingles = labelled_shingles(t)
+                keys.append(order_sketches(shingles).view(np.int64))
+                signatures.append(signature(shingles))
+            yield pd.DataFrame({"id": batch["id"], "digest": digests, "keys": keys, "signature": signatures})
 
     usable = F.col(key).isNotNull() & F.col(text).rlike(r"\S")
     rows = docs.filter(usable).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sketched = saved(rows.mapInPandas(sketch, "id long, digest binary, keys array<long>"), "sketches")
+    sketched = saved(rows.mapInPandas(sketch, "id long, digest binary, keys array<long>, signature binary"), "sketches")
     classes = sketched.groupBy("digest").agg(F.min("id").alias("rep"))
     copies = sketched.select("id", "digest").join(classes, "digest").select("id", "rep")
     reps = sketched.join(classes.select(F.col("rep").alias("id")).distinct(), "id", "left_semi")
     members = saved(reps.select("id", F.posexplode("keys").alias("sketch", "bucket")).distinct(), "buckets")
     pairs = saved(pivot_pairs(members), "pairs")
     links = saved(verified(pairs, rows), "verified")
-    grouped = components(links.union(copies.filter("id <> rep")))
+    signatures = reps.select("id", "signature").dropDuplicates(["id"])
+    others = saved(unmet_pairs(members, signatures, components(links)).join(pairs, ["a", "b"], "left_anti"), "other-pairs")
+    grouped = components(links.union(verified(others, rows)).union(copies.filter("id <> rep")))
     found = docs.select(F.col(key)).join(grouped.withColumnRenamed("id", key), key, "left")
     group = F.coalesce("component", F.col(key))
     return found.select(key, group.alias("group_id"), F.coalesce(group == F.col(key), F.lit(True)).alias("kept"))
@@ -137,6 +155,39 @@ def pivot_pairs(members: DataFrame) -> DataFrame:
     return met.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
 
+def unmet_pairs(members: DataFrame, signatures: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) that share a bucket, are in different groups and have signatures alike.
+
+    Large buckets are cut into blocks, and every two blocks meet in a task of their own.
+    """
+    bucket = ["sketch", "bucket"]
+    held = members.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = held.groupBy(*bucket).agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
+    held = held.join(several.select(*bucket, F.expr(f"int(ceil(n / {BLOCK}))").alias("blocks")), bucket).join(signatures, "id")
+    held = held.withColumn("block", F.expr("int(pmod(xxhash64(id), blocks))")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    met = held.select(*bucket, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "component", "signature")
+
+    def compare(lot: pd.DataFrame) -> pd.DataFrame:
+        found = [np.empty((0, 2), np.int64)]
+        marks = np.frombuffer(b"".join(lot["signature"]), np.uint8).reshape(-1, PARTS)
+        ids, component, block = (lot[c].to_numpy() for c in ("id", "component", "block"))
+        for (_, _, i, j), rows in lot.groupby([*bucket, "i", "j"]).indices.items():
+            left, right = rows[block[rows] == i], rows[block[rows] == j]
+            theirs = marks[right]
+            for k, row in enumerate(left):
+                at = slice(k + 1 if i == j else 0, None)
+                mine, those = marks[row], theirs[at]
+                equal = np.count_nonzero((those == mine) & (mine > 0), axis=1)
+                alike = (equal >= ALIKE * np.count_nonzero(those | mine, axis=1)) & (component[right[at]] != component[row])
+                to = ids[right[at][alike]]
+                found.append(np.stack([np.minimum(to, ids[row]), np.maximum(to, ids[row])], axis=1))
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+    lots = members.count() // 50_000 + 1
+    lot = F.pmod(F.xxhash64(*bucket), F.lit(lots))
+    return met.groupBy(lot.alias("lot"), "i", "j").applyInPandas(compare, "a long, b long").distinct()
+
+
 @lru_cache(maxsize=64)
 def _recent_shingles(text: str) -> np.ndarray:
     return labelled_shingles(text)

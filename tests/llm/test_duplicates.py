@@ -31,6 +31,15 @@ def test_near_duplicates_form_groups(spark, odd, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_are_found_among_many_that_share_most_text(spark, monkeypatch):
+    """Any two texts align to 0.79, the two of a pair to 0.82."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 60)
+    common = sentence(20, 357)
+    rows = [(2 * i + k, f"{common} {sentence(3000 + i, 8)} {sentence(4000 + 2 * i + k, 39)}") for i in range(80) for k in (0, 1)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in got} == {i: i - i % 2 for i in range(160)}
+
+
 def test_alignment_is_order_aware():
     a = near_duplicates.labelled_shingles(sentence(1, 100))
     assert near_duplicates.aligned(a, a) == 1
