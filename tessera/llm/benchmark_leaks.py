@@ -1,9 +1,10 @@
 """Benchmark questions in documents, found through their templates.
 
 Numbers, units and names become typed placeholders, so that a question asked
-again with other values keeps its template. Windows of eight template words are
+again with other values keeps its template; a name or number of several words is
+one placeholder. Windows of eight template words are
 hash-joined with those of the benchmark. A document leaks an item if a
-passage of it holds most of the item's windows in place and the values in the slots were
+passage of it holds most of the item's windows, words put in or left out between them aside, and the values in the slots were
 replaced consistently: equal values by equal ones, different by different.
 """
 
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import bitmap, flagged, read, shingle_hashes, slices
+from tessera.llm.common import bitmap, flagged, mix, read, shingle_hashes, slices
 
 WINDOW = 8
 COVERAGE = 0.5
@@ -47,7 +48,7 @@ class Template(dict):
             self.clear()
         core = word.strip(_EDGES)
         low = core.lower()
-        if _NUMBER.fullmatch(core) or low in NUMBER_WORDS:
+        if _NUMBER.fullmatch(core) or all(part in NUMBER_WORDS for part in low.split("-")):
             kind = NUMBER
         elif low in UNITS:
             kind = UNIT
@@ -67,7 +68,7 @@ def template() -> Template:
 def windows(text: str) -> tuple[np.ndarray, list[str], np.ndarray]:
     """Hashes of the text's template windows, its words, and which of these are slots.
 
-    A capital letter marks a name unless it begins a sentence. Windows with
+    Neighbouring words of one name or number count as one word. A capital letter marks a name unless it begins a sentence. Windows with
     more slots than words are taken literally, as they would fit anything.
     """
     words = text.split()
@@ -76,6 +77,13 @@ def windows(text: str) -> tuple[np.ndarray, list[str], np.ndarray]:
     starts = np.ones(len(words), bool)
     starts[1:] = packed[:-1] & np.uint64(1) == 1
     slot = (kind == NUMBER) | (kind == UNIT) | ((kind == CAPITAL) & ~starts)
+    joined = np.zeros(len(words), bool)
+    joined[1:] = slot[1:] & slot[:-1] & (kind[1:] == kind[:-1]) & (kind[1:] != UNIT)
+    if joined.any():
+        first = np.flatnonzero(~joined)
+        ends = np.append(first[1:], len(words))
+        words = [words[a] if b == a + 1 else " ".join(w.strip(_EDGES) for w in words[a:b]) for a, b in zip(first.tolist(), ends.tolist(), strict=True)]
+        kind, slot, literal = kind[first], slot[first], np.where(ends == first + 1, literal[first], np.add.reduceat(mix(literal), first))
     general = shingle_hashes(np.where(slot, kind.astype(np.uint64), literal), WINDOW)
     if not len(general):
         return general, words, slot
@@ -100,6 +108,33 @@ def template_windows(rows: DataFrame, flags=None) -> DataFrame:
     return rows.mapInPandas(spread, "id long, at int, hash long, slots array<string>")
 
 
+def best_passage(runs: list, total: int) -> tuple[float, bool] | None:
+    """The largest share of an item's windows in one passage and whether one has the item's own values; None without a leak.
+
+    ``runs`` are the windows found at one distance each from the item's places. Words
+    put in or left out change the distance, so runs at most half an item apart
+    belong together if their values agree.
+    """
+    found = []
+    runs = [(r["shift"], set(r["places"]), {(v["x"], v["y"]) for v in r["values"]}) for r in runs]
+    for shift, places, values in runs:
+        if not _consistent(values):
+            continue
+        places, values = set(places), set(values)
+        near = [r for r in runs if 0 < abs(r[0] - shift) <= (total + WINDOW - 1) // 2]
+        for _, more, others in sorted(near, key=lambda r: (-len(r[1]), abs(r[0] - shift), r[0])):
+            if not more <= places and _consistent(values | others):
+                places |= more
+                values |= others
+        if len(places) >= COVERAGE * total:
+            found.append((len(places) / total, all(x == y for x, y in values)))
+    return (max(c for c, _ in found), any(e for _, e in found)) if found else None
+
+
+def _consistent(values: set[tuple]) -> bool:
+    return len({x for x, _ in values}) == len({y for _, y in values}) == len(values)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """(key, item, coverage, exact) for every document and benchmark item that it leaks.
 
@@ -113,15 +148,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", it
     asked = asked.join(total, "id").select(F.col("id").alias("item"), F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots"), "total")
     flags = spark.sparkContext.broadcast(bitmap(asked, "hash"))
     met = template_windows(_rows(docs, key, text), flags).join(asked, "hash")
-    # A passage keeps its distance from the item's beginning.
-    passage = ["id", "item", "total", (F.col("at") - F.col("item_at")).alias("shift")]
+    run = ["id", "item", "total", (F.col("at") - F.col("item_at")).alias("shift")]
     values = F.arrays_zip(F.col("item_slots").alias("x"), F.col("slots").alias("y"))
-    found = met.groupBy(*passage).agg(F.countDistinct("item_at").alias("n"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
-    found = found.filter(F.col("n") >= COVERAGE * F.col("total"))
-    asked_for, given = F.array_distinct("values.x"), F.array_distinct("values.y")
-    consistent = (F.size(asked_for) == F.size("values")) & (F.size(given) == F.size("values"))
-    exact = F.forall("values", lambda v: v["x"].eqNullSafe(v["y"]))
-    leaks = found.filter(consistent).groupBy("id", "item").agg(F.max(F.col("n") / F.col("total")).alias("coverage"), F.max(exact).alias("exact"))
+    runs = met.groupBy(*run).agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
+    passages = runs.groupBy("id", "item", "total").agg(F.collect_list(F.struct("shift", "places", "values")).alias("runs"))
+    passages = passages.filter(F.size(F.array_distinct(F.flatten("runs.places"))) >= COVERAGE * F.col("total"))
+
+    @F.pandas_udf("struct<coverage: double, exact: boolean>")
+    def judge(runs: pd.Series, total: pd.Series) -> pd.DataFrame:
+        found = [best_passage(r, t) or (None, None) for r, t in zip(runs, total, strict=True)]
+        return pd.DataFrame(found, columns=["coverage", "exact"]).astype({"coverage": float, "exact": "boolean"})
+
+    leaks = passages.select("id", "item", judge("runs", "total").alias("leak")).select("id", "item", "leak.*").filter("coverage is not null")
     return leaks.select(F.col("id").alias(key), F.col("item").alias(item), "coverage", "exact")
 
 

@@ -80,3 +80,13 @@ def test_leaks_are_found_with_other_values(spark, odd, none):
     got = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
     assert sorted((r.doc_id, r.item_id, r.exact) for r in got) == [(1, 7, True), (2, 7, False)]
     assert benchmark_leaks.find_leaks(odd, bench).count() == benchmark_leaks.find_leaks(none, bench).count() == 0
+
+
+def test_leaks_are_found_with_longer_values_and_added_words(spark):
+    question = "How many apples does farmer Alice have if she buys 25 apples and gives 5 apples to her neighbour Bob on the way home"
+    longer = question.replace("Alice", "Mary Ann").replace("25", "twenty five")
+    added = "On the last day of the fair a baker sells 40 loaves before noon and then really twice as many loaves after lunch so how many loaves were sold"
+    docs = [(1, f"{sentence(1, 40)}. {longer}. {sentence(2, 40)}"), (2, f"{sentence(3, 30)}. {added}"), (3, f"{longer}. {question}")]
+    bench = spark.createDataFrame([(7, question), (8, added.replace("really ", ""))], "item_id long, text string")
+    got = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.exact) for r in got) == [(1, 7, False), (2, 8, True), (3, 7, True)]
