@@ -3,8 +3,8 @@
 The parser's events are streamed into lines, one for each block element. A
 line's ratio is its characters per tag; the ratios are smoothed with a
 Gaussian window, and lines above a threshold form clusters. The cluster mass
-selects the content region: the innermost element that holds the clusters'
-main part, an ``article`` or ``main`` first. All of the region's own lines are returned,
+selects the content region: the innermost element that holds all clusters,
+an ``article`` or ``main`` first. All of the region's own lines are returned,
 short ones too. Elements that never hold content (navigation, footers, forms,
 adverts, comments, ...) are told by name, role or class and left out.
 """
@@ -128,7 +128,8 @@ def extract(html: str, sigma: float = 1.0) -> str:
     if named:
         region = max(named, key=lambda e: (mass[e], e))
     else:
-        region = max((e for e in mass if mass[e] >= 0.7 * mass[0] and parser.names.get(e) not in _LEAVES), default=0)
+        # The innermost element around all content: an article may lie in several blocks side by side.
+        region = max((e for e in mass if mass[e] == mass[0] and parser.names.get(e) not in _LEAVES), default=0)
     return " ".join(text for text, _, path, _ in lines if region == 0 or region in path)
 
 

@@ -50,6 +50,12 @@ def test_main_text_is_the_article_alone(spark):
     assert sorted((r.text, r.n_chars) for r in main_text.extract_pages(pages).collect()) == [("", 0), ("", 0), ("x < y", 5)]
 
 
+def test_main_text_keeps_an_article_in_two_blocks():
+    lead, rest = "The lead tells in a few words what happened. " * 2, "The body goes on about it at length, with all details. " * 5
+    page = f"<body><nav><a href=/>Home</a></nav><div><div><p>{lead}</p></div><div><p>{rest}</p></div></div><footer>us</footer></body>"
+    assert main_text.extract(page) == (lead + rest).strip()
+
+
 def test_toxicity_is_learnt_and_held_out(spark, odd, none):
     r = random.Random(3)
     common = sentence(5, 60).split()
