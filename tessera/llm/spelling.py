@@ -24,6 +24,8 @@ from tessera.llm.common import saved, share_package
 MIN_LENGTH, MIN_COUNT = 7, 2
 # A form is this many times as frequent as the word that it stands for.
 FORM_RATIO = 10
+# Parts of a word that may hold the edit, while all else agrees.
+PARTS = 3
 # Words of a group that are compared without dividing it, and words in one task's list.
 GROUP_WORDS, LIST_WORDS = 20_000, 200_000
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
@@ -67,7 +69,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     share_package(words.sparkSession)
     sizes = "array(length(word) - 1, length(word))"
-    rows = _grouped(words, f"flatten(transform({sizes}, s -> transform(sequence(0, 1), i -> struct(bigint(s) as size, bigint(i) as i, 2L as of))))")
+    rows = _grouped(words, f"flatten(transform({sizes}, s -> transform(sequence(0, {PARTS - 1}), i -> struct(bigint(s) as size, bigint(i) as i, {PARTS}L as of))))")
     links = []
     while True:
         rows = saved(rows, "word-groups")
@@ -116,7 +118,8 @@ def _shared_beginnings(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 def _one_edit(words: list[str], key: np.ndarray, size: np.ndarray, part: np.ndarray, part_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions (word, other) of words of one key that are one edit apart within their part.
 
-    ``words`` are sorted within each key. A state is a word with a range of the
+    ``words`` are sorted within each key. Those of the shorter length look for
+    their neighbours, which serves both directions. A state is a word with a range of the
     list that shares its first ``depth`` letters, and the edit distances from
     these to the word's first depth - 1, depth and depth + 1 letters.
     """
@@ -150,7 +153,10 @@ def _one_edit(words: list[str], key: np.ndarray, size: np.ndarray, part: np.ndar
             group = order[done:until]
             counts = last[group] - first[group]
             new = np.repeat(first[group] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            word, low, high = np.append(word, new), np.append(low, np.repeat(first[group], counts)), np.append(high, np.repeat(last[group], counts))
+            shorter = lengths[new] == size[new]
+            new = new[shorter]
+            low, high = (np.append(old, np.repeat(bound[group], counts)[shorter]) for old, bound in ((low, first), (high, last)))
+            word = np.append(word, new)
             same = np.append(same, np.full(len(new), depth))
             edge = np.where(lengths[new] > depth, 1, 9)
             rows = np.concatenate([rows, [np.full(len(new), 1 if depth else 9), np.zeros(len(new), np.int64), edge]], axis=1)
@@ -162,7 +168,7 @@ def _one_edit(words: list[str], key: np.ndarray, size: np.ndarray, part: np.ndar
         hit[hit] = rows[np.clip(over[hit] + 1, 0, 2), np.flatnonzero(hit)] == 1
         a, b, p = word[hit], low[hit], same[hit]
         # The edit lies in one part of the shorter word, so each pair counts in one group only.
-        right = (np.minimum(lengths[a], lengths[b]) == size[a]) & (p >= part[a]) & ((p < part_end[a]) | (p == size[a]) & (part_end[a] == size[a]))
+        right = (lengths[b] >= size[a]) & (p >= part[a]) & ((p < part_end[a]) | (p == size[a]) & (part_end[a] == size[a]))
         found.append((a[right], b[right]))
         low = low + ends
         # Divide each range by the next letter.
@@ -186,7 +192,9 @@ def _one_edit(words: list[str], key: np.ndarray, size: np.ndarray, part: np.ndar
         same = np.where(even == 0, depth, same)
         near = (np.minimum(np.minimum(less, even), more) <= 1) & ~((high - low == 1) & (low == word))
         word, low, high, same, rows = word[near], low[near], high[near], same[near], np.array([less, even, more])[:, near]
-    return tuple(np.concatenate([f[k] for f in found]) for k in (0, 1))
+    a, b = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+    longer = lengths[b] > lengths[a]
+    return np.append(a, b[longer]), np.append(b, a[longer])
 
 
 def spelling_variants(docs: DataFrame, *, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
