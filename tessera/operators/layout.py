@@ -91,6 +91,11 @@ def read_tile_summary(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_clustered(spark: SparkSession, path: str) -> DataFrame:
+    """The points of a table written by :func:`cluster_points`, with their tile columns."""
+    return spark.read.parquet(f"{path}/{POINTS_DIR}")
+
+
 def _tile_size(spark: SparkSession, path: str) -> float | None:
     row = spark.read.parquet(f"{path}/{TILES_DIR}").select("tile_size").limit(1).first()
     return None if row is None else float(row[0])
@@ -107,9 +112,10 @@ def _in_tiles(tx: tuple[int, int], ty: tuple[int, int]) -> Column:
     blocks = F.col("bx").between(tx[0] // BLOCK_TILES, tx[1] // BLOCK_TILES) & F.col("by").between(
         ty[0] // BLOCK_TILES, ty[1] // BLOCK_TILES
     )
-    box = F.col("tx").between(*tx) & F.col("ty").between(*ty)
     missing = F.col("bx").isNull() | F.col("by").isNull()
-    return (blocks & box) | missing
+    # Conditions on partition columns and on stored columns apart, so that the latter reach Parquet.
+    tiles = [F.col(c).between(*bounds) | F.col(c).isNull() for c, bounds in (("tx", tx), ("ty", ty))]
+    return (blocks | missing) & tiles[0] & tiles[1]
 
 
 def range_query_clustered(

@@ -231,3 +231,18 @@ def box_join(
     """
     plan = plan_boxes(boxes, xmin=xmin, ymin=ymin, xmax=xmax, ymax=ymax, opts=opts)
     return join_planned(points, plan, x=x, y=y, condition=condition, opts=opts)
+
+
+def join_by_tile(points: DataFrame, tiles: DataFrame, *, tx: Column, ty: Column, opts: TileOptions = DEFAULT_TILES) -> DataFrame:
+    """Inner join of each point with the row of ``tiles`` (tx, ty, payload) for its tile.
+
+    ``tx`` and ``ty`` give the tile of a point. ``tiles`` should be a stored
+    table: its size is measured first. Small enough, it is broadcast; otherwise
+    both sides are shuffled by tile, and tiles with very many points are salted.
+    """
+    keyed = tiles.withColumn(_LEVEL, F.lit(0)).withColumnsRenamed({"tx": _TX, "ty": _TY})
+    held = keyed.agg(F.count("*").alias("n"), F.coalesce(F.sum(_row_bytes(keyed)), F.lit(0)).alias("bytes")).first()
+    pts = points.withColumns({_LEVEL: F.lit(0), _TX: tx, _TY: ty})
+    small = held["n"] <= opts.broadcast_rows and held["bytes"] <= opts.broadcast_bytes
+    joined = pts.join(F.broadcast(keyed), _KEYS) if small else _salted_join(pts, keyed, opts)
+    return joined.drop(*_KEYS)

@@ -292,6 +292,12 @@ SELECT CAST(pickup_ts AS DATE) AS day, CAST(floor(x / 5e-2) AS INTEGER) AS tx,
        CAST(floor(y / 5e-2) AS INTEGER) AS ty, count(*) AS n
 FROM trips GROUP BY 1, 2, 3"""
 
+KNN_JOIN = f"""WITH {PICKUPS_CTE}, {LANDMARKS_CTE},
+spots AS (SELECT DISTINCT x, y FROM pickups),
+ranked AS (SELECT p.x, p.y, l.landmark_id, {_LP} AS distance,
+                  row_number() OVER (PARTITION BY p.x, p.y ORDER BY {_LP}, l.landmark_id) AS rank
+           FROM spots p, lm l)
+SELECT trip_id, CAST(rank AS INTEGER) AS rank, landmark_id, distance FROM pickups JOIN ranked USING (x, y) WHERE rank <= 5"""
 RANGE_QUERY_CLUSTERED = RANGE_QUERY
 KNN_CLUSTERED = KNN
 SQL_RANGE_QUERY = RANGE_QUERY

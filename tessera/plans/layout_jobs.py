@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import layout
+from tessera.operators.nearest_join import nearest_join, tile_pyramid
 from tessera.plans import inputs, jobs
 from tessera.session import path_key, work_dir
 
@@ -47,6 +48,25 @@ def knn_clustered(spark: SparkSession, folder: str) -> DataFrame:
     return layout.knn_clustered(spark, path, jobs.CENTRE_X, jobs.CENTRE_Y, jobs.KNN_K, key="landmark_id")
 
 
+def landmark_tiles(spark: SparkSession, path: str) -> DataFrame:
+    """The tile pyramid over a clustered landmark table, stored beside it on first use."""
+    where = f"{path}/pyramid"
+    try:
+        return spark.read.parquet(where)
+    except AnalysisException:
+        tile_pyramid(layout.read_clustered(spark, path)).write.parquet(where)
+        return spark.read.parquet(where)
+
+
+def knn_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The five landmarks nearest to every pickup, found through the stored landmark index."""
+    path = clustered_landmarks(spark, folder)
+    near = nearest_join(
+        inputs.pickups(spark, folder), layout.read_clustered(spark, path), landmark_tiles(spark, path), jobs.KNN_K, key="landmark_id"
+    )
+    return near.select("trip_id", "rank", "landmark_id", "distance")
+
+
 def cluster_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Store parsed trips clustered by day and 0.05-degree tile; return daily tile counts."""
     path = work_dir(spark, "clustered_trips", path_key(folder))

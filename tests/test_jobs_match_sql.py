@@ -52,6 +52,7 @@ CASES = {
     "hot_cells_day_of_year": (jobs.hot_cells_day_of_year, E.HOT_CELLS_DAY_OF_YEAR),
     "hot_cells_dropoff": (jobs.hot_cells_dropoff, E.HOT_CELLS_DROPOFF),
     "range_join_balanced": (layout_jobs.range_join_balanced, E.RANGE_JOIN),
+    "knn_join": (layout_jobs.knn_join, E.KNN_JOIN),
     "match_counts": (batch.match_counts, E.MATCH_COUNTS),
     "sql_range_query": (sql_jobs.sql_range_query, E.SQL_RANGE_QUERY),
     "sql_distance_query": (sql_jobs.sql_distance_query, E.SQL_DISTANCE_QUERY),
