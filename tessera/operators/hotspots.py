@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cells import DEFAULT_GRID, GridSpec, cell_index, in_extent, time_index
 from tessera.operators import components
+from tessera.operators.graph import component_labels
 from tessera.operators.ranking import top_k
 
 CELL = ["cx", "cy", "cz"]
@@ -131,6 +132,12 @@ def neighbourhood_sums(counts: DataFrame, grid: GridSpec = DEFAULT_GRID) -> Data
     )
 
 
+def _spread(w: Column, grid: GridSpec) -> Column:
+    """What the standard deviation is multiplied with for blocks of w cells, squared."""
+    big_n = F.lit(float(grid.cells))
+    return F.try_divide(big_n * w - w * w, big_n - F.lit(1.0))
+
+
 def gi_star(counts: DataFrame, grid: GridSpec = DEFAULT_GRID, *, variant: str = "standard") -> DataFrame:
     """(cx, cy, cz, z_score) for every occupied cell; null where undefined.
 
@@ -151,7 +158,7 @@ def gi_star(counts: DataFrame, grid: GridSpec = DEFAULT_GRID, *, variant: str =
     w = F.col("w").cast("double")
     s = F.col("s").cast("double")
     if variant == "standard":
-        inner = F.try_divide(big_n * w - w * w, big_n - F.lit(1.0))
+        inner = _spread(w, grid)
     else:
         inner = F.try_divide(big_n * w - w * w, big_n) - F.lit(1.0)
     denom = sd * F.sqrt(inner)
@@ -159,6 +166,51 @@ def gi_star(counts: DataFrame, grid: GridSpec = DEFAULT_GRID, *, variant: str =
     return nb.select(*CELL, z.alias("z_score"))
 
 
+def emerging_cells(counts: DataFrame, grid: GridSpec = DEFAULT_GRID, *, threshold: float = 1.96) -> DataFrame:
+    """(cx, cy, hot_days, trend, trend_z): how the Gi* score of each location changes over time.
+
+    One row per location (cx, cy) with any event. It has a score for every step
+    of the time axis, those without events included. ``hot_days`` counts scores
+    of at least ``threshold``. ``trend`` is the number of pairs of steps whose
+    score rises less those whose score falls (Mann-Kendall), and ``trend_z`` its
+    size against chance, corrected for steps with equal scores. No rows when
+    all cells hold the same number of events.
+
+    Only the sums around occupied cells are computed; the steps between them
+    are filled in per location, whose number the extent bounds.
+    """
+    counts = counts.checkpoint()
+    moments = grid_moments(counts, grid)
+    mean, sd = moments.select("mean").scalar(), moments.select("sd").scalar()
+    offsets = F.inline(F.array(*[F.struct(*[F.lit(d).alias(c) for d, c in zip(o, ("dx", "dy", "dz"))]) for o in _OFFSETS]))
+    sent = counts.select(*CELL, "n", offsets)
+    sent = sent.select(*[(F.col(c) + F.col(f"d{c[1]}")).alias(c) for c in CELL], "n", ((F.col("dx") == 0) & (F.col("dy") == 0)).alias("own"))
+    sums = sent.filter(in_extent(*CELL, grid)).groupBy(*CELL).agg(F.sum("n").alias("s"), F.max("own").alias("own"))
+    held = F.map_from_entries(F.collect_list(F.struct("cz", "s")))
+    places = sums.groupBy("cx", "cy").agg(held.alias("held"), F.max("own").alias("own")).filter("own")
+    flat = (_axis_width(F.col("cx"), grid.x_lo, grid.x_hi) * _axis_width(F.col("cy"), grid.y_lo, grid.y_hi)).alias("flat")
+
+    def score(t: Column) -> Column:
+        w = (F.col("flat") * _axis_width(t, grid.t_lo, grid.t_hi)).cast("double")
+        return (F.coalesce(F.try_element_at("held", t), F.lit(0)).cast("double") - F.col("mean") * w) / (F.col("sd") * F.sqrt(_spread(w, grid)))
+
+    steps = F.sequence(F.lit(grid.t_lo), F.lit(grid.t_hi))
+    places = places.select("cx", "cy", "held", flat, mean.alias("mean"), sd.alias("sd")).filter("sd > 0")
+    scored = places.select("cx", "cy", F.transform(steps, score).alias("z"))
+    n = grid.t_hi - grid.t_lo + 1
+    # Sums over pairs of steps; a group of t equal scores adds (t - 1)(2t + 5) for each of its t members.
+    scored = scored.select(
+        "cx",
+        "cy",
+        F.size(F.filter("z", lambda v: v >= threshold)).alias("hot_days"),
+        F.expr("aggregate(sequence(1, size(z)), 0, (sum, i) -> sum + aggregate(slice(z, i, size(z)), 0, (more, b) -> more + int(sign(b - z[i - 1]))))").alias("trend"),
+        F.expr("aggregate(z, 0L, (sum, a) -> sum + (size(filter(z, b -> b = a)) - 1L) * (2 * size(filter(z, b -> b = a)) + 5))").alias("ties"),
+    )
+    chance = F.sqrt((F.lit(n * (n - 1) * (2 * n + 5)) - F.col("ties")) / F.lit(18.0))
+    trend_z = F.when(F.col("trend") == 0, 0.0).otherwise((F.col("trend") - F.sign("trend")) / chance)
+    return scored.select("cx", "cy", "hot_days", "trend", trend_z.alias("trend_z"))
+
+
 def hot_cells(scores: DataFrame, k: int = 50, *, with_score: bool = False) -> DataFrame:
     """The k highest-scoring cells: rank, cx, cy, cz (and z_score).
 
@@ -204,28 +256,9 @@ def hot_cell_regions(scores: DataFrame, *, threshold: float = 1.96, block: int =
         (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cz") + F.col("o.dz")).alias("cz"), "a"
     )
     touching = moved.join(local.select(*CELL, _label().alias("b")), CELL).filter(F.col("a") != F.col("b"))
-    edges = (
-        touching.select("a", "b")
-        .unionByName(touching.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .distinct()
-        .checkpoint()
-    )
+    edges = touching.select("a", "b")
     nodes = local.select(_label().alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        heard = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("heard"))
-        spread = (
-            labels.join(heard.withColumnRenamed("a", "node"), "node", "left")
-            .select("node", F.least("label", F.coalesce("heard", "label")).alias("label"))
-        )
-        parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = spread.join(parents, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
+    labels = component_labels(nodes, edges)
     cells = local.select(*CELL, _label().alias("node")).join(labels, "node").select(*CELL, "label")
     sizes = cells.groupBy("label").agg(F.count(F.lit(1)).alias("region_size"))
     out = hot.join(cells, CELL).join(sizes, "label")

@@ -138,10 +138,10 @@ def _hot_tiles(points: DataFrame, opts: TileOptions) -> list[tuple[int, int, int
     return [tuple(r[k] for k in _KEYS) for r in hot.collect()]
 
 
-def _salted_join(pts: DataFrame, exploded: DataFrame, opts: TileOptions) -> DataFrame:
+def _salted_join(pts: DataFrame, exploded: DataFrame, opts: TileOptions, how: str = "inner") -> DataFrame:
     hot = _hot_tiles(pts, opts)
     if not hot:
-        return pts.join(exploded, _KEYS)
+        return pts.join(exploded, _KEYS, how)
     spark = pts.sparkSession
     schema = T.StructType([T.StructField(k, T.LongType() if k != _LEVEL else T.IntegerType()) for k in _KEYS])
     hot_df = spark.createDataFrame(hot, schema).withColumn("_tile_hot", F.lit(True))
@@ -156,7 +156,7 @@ def _salted_join(pts: DataFrame, exploded: DataFrame, opts: TileOptions) -> Data
         _SALT,
         F.explode(F.when(F.col("_tile_hot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))),
     ).drop("_tile_hot")
-    return pts.join(exploded, _KEYS + [_SALT]).drop(_SALT)
+    return pts.join(exploded, _KEYS + [_SALT], how).drop(_SALT)
 
 
 @dataclass(frozen=True)
@@ -233,16 +233,35 @@ def box_join(
     return join_planned(points, plan, x=x, y=y, condition=condition, opts=opts)
 
 
-def join_by_tile(points: DataFrame, tiles: DataFrame, *, tx: Column, ty: Column, opts: TileOptions = DEFAULT_TILES) -> DataFrame:
-    """Inner join of each point with the row of ``tiles`` (tx, ty, payload) for its tile.
+def join_by_tile(
+    points: DataFrame, tiles: DataFrame, *, tx: Column, ty: Column, how: str = "inner", opts: TileOptions = DEFAULT_TILES
+) -> DataFrame:
+    """Join each point with the one row of ``tiles`` (tx, ty, payload) for its tile.
 
     ``tx`` and ``ty`` give the tile of a point. ``tiles`` should be a stored
     table: its size is measured first. Small enough, it is broadcast; otherwise
     both sides are shuffled by tile, and tiles with very many points are salted.
+    With ``how="left"`` points without a tile row stay.
     """
     keyed = tiles.withColumn(_LEVEL, F.lit(0)).withColumnsRenamed({"tx": _TX, "ty": _TY})
     held = keyed.agg(F.count("*").alias("n"), F.coalesce(F.sum(_row_bytes(keyed)), F.lit(0)).alias("bytes")).first()
     pts = points.withColumns({_LEVEL: F.lit(0), _TX: tx, _TY: ty})
     small = held["n"] <= opts.broadcast_rows and held["bytes"] <= opts.broadcast_bytes
-    joined = pts.join(F.broadcast(keyed), _KEYS) if small else _salted_join(pts, keyed, opts)
+    joined = pts.join(F.broadcast(keyed), _KEYS, how) if small else _salted_join(pts, keyed, opts, how)
     return joined.drop(*_KEYS)
+
+
+def tile_lists(boxes: DataFrame, *, opts: TileOptions = DEFAULT_TILES) -> list[tuple[float, DataFrame]]:
+    """For each tile size in use, (tx, ty, boxes): every box that meets a tile, as one array of rows.
+
+    ``boxes`` has ordered bounds xmin, ymin, xmax, ymax. A box is listed at one size only.
+    """
+    plan = plan_boxes(boxes, xmin="xmin", ymin="ymin", xmax="xmax", ymax="ymax", opts=opts)
+    rows = plan.exploded.groupBy(*_KEYS).agg(F.collect_list(F.struct(*boxes.columns)).alias("boxes")).checkpoint()
+    at = rows.withColumnsRenamed({_TX: "tx", _TY: "ty"})
+    return [(plan.sizes[level], at.filter(F.col(_LEVEL) == level).drop(_LEVEL)) for level in plan.levels]
+
+
+def tile_of(c: str, size: float) -> Column:
+    """The tile number of a coordinate, null where it isn't finite."""
+    return F.when(finite(c), _tile(F.col(c), size))

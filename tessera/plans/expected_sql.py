@@ -346,3 +346,44 @@ SELECT CAST(4 * b.strip + b.row AS INTEGER) AS tile_id, b.x_lo, b.x_hi, b.y_lo,
        CAST(count(c.strip) AS BIGINT) AS n
 FROM bounds b LEFT JOIN counted c ON c.strip = b.strip AND c.row = b.row
 GROUP BY ALL"""
+
+_ENDS_CTE = f"""ends AS (
+  SELECT {_num(f"split_part({_PT}, ',', 1)")} AS x, {_num(f"split_part({_PT}, ',', 2)")} AS y,
+         {_num(f"split_part({_DT}, ',', 1)")} AS to_x, {_num(f"split_part({_DT}, ',', 2)")} AS to_y
+  FROM trip_records WHERE {_ok(_PT, _POINT_PAIR)} AND {_ok(_DT, _POINT_PAIR)})"""
+ZONE_FLOWS = f"""WITH {ZONES_CTE}, {_ENDS_CTE}
+SELECT a.rectangle AS from_rectangle, b.rectangle AS to_rectangle, count(*) AS count
+FROM ends t JOIN zones a ON t.x BETWEEN a.xmin AND a.xmax AND t.y BETWEEN a.ymin AND a.ymax
+JOIN zones b ON t.to_x BETWEEN b.xmin AND b.xmax AND t.to_y BETWEEN b.ymin AND b.ymax
+GROUP BY a.rectangle, b.rectangle"""
+UNZONED_PICKUPS = f"""WITH {ZONES_CTE}, {PICKUPS_CTE}, cells AS (
+  SELECT CAST(floor(x / 1e-2) AS INTEGER) AS cx, CAST(floor(y / 1e-2) AS INTEGER) AS cy,
+         EXISTS (SELECT 1 FROM zones z WHERE p.x BETWEEN z.xmin AND z.xmax AND p.y BETWEEN z.ymin AND z.ymax) AS zoned
+  FROM pickups p WHERE abs(x) < 1e5 AND abs(y) < 1e5)
+SELECT cx, cy, count(*) AS pickups, count(*) FILTER (NOT zoned) AS unzoned FROM cells
+WHERE cx BETWEEN -7450 AND -7370 AND cy BETWEEN 4050 AND 4090 GROUP BY cx, cy HAVING unzoned > 0"""
+LABEL_TRIP_ZONES = f"""WITH {ZONES_CTE}, {PICKUPS_CTE}, {DROPOFFS_CTE},
+area AS (SELECT z.*, r.borough, (xmax - xmin) * (ymax - ymin) AS area FROM zones z JOIN zone_rects r USING (zone_id)),
+a AS (SELECT trip_id, arg_min({{'z': zone_id, 'b': borough}}, (area, zone_id)) AS zone FROM (SELECT DISTINCT * FROM pickups) p
+      JOIN area z ON p.x BETWEEN z.xmin AND z.xmax AND p.y BETWEEN z.ymin AND z.ymax GROUP BY trip_id),
+b AS (SELECT trip_id, arg_min({{'z': zone_id, 'b': borough}}, (area, zone_id)) AS zone FROM (SELECT DISTINCT * FROM dropoffs) p
+      JOIN area z ON p.x BETWEEN z.xmin AND z.xmax AND p.y BETWEEN z.ymin AND z.ymax GROUP BY trip_id)
+SELECT t.trip_id, a.zone.z AS from_zone, a.zone.b AS from_borough, b.zone.z AS to_zone, b.zone.b AS to_borough
+FROM (SELECT DISTINCT trip_id FROM trip_records) t LEFT JOIN a USING (trip_id) LEFT JOIN b USING (trip_id)"""
+
+EMERGING_HOT_CELLS = f"""WITH c AS ({CELL_COUNTS}), days AS (SELECT CAST(range AS INTEGER) AS cz FROM range(1, 32)),
+m AS (SELECT mean, sqrt(greatest(sq - mean * mean, 0)) AS sd FROM (
+  SELECT sum(n) / CAST({N_DAY_OF_MONTH} AS DOUBLE) AS mean, sum(CAST(n AS DOUBLE) * n) / CAST({N_DAY_OF_MONTH} AS DOUBLE) AS sq FROM c)),
+s AS (SELECT p.cx, p.cy, d.cz, coalesce(sum(c.n), 0) AS s,
+        (least(p.cx + 1, -7370) - greatest(p.cx - 1, -7450) + 1) * (least(p.cy + 1, 4090) - greatest(p.cy - 1, 4050) + 1)
+        * (least(d.cz + 1, 31) - greatest(d.cz - 1, 1) + 1) AS w
+      FROM (SELECT DISTINCT cx, cy FROM c) p CROSS JOIN days d
+      LEFT JOIN c ON abs(c.cx - p.cx) <= 1 AND abs(c.cy - p.cy) <= 1 AND abs(c.cz - d.cz) <= 1 GROUP BY p.cx, p.cy, d.cz),
+z AS (SELECT cx, cy, cz, (s - mean * w) / (sd * sqrt((CAST({N_DAY_OF_MONTH} AS DOUBLE) * w - w * w) / CAST({N_DAY_OF_MONTH - 1} AS DOUBLE))) AS z
+      FROM s, m WHERE sd > 0),
+pairs AS (SELECT a.cx, a.cy, sum(sign(b.z - a.z)) AS trend FROM z a JOIN z b ON a.cx = b.cx AND a.cy = b.cy AND a.cz < b.cz GROUP BY a.cx, a.cy),
+ties AS (SELECT cx, cy, sum(t * (t - 1) * (2 * t + 5)) AS ties, sum(hot) AS hot FROM (
+  SELECT cx, cy, count(*) AS t, count(*) FILTER (z >= 1.96) AS hot FROM z GROUP BY cx, cy, z) GROUP BY cx, cy)
+SELECT cx, cy, CAST(hot AS INTEGER) AS hot_days, CAST(trend AS INTEGER) AS trend,
+       CASE WHEN trend = 0 THEN CAST(0 AS DOUBLE) ELSE (trend - sign(trend)) / sqrt((31 * 30 * 67 - ties) / CAST(18 AS DOUBLE)) END AS trend_z
+FROM pairs JOIN ties USING (cx, cy)"""

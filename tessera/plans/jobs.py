@@ -324,6 +324,11 @@ def hot_cells_dropoff(spark: SparkSession, folder: str) -> DataFrame:
     return hs.hot_cells(hs.gi_star(counts), HOT_CELLS_K, with_score=True)
 
 
+def emerging_hot_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations with the trend of their daily Gi* score over the month."""
+    return hs.emerging_cells(hs.cell_counts(inputs.parsed_trips(spark, folder)))
+
+
 def hot_cell_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Connected space-time regions of cells with standard Gi* >= 1.96."""
     return hs.hot_cell_regions(gi_star(spark, folder))

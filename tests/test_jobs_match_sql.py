@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tessera.plans import expected_sql as E
-from tessera.plans import batch, jobs, layout_jobs, sql_jobs
+from tessera.plans import batch, jobs, layout_jobs, sql_jobs, zone_jobs
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -53,6 +53,10 @@ CASES = {
     "hot_cells_dropoff": (jobs.hot_cells_dropoff, E.HOT_CELLS_DROPOFF),
     "range_join_balanced": (layout_jobs.range_join_balanced, E.RANGE_JOIN),
     "knn_join": (layout_jobs.knn_join, E.KNN_JOIN),
+    "emerging_hot_cells": (jobs.emerging_hot_cells, E.EMERGING_HOT_CELLS),
+    "zone_flows": (zone_jobs.zone_flows, E.ZONE_FLOWS),
+    "unzoned_pickups": (zone_jobs.unzoned_pickups, E.UNZONED_PICKUPS),
+    "label_trip_zones": (zone_jobs.label_trip_zones, E.LABEL_TRIP_ZONES),
     "match_counts": (batch.match_counts, E.MATCH_COUNTS),
     "sql_range_query": (sql_jobs.sql_range_query, E.SQL_RANGE_QUERY),
     "sql_distance_query": (sql_jobs.sql_distance_query, E.SQL_DISTANCE_QUERY),
