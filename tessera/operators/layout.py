@@ -164,6 +164,12 @@ def knn_clustered(
     return knn(stored.drop("tx", "ty", "bx", "by"), qx, qy, k, key=key, x=x, y=y)
 
 
+def by_day_and_tile(trips: DataFrame, *, tile_size: float = 0.05, ts: str = "pickup_ts") -> DataFrame:
+    """Trips with day, tx and ty, dealt out and sorted by these, ready to be stored by day."""
+    tiled = trips.withColumn("day", F.to_date(F.col(ts))).withColumns(_tile_cols("x", "y", tile_size))
+    return tiled.repartitionByRange("day", "tx", "ty").sortWithinPartitions("day", "tx", "ty")
+
+
 def cluster_trips(trips: DataFrame, path: str, *, tile_size: float = 0.05, ts: str = "pickup_ts") -> DataFrame:
     """Write parsed trips clustered by pickup day and location tile; return daily tile counts.
 
@@ -173,14 +179,7 @@ def cluster_trips(trips: DataFrame, path: str, *, tile_size: float = 0.05, ts: s
     The summary (day, tx, ty, n) is computed from the stored table.
     """
     spark = trips.sparkSession
-    tiled = trips.withColumn("day", F.to_date(F.col(ts))).withColumns(_tile_cols("x", "y", tile_size))
-    (
-        tiled.repartitionByRange("day", "tx", "ty")
-        .sortWithinPartitions("day", "tx", "ty")
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(f"{path}/{POINTS_DIR}")
-    )
+    by_day_and_tile(trips, tile_size=tile_size, ts=ts).write.mode("overwrite").partitionBy("day").parquet(f"{path}/{POINTS_DIR}")
     stored = spark.read.parquet(f"{path}/{POINTS_DIR}")
     summary = stored.groupBy("day", "tx", "ty").agg(F.count(F.lit(1)).alias("n"))
     summary.write.mode("overwrite").parquet(f"{path}/{TILES_DIR}")

@@ -201,9 +201,12 @@ def join_planned(
     if plan.broadcast:
         joined = pts.join(F.broadcast(plan.exploded), _KEYS)
     elif pts.isStreaming:
-        # A stream cannot be sampled ahead of time; its micro-batches meet the
-        # box side through a plain shuffle join and AQE's skew handling.
-        joined = pts.join(plan.exploded, _KEYS)
+        # A stream can't be sampled ahead of time, so every tile is spread over
+        # a few tasks, with a copy of its boxes for each.
+        n = max(2, _partitions(pts) // 8)
+        pts = pts.withColumn(_SALT, F.pmod(F.xxhash64(*pts.columns), F.lit(n)).cast("int"))
+        copies = plan.exploded.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+        joined = pts.join(copies, [*_KEYS, _SALT]).drop(_SALT)
     else:
         joined = _salted_join(pts, plan.exploded, opts)
     return joined.filter(condition).drop(*_KEYS)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tessera.operators import joins, layout
 from tessera.operators.filters import Window, distance_query, range_query
 from tessera.operators.nearest import knn
-from tessera.plans import inputs, jobs
+from tessera.plans import inputs, jobs, layout_jobs
 from tessera.session import path_key, work_dir
 from tessera.sources.points import load_points
 from tessera.sources.rectangles import load_rectangles
@@ -194,11 +194,10 @@ def _suite_counts(spark: SparkSession, points: DataFrame, zones: DataFrame, inde
 def indexed_query_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Range, kNN, grouped range join and grouped distance join, without and with an index.
 
-    The indexed runs read a copy of the landmarks clustered by tile (written
-    by :func:`tessera.operators.layout.cluster_points`); counts must agree.
+    The indexed runs read the stored copy of the landmarks clustered by tile,
+    which is built only when the landmarks have changed; counts must agree.
     """
-    path = work_dir(spark, "indexed_landmarks", path_key(folder))
-    layout.cluster_points(inputs.all_landmarks(spark, folder), path)
+    path = layout_jobs.clustered_landmarks(spark, folder)
     zones = inputs.zones(spark, folder)
     plain = inputs.landmarks(spark, folder)
     stored = spark.read.parquet(f"{path}/{layout.POINTS_DIR}").drop("tx", "ty", "bx", "by")

@@ -387,3 +387,11 @@ ties AS (SELECT cx, cy, sum(t * (t - 1) * (2 * t + 5)) AS ties, sum(hot) AS hot
 SELECT cx, cy, CAST(hot AS INTEGER) AS hot_days, CAST(trend AS INTEGER) AS trend,
        CASE WHEN trend = 0 THEN CAST(0 AS DOUBLE) ELSE (trend - sign(trend)) / sqrt((31 * 30 * 67 - ties) / CAST(18 AS DOUBLE)) END AS trend_z
 FROM pairs JOIN ties USING (cx, cy)"""
+
+UPDATE_CLUSTERED_TRIPS = f"""WITH trips AS (
+  SELECT CAST(({_ts("pickup_time")}) AS DATE) AS day, CAST(({_ts("dropoff_time")}) AS DATE) AS ended,
+         {_num(f"split_part({_PT}, ',', 1)")} AS x, {_num(f"split_part({_PT}, ',', 2)")} AS y
+  FROM trip_records WHERE {_ok(_PT, _POINT_PAIR)} AND ({_ts("pickup_time")}) IS NOT NULL)
+SELECT day, CAST(floor(x / 5e-2) AS INTEGER) AS tx, CAST(floor(y / 5e-2) AS INTEGER) AS ty, count(*) AS n,
+       count(*) FILTER (ended = (SELECT max(ended) FROM trips)) AS added
+FROM trips GROUP BY 1, 2, 3"""

@@ -21,6 +21,7 @@ from tessera.sources import rectangles as rect_src
 from tessera.sources import trips as trip_src
 from tessera.session import path_key, work_dir
 from tessera.sources.tables import read_table
+from tessera.sources.versions import store, stored
 
 # Downtown query window, x -74.00..-73.97 and y 40.74..40.77.
 DOWNTOWN = Window(-74.00, 40.74, -73.97, 40.77)
@@ -54,11 +55,11 @@ def load_points_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _quarantined(rejected: DataFrame, folder: str, table: str) -> DataFrame:
-    """Write rejected rows to the table's quarantine, replacing those of an earlier run."""
+    """Write rejected rows as the next version of the table's quarantine; earlier results stay readable."""
     spark = rejected.sparkSession
     path = work_dir(spark, "quarantine", table, path_key(folder))
-    rejected.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    store(rejected, path)
+    return stored(spark, path).select(*rejected.columns)
 
 
 def quarantine_point_lines(spark: SparkSession, folder: str) -> DataFrame:

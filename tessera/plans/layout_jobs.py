@@ -6,10 +6,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.parsing import wall_clock_is_valid, wall_clock_value
 from tessera.operators import layout
 from tessera.operators.nearest_join import nearest_join, tile_pyramid
 from tessera.plans import inputs, jobs
 from tessera.session import path_key, work_dir
+from tessera.sources.trips import load_trips
+from tessera.sources.versions import store, stored
 
 # Tile size of the clustered landmark table and of the clustered trip table.
 LANDMARK_TILE = 0.01
@@ -68,9 +71,33 @@ def knn_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Store parsed trips clustered by day and 0.05-degree tile; return daily tile counts."""
+    """Store parsed trips clustered by day and 0.05-degree tile; return daily tile counts.
+
+    Every run stores a version of its own, so results of earlier runs stay readable.
+    """
     path = work_dir(spark, "clustered_trips", path_key(folder))
-    return layout.cluster_trips(inputs.parsed_trips(spark, folder), path, tile_size=TRIP_TILE)
+    store(layout.by_day_and_tile(inputs.parsed_trips(spark, folder), tile_size=TRIP_TILE), path, partition_by=["day"])
+    return stored(spark, path).groupBy("day", "tx", "ty").agg(F.count("*").alias("n"))
+
+
+def update_clustered_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all trips but the latest day's, add those, and return what each part of the table gained.
+
+    The latest day is that of the last drop-off. Its trips are a delivery of
+    their own: no file of the first one is touched, and the table as it was
+    before stays readable.
+    """
+    raw = inputs.trips(spark, folder).select("pickup_time", "pickup_point", "trip_id", "dropoff_time")
+    ended = F.when(wall_clock_is_valid("dropoff_time"), wall_clock_value("dropoff_time").cast("date"))
+    parsed = load_trips(raw.withColumn("trip", F.struct("trip_id", ended.alias("ended"))), key="trip")
+    trips = parsed.select("trip.trip_id", "trip.ended", "pickup_ts", "x", "y")
+    latest = trips.agg(F.max("ended")).first()[0]
+    is_latest = F.coalesce(F.col("ended") == F.lit(latest).cast("date"), F.lit(False))
+    path = work_dir(spark, "updated_trips", path_key(folder))
+    for part, add in ((~is_latest, False), (is_latest, True)):
+        delivery = store(layout.by_day_and_tile(trips.filter(part).drop("ended"), tile_size=TRIP_TILE), path, add=add, partition_by=["day"])
+    counts = F.count("*").alias("n"), F.count_if(F.col("delivery") == delivery).alias("added")
+    return stored(spark, path, delivery).groupBy("day", "tx", "ty").agg(*counts)
 
 
 def balanced_tiles(spark: SparkSession, folder: str) -> DataFrame:

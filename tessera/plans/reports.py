@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import hotspots as hs
 from tessera.plans import jobs
 from tessera.session import path_key, work_dir
-from tessera.sources.writers import read_back_lines, write_csv
+from tessera.sources.writers import csv_line, read_back_lines, read_back_rows, write_csv
 
 
 def _out(spark: SparkSession, job: str, folder: str) -> str:
@@ -16,27 +16,26 @@ def _out(spark: SparkSession, job: str, folder: str) -> str:
 
 
 def write_hot_zone_report(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    """Write the hot-zone report at ``path`` in rectangle-text order and return its lines.
+    """Write the hot-zone report at ``path`` in rectangle-text order and return its rows with their line_no.
 
     Each line is the quoted rectangle text, a comma and the count. A rerun
     replaces the folder.
     """
     ranked = jobs.hot_zones_sorted(spark, folder)
     write_csv(ranked, path, ["rectangle", "count"], order_by=[F.col("rank")])
-    return read_back_lines(spark, path)
+    return read_back_rows(spark, path, "rectangle STRING, count BIGINT")
 
 
 def write_results(spark: SparkSession, folder: str) -> DataFrame:
     """The hot-zone report written as CSV, returned as (line_no, line)."""
     lines = write_hot_zone_report(spark, folder, _out(spark, "hot_zone_report", folder))
-    return lines.select(F.col("line_no").cast("int"), "line")
+    return lines.select(F.col("line_no").cast("int"), csv_line("rectangle", "count").alias("line"))
 
 
 def hot_zone_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Hot zones written as a report; returns (rectangle, count, rank) parsed from it."""
-    lines = write_hot_zone_report(spark, folder, _out(spark, "hot_zone_analysis", folder))
-    parsed = lines.select("line_no", F.from_csv("line", "rectangle STRING, count BIGINT").alias("r"))
-    return parsed.select("r.rectangle", "r.count", F.col("line_no").cast("int").alias("rank"))
+    rows = write_hot_zone_report(spark, folder, _out(spark, "hot_zone_analysis", folder))
+    return rows.select("rectangle", "count", F.col("line_no").cast("int").alias("rank"))
 
 
 def _write_hot_cells(spark: SparkSession, folder: str, job: str, with_score: bool) -> DataFrame:

@@ -36,6 +36,17 @@ def write_csv(df: DataFrame, path: str, columns: list[str], *, order_by: list[Co
     out.select("value").write.mode("overwrite").text(path)
 
 
+def read_back_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a written result with their number, in written order, as (line_no, columns of ``schema``).
+
+    Quoted fields may hold any character, line breaks included, so each part
+    file is read by one task.
+    """
+    raw = spark.read.schema(schema).csv(path, multiLine=True, escape='"', lineSep="\n")
+    placed = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"))
+    return add_rank(placed, [F.col("_file"), F.col("_pos")], "line_no").select("line_no", *raw.columns)
+
+
 def read_back_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a written result, in written order, as (line_no, line).
 

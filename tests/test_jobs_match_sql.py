@@ -54,6 +54,7 @@ CASES = {
     "range_join_balanced": (layout_jobs.range_join_balanced, E.RANGE_JOIN),
     "knn_join": (layout_jobs.knn_join, E.KNN_JOIN),
     "emerging_hot_cells": (jobs.emerging_hot_cells, E.EMERGING_HOT_CELLS),
+    "update_clustered_trips": (layout_jobs.update_clustered_trips, E.UPDATE_CLUSTERED_TRIPS),
     "zone_flows": (zone_jobs.zone_flows, E.ZONE_FLOWS),
     "unzoned_pickups": (zone_jobs.unzoned_pickups, E.UNZONED_PICKUPS),
     "label_trip_zones": (zone_jobs.label_trip_zones, E.LABEL_TRIP_ZONES),

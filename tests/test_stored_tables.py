@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, normalise
 from tessera.operators import layout, tiling
-from tessera.plans import jobs, layout_jobs, stream_jobs
+from tessera.plans import jobs, layout_jobs, reports, stream_jobs
 from tessera.session import path_key, work_dir
 from tessera.sources.points import load_points, read_point_file
 from tessera.sources.rectangles import read_rectangle_file
 from tessera.sources.trips import read_trip_file
+from tessera.sources.versions import store, stored
 
 SMALL = "sf0.001"
 
@@ -66,11 +67,11 @@ def test_wide_rows_are_not_broadcast(spark):
 )
 def test_quarantine_tables_hold_the_rejects_of_the_last_run(spark, job, table, load):
     folder = data_dir("odd")
+    earlier = job(spark, folder)
     job(spark, folder)
-    job(spark, folder)
-    stored = spark.read.parquet(work_dir(spark, "quarantine", table, path_key(folder)))
+    last = stored(spark, work_dir(spark, "quarantine", table, path_key(folder)))
     rows = spark.read.parquet(f"{folder}/{table}.parquet").count()
-    assert stored.count() == rows - load(spark, folder).count() > 0
+    assert last.count() == earlier.count() == rows - load(spark, folder).count() > 0
 
 
 @pytest.mark.parametrize("load", [jobs.load_points_strict, jobs.load_rectangles_strict, jobs.load_trips_strict])
@@ -115,3 +116,45 @@ def test_text_files_are_read_as_written(spark, tmp_path):
     assert read_rectangle_file(spark, str(tmp_path / "zones.csv")).first().rect == "-1,2,3,4"
     trip = read_trip_file(spark, str(tmp_path / "trips.csv")).first()
     assert (trip.pickup_time, trip.pickup_point) == ("2009-01-04 02:52:00", "(-73.99,40.72)")
+
+
+def test_deliveries_add_to_a_table_without_rewriting_it(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string")
+    assert store(rows, path, partition_by=["part"]) == 1
+    before, files = stored(spark, path), {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    assert store(rows.filter("part = 'b'"), path, add=True, partition_by=["part"]) == 2
+    assert sorted((r.n, r.part, r.delivery) for r in stored(spark, path).collect()) == [(1, "a", 1), (2, "b", 1), (2, "b", 2)]
+    assert before.count() == stored(spark, path, 1).count() == 2
+    assert store(rows.limit(0), path) == 3 and all(p.stat().st_mtime_ns == t for p, t in files.items())
+    assert before.count() == 2 and stored(spark, path, 2).count() == 3
+    with pytest.raises(FileNotFoundError):
+        stored(spark, str(tmp_path / "nothing"))
+
+
+def test_results_of_earlier_runs_stay_readable(spark):
+    folder = data_dir(SMALL)
+    for job in (layout_jobs.cluster_trips, layout_jobs.update_clustered_trips):
+        first, second = job(spark, folder), job(spark, folder)
+        assert normalise(first.collect()) == normalise(second.collect())
+
+
+def test_clustered_queries_push_tile_bounds_to_the_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        plan = layout_jobs.knn_clustered(spark, data_dir(SMALL))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(tx" in line and "LessThanOrEqual(ty" in line for line in pushed)
+
+
+def test_zone_texts_with_line_breaks_survive_the_report(spark, tmp_path):
+    rows = [(1, "0,0,1,1\n"), (2, "0,0,\r\n1,1"), (3, "0,0,1,1")]
+    spark.createDataFrame(rows, "zone_id long, rect string").write.parquet(f"{tmp_path}/zone_rects.parquet")
+    trips = spark.createDataFrame([(1, "(0.5,0.5)")], "trip_id long, pickup_point string")
+    trips.write.parquet(f"{tmp_path}/trip_records.parquet")
+    got = reports.hot_zone_analysis(spark, str(tmp_path)).collect()
+    assert [r.rectangle for r in sorted(got, key=lambda r: r["rank"])] == sorted(t for _, t in rows)
+    lines = reports.write_results(spark, str(tmp_path)).collect()
+    assert [r.line for r in sorted(lines, key=lambda r: r.line_no)] == [f'"{t}",1' for t in sorted(t for _, t in rows)]
