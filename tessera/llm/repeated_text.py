@@ -290,8 +290,10 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     def rest(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t if t is None or not len(s) else remaining(t, s).decode("utf-8", "ignore") for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    found = repeated_spans(docs, key=key, text=text)
-    return found.withColumn(text, rest(text, "spans")).select(*docs.columns)
+    # Kept in one column, so that no other column's name can clash with those used here.
+    whole = docs.select(key, text, F.struct(*docs.columns).alias("_row"))
+    found = repeated_spans(whole, key=key, text=text)
+    return found.select(*[rest(text, "spans").alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

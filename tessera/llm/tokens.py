@@ -73,12 +73,15 @@ class ChunkEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in batch]
 
     def _learn(self, chunks: set[str]) -> None:
-        """A word of plain letters is encoded apart from the punctuation after it, in lower case."""
+        """A word of plain letters is encoded apart from the punctuation after it, in lower case.
+
+        Not so where lower-casing adds a mark to a letter, since that joins the punctuation.
+        """
         known, table, cut, others = self.known, self.words, [], []
         table.age()
         for chunk in chunks:
             word = chunk.rstrip(_TAIL)
-            if word.isalpha():
+            if word.isalpha() and (word.isascii() or word.lower().isalpha()):
                 cut.append((chunk, word.lower() if self.lower and word.isascii() else word, chunk[len(word) :]))
             else:
                 others.append(chunk)

@@ -36,10 +36,10 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _expressions(host: Column, path: Column) -> Column:
-    """Every host suffix with every directory of the path, as ``host/dir/``."""
-    labels, steps = F.split(host, r"\."), F.split(path, "/")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def _expressions(host: Column, path: Column, labels_most: int, steps_most: int) -> Column:
+    """Every host suffix with every directory of the path, as ``host/dir/``, as long as rules may have them."""
+    labels, steps = F.split(host, r"\."), F.split(path, "/", steps_most + 1)
+    hosts = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - labels_most + 1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     folders = F.when(F.size(steps) > 1, F.sequence(F.lit(1), F.size(steps) - 1)).otherwise(F.array().cast("array<int>"))
     paths = F.transform(folders, lambda i: F.concat(F.array_join(F.slice(steps, 1, i), "/"), F.lit("/")))
     return F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
@@ -55,13 +55,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, key: str = "page_id", url:
     """
     known = rules.select(
         F.concat(F.translate("host", UPPER, LOWER), "path").alias("rule"),
+        F.col("host").alias("rule_host"),
         F.col("path").alias("rule_path"),
         F.col("verdict").alias("rule_verdict"),
         F.sha2(F.concat(F.translate("host", UPPER, LOWER), F.regexp_extract("path", r"^(.*/)", 1)), 256).alias("rule_digest"),
     ).withColumn("prefix", F.substring("rule_digest", 1, 8))
+    parts = known.select(F.size(F.split("rule_host", r"\.")).alias("labels"), (F.size(F.split("rule_path", "/")) - 1).alias("steps"))
+    most = parts.agg(F.coalesce(F.max("labels"), F.lit(1)), F.coalesce(F.max("steps"), F.lit(1))).first()
     rows = pages.select(F.col(key), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     places = rows.select("host", "path").distinct()
-    spread = places.select("host", "path", F.explode(_expressions(F.col("host"), F.col("path"))).alias("expression"))
+    spread = places.select("host", "path", F.explode(_expressions(F.col("host"), F.col("path"), *most)).alias("expression"))
     hashed = spread.withColumn("digest", F.sha2("expression", 256)).withColumn("prefix", F.substring("digest", 1, 8))
     fits = (F.col("digest") == F.col("rule_digest")) & F.expr("startswith(path, rule_path)")
     matches = hashed.join(known, "prefix").filter(fits)

@@ -117,3 +117,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(500, 500 + i) for i in range(80)] + [(700, 700)]
     got = {r.id: r.component for r in groups.components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(61)}, **{500 + i: 500 for i in range(80)}}
+
+
+def test_any_column_name_may_stand_beside_the_text(spark):
+    passage = sentence(77, 40)
+    rows = [(i, f"{sentence(i, 9)} {passage}", i, "x", i) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans long, _doc string, _text_id long")
+    got = repeated_text.remove_repeats(docs)
+    assert got.columns == docs.columns
+    assert [(r.spans, r._doc, passage in r.text) for r in sorted(got.collect())] == [(0, "x", True), (1, "x", False), (2, "x", False)]

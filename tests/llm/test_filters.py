@@ -96,3 +96,10 @@ def test_leaks_are_found_with_longer_values_and_added_words(spark):
     bench = spark.createDataFrame([(7, question), (8, added.replace("really ", ""))], "item_id long, text string")
     got = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
     assert sorted((r.doc_id, r.item_id, r.exact) for r in got) == [(1, 7, False), (2, 8, True), (3, 7, True)]
+
+
+def test_long_urls_are_judged_quickly(spark):
+    rules = spark.createDataFrame([("x.com", "/a/b/", "block")], "host string, path string, verdict string")
+    urls = ["http://" + "s." * 20_000 + "x.com/a/b/" + "c/" * 20_000, "http://x.com/a/" + "b/" * 20_000, "http://x.com/a" + "/" * 20_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    assert {r.page_id: r.verdict for r in url_rules.judge_urls(pages, rules).collect()} == {0: "block", 1: "block", 2: "allow"}

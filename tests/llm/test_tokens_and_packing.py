@@ -98,3 +98,10 @@ def test_plans_place_every_document_once(counts):
     for p in plan.itertuples():
         used.update({s: p.length for s in range(p.sequence, p.sequence + p.n)})
     assert max(used.values()) <= 64
+
+
+def test_letters_whose_lower_case_holds_a_mark(tokenizers, library):
+    letters = "".join(c for c in map(chr, range(0x100, 0x2FFF)) if c.isalpha() and len(c.lower()) > 1)
+    texts = ["KEDİ.", "İ, İ; aİ!", *[f"Word{c}. {c}x, {c}{c}! a{c}" for c in letters + "ǅẞΣÅK"]]
+    got = encoder(f"{tokenizers}/word_bpe_49k.json").encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [library(t)[:-1] for t in texts]
