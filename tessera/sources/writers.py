@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from tessera.operators.ranking import add_rank
 
-_NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'
+_NEEDS_QUOTES = r'["\r\n]|^\s|\s$|'
 
 
-def csv_field(c: Column | str) -> Column:
-    """CSV text of one value: quoted, with quotes doubled, when it holds a comma,
+def csv_field(c: Column | str, sep: str = ",") -> Column:
+    """CSV text of one value: quoted, with quotes doubled, when it holds the separator,
     a quote, a line break or edge white space; as is otherwise."""
     c = F.col(c) if isinstance(c, str) else c
     text = c.cast("string")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(F.coalesce(text, F.lit("")))
+    return F.when(text.rlike(_NEEDS_QUOTES + sep), quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
-def csv_line(*cols: Column | str) -> Column:
+def csv_line(*cols: Column | str, sep: str = ",") -> Column:
     """One CSV line (no line break) from the given columns."""
-    return F.concat_ws(",", *[csv_field(c) for c in cols])
+    return F.concat_ws(sep, *[csv_field(c, sep) for c in cols])
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str], *, order_by: list[Column | str] | None = None) -> None:
@@ -36,13 +36,13 @@ def write_csv(df: DataFrame, path: str, columns: list[str], *, order_by: list[Co
     out.select("value").write.mode("overwrite").text(path)
 
 
-def read_back_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_back_rows(spark: SparkSession, path: str, schema: str, *, sep: str = ",") -> DataFrame:
     """The rows of a written result with their number, in written order, as (line_no, columns of ``schema``).
 
     Quoted fields may hold any character, line breaks included, so each part
     file is read by one task.
     """
-    raw = spark.read.schema(schema).csv(path, multiLine=True, escape='"', lineSep="\n")
+    raw = spark.read.schema(schema).csv(path, sep=sep, multiLine=True, escape='"', lineSep="\n")
     placed = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"))
     return add_rank(placed, [F.col("_file"), F.col("_pos")], "line_no").select("line_no", *raw.columns)
 

@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tessera.operators import layout
-from tessera.plans import reports
+from tessera.plans import hotspot_batch, reports
 from tessera.session import path_key, work_dir
 
 
@@ -62,3 +62,29 @@ def test_reports_are_plain_lines_in_order_and_replaced(spark, few_trips, tmp_pat
         assert [tuple(r) for r in cells.orderBy("rank").collect()] == [(1, -7400, 4072, 4), (2, -7376, 4065, 4)]
         written = spark.read.text(work_dir(spark, "hot_cell_analysis", path_key(few_trips)))
         assert sorted(r.value for r in written.collect()) == ["-7376,4065,4", "-7400,4072,4"]
+
+
+def test_batch_over_text_files_equals_the_direct_analyses(spark):
+    folder = data_dir("odd")
+    got = hotspot_batch.hotspot_batch(spark, folder)
+    again = hotspot_batch.hotspot_batch(spark, folder)
+    lines = sorted(map(tuple, got.collect()))
+    cells = [f"{r.cx},{r.cy},{r.cz}" for r in sorted(reports.hot_cell_analysis(spark, folder).collect(), key=lambda r: r["rank"])]
+    zones = [r.line for r in sorted(reports.write_results(spark, folder).collect(), key=lambda r: r.line_no)]
+    assert lines == [(o, n, line) for o, found in enumerate((cells, zones)) for n, line in enumerate(found, 1)]
+    assert sorted(map(tuple, again.collect())) == lines
+
+
+def test_fields_of_text_files_keep_every_character(spark, tmp_path):
+    texts = ["a;b", 'say "no"', "two\nlines", "cr\r\nlf", " padded ", ",", "\\", '\\"', "é🙂", "'", '"']
+    table = spark.createDataFrame([(t, str(i)) for i, t in enumerate(texts)], "rect string, n string")
+    hotspot_batch.write_records(table, str(tmp_path / "f"), ["rect", "n"])
+    got = hotspot_batch.read_records(spark, str(tmp_path / "f"), ["rect", "n"]).collect()
+    assert sorted((int(r.n), r.rect) for r in got) == list(enumerate(texts))
+
+
+@pytest.mark.parametrize("batch", [[("hotcells", ["a"])], [("hotcellanalysis", ["a"]), ("HotZoneAnalysis", ["a"])]])
+def test_bad_batches_fail_before_they_run(spark, tmp_path, batch):
+    with pytest.raises(ValueError):
+        hotspot_batch.run_analyses(spark, batch, str(tmp_path / "out"))
+    assert not list(tmp_path.iterdir())
