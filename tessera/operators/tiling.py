@@ -268,3 +268,27 @@ def tile_lists(boxes: DataFrame, *, opts: TileOptions = DEFAULT_TILES) -> list[t
 def tile_of(c: str, size: float) -> Column:
     """The tile number of a coordinate, null where it isn't finite."""
     return F.when(finite(c), _tile(F.col(c), size))
+
+
+def overlapping_pairs(boxes: DataFrame, key: str, *, opts: TileOptions = DEFAULT_TILES) -> DataFrame:
+    """Every two boxes that share a point, once: key_a < key_b, and the bounds of what they share.
+
+    ``boxes`` has a unique ``key`` and ordered bounds xmin, ymin, xmax, ymax. A
+    box is listed at the tile size that suits it and at all larger ones, so two
+    boxes of any sizes meet at the larger one's. Of the tiles that both cover,
+    only the one with the lower corner of the shared part counts the pair.
+    """
+    bounds = {"xmin": "xmin", "ymin": "ymin", "xmax": "xmax", "ymax": "ymax"}
+    sizes = choose_tile_sizes(boxes, *bounds, opts)
+    own = plan_boxes(boxes, **bounds, opts=opts).exploded.select(key, F.col(_LEVEL).alias("own")).distinct()
+    placed = boxes.select(key, *bounds).join(own, key)
+    size = F.array(*map(F.lit, sizes))[F.col(_LEVEL)]
+    listed = placed.select("*", F.explode(F.sequence("own", F.lit(len(sizes) - 1))).alias(_LEVEL))
+    listed = listed.select("*", F.explode(F.sequence(_tile(F.col("xmin"), size), _tile(F.col("xmax"), size))).alias(_TX))
+    listed = listed.select("*", F.explode(F.sequence(_tile(F.col("ymin"), size), _tile(F.col("ymax"), size))).alias(_TY)).checkpoint()
+    a, b = (listed.select(*_KEYS, *[F.col(c).alias(f"{side}_{c}") for c in (key, "own", *bounds)]) for side in "ab")
+    shared = [F.greatest(f"a_{c}", f"b_{c}").alias(c) for c in ("xmin", "ymin")] + [F.least(f"a_{c}", f"b_{c}").alias(c) for c in ("xmax", "ymax")]
+    met = a.join(b, _KEYS).filter((F.col(f"a_{key}") < F.col(f"b_{key}")) & (F.col(_LEVEL) == F.greatest("a_own", "b_own")))
+    met = met.select(F.col(f"a_{key}").alias(f"{key}_a"), F.col(f"b_{key}").alias(f"{key}_b"), *shared, *_KEYS)
+    here = (_tile(F.col("xmin"), size) == F.col(_TX)) & (_tile(F.col("ymin"), size) == F.col(_TY))
+    return met.filter((F.col("xmin") <= F.col("xmax")) & (F.col("ymin") <= F.col("ymax")) & here).drop(*_KEYS)

@@ -395,3 +395,20 @@ UPDATE_CLUSTERED_TRIPS = f"""WITH trips AS (
 SELECT day, CAST(floor(x / 5e-2) AS INTEGER) AS tx, CAST(floor(y / 5e-2) AS INTEGER) AS ty, count(*) AS n,
        count(*) FILTER (ended = (SELECT max(ended) FROM trips)) AS added
 FROM trips GROUP BY 1, 2, 3"""
+
+ZONE_OVERLAPS = f"""WITH {ZONES_CTE}, {PICKUPS_CTE}, pairs AS (
+  SELECT a.zone_id AS zone_a, b.zone_id AS zone_b, greatest(a.xmin, b.xmin) AS xmin, greatest(a.ymin, b.ymin) AS ymin,
+         least(a.xmax, b.xmax) AS xmax, least(a.ymax, b.ymax) AS ymax
+  FROM zones a JOIN zones b ON a.zone_id < b.zone_id AND a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax)
+SELECT z.*, (SELECT count(*) FROM pickups p WHERE p.x BETWEEN z.xmin AND z.xmax AND p.y BETWEEN z.ymin AND z.ymax) AS pickups FROM pairs z"""
+
+HEAT_MAP = f"""WITH {PICKUPS_CTE}, spots AS (SELECT x, y, count(*) AS n FROM pickups GROUP BY x, y),
+gx AS (SELECT CAST(range AS INTEGER) AS gx FROM range(-74500, -73699)), gy AS (SELECT CAST(range AS INTEGER) AS gy FROM range(40500, 40901)),
+near AS (SELECT gx, gy, n, {_dist("x", "y", "(gx / 1e3)", "(gy / 1e3)")} / 5e-3 AS r
+  FROM spots JOIN gx ON abs(x - gx / 1e3) < 6e-3 JOIN gy ON abs(y - gy / 1e3) < 6e-3)
+SELECT gx, gy, sum(n * (1 - r * r) * (1 - r * r)) AS heat FROM near WHERE r < 1 GROUP BY gx, gy HAVING heat >= 1e-6"""
+
+_PAIR = _dist("a.x", "a.y", "b.x", "b.y")
+DISTANCE_JOIN_TRIPS_SELF = f"""WITH {PICKUPS_CTE}, spots AS (SELECT x, y, count(*) AS n FROM pickups GROUP BY x, y)
+SELECT a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2, {_PAIR} AS distance, a.n * b.n AS pairs
+FROM spots a JOIN spots b ON {_PAIR} <= 5e-5"""

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cells import DEFAULT_GRID, cell_index
 from tessera.functions.parsing import point_is_valid, point_xy
-from tessera.operators import stands, zones
+from tessera.operators import heat, joins, stands, zones
+from tessera.operators.tiling import overlapping_pairs
 from tessera.plans import inputs
 from tessera.sources.rectangles import load_rectangles
 from tessera.sources.tables import read_table
 
 # Pickups this close, in degrees, belong to one stand where so many lie around a spot.
 STAND_REACH, STAND_PICKUPS = 0.0002, 10
+# Pickups this close count as a pair.
+PICKUP_PAIR_D = 0.00005
 
 
 def _both_ends(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
@@ -52,3 +55,25 @@ def pickup_stands(spark: SparkSession, folder: str) -> DataFrame:
     """Taxi stands: dense groups of pickup locations, each with its size and name."""
     found = stands.dense_groups(inputs.pickups(spark, folder), STAND_REACH, STAND_PICKUPS)
     return found.withColumnsRenamed({"n": "pickups", "group_x": "stand_x", "group_y": "stand_y", "group_n": "stand_pickups"})
+
+
+def zone_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of zones that share a place, with the pickups that a report per zone counts in both."""
+    pairs = overlapping_pairs(inputs.zones(spark, folder), "zone_id").checkpoint()
+    parts = ["xmin", "ymin", "xmax", "ymax"]
+    held = joins.range_join_counts(inputs.pickups(spark, folder), pairs.select(*parts).distinct(), parts)
+    counted = pairs.join(held, parts, "left").withColumnsRenamed({"zone_id_a": "zone_a", "zone_id_b": "zone_b"})
+    return counted.select("zone_a", "zone_b", *parts, F.coalesce("count", F.lit(0)).cast("long").alias("pickups"))
+
+
+def heat_map(spark: SparkSession, folder: str) -> DataFrame:
+    """A smooth map of all pickups that doesn't depend on where cells begin."""
+    return heat.heat_map(inputs.pickups(spark, folder))
+
+
+def distance_join_trips_self(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of pickups close to each other, counted per pair of locations."""
+    spots = joins.weigh_locations(inputs.pickups(spark, folder), name="n").checkpoint()
+    one, two = (spots.select(*[F.col(c).alias(f"{c}{i}") for c in "xyn"]) for i in (1, 2))
+    pairs = joins.distance_join(one, two, PICKUP_PAIR_D, cx="x1", cy="y1", x="x2", y="y2")
+    return pairs.select("x1", "y1", "x2", "y2", "distance", (F.col("n1") * F.col("n2")).alias("pairs"))

@@ -55,6 +55,9 @@ CASES = {
     "knn_join": (layout_jobs.knn_join, E.KNN_JOIN),
     "emerging_hot_cells": (jobs.emerging_hot_cells, E.EMERGING_HOT_CELLS),
     "update_clustered_trips": (layout_jobs.update_clustered_trips, E.UPDATE_CLUSTERED_TRIPS),
+    "zone_overlaps": (zone_jobs.zone_overlaps, E.ZONE_OVERLAPS),
+    "heat_map": (zone_jobs.heat_map, E.HEAT_MAP),
+    "distance_join_trips_self": (zone_jobs.distance_join_trips_self, E.DISTANCE_JOIN_TRIPS_SELF),
     "zone_flows": (zone_jobs.zone_flows, E.ZONE_FLOWS),
     "unzoned_pickups": (zone_jobs.unzoned_pickups, E.UNZONED_PICKUPS),
     "label_trip_zones": (zone_jobs.label_trip_zones, E.LABEL_TRIP_ZONES),

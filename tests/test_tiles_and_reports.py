@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tessera.operators import layout
+from tessera.operators.tiling import TileOptions, overlapping_pairs
 from tessera.plans import hotspot_batch, reports
 from tessera.session import path_key, work_dir
 
@@ -88,3 +89,20 @@ def test_bad_batches_fail_before_they_run(spark, tmp_path, batch):
     with pytest.raises(ValueError):
         hotspot_batch.run_analyses(spark, batch, str(tmp_path / "out"))
     assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("opts", [TileOptions(), TileOptions(max_copies=8, coarsen=2)])
+def test_boxes_of_any_size_meet_once(spark, opts):
+    r = random.Random(6)
+    boxes = []
+    for i in range(150):
+        x, y, w, h = r.uniform(-5, 5), r.uniform(-5, 5), r.choice([0, 0.1, 0.5, 7]), r.choice([0, 0.1, 0.5, 7])
+        boxes.append((i, round(x, 1), round(y, 1), round(round(x, 1) + w, 1), round(round(y, 1) + h, 1)))
+    boxes += [(200, *boxes[0][1:]), (201, -900.0, -900.0, 900.0, 900.0)]
+    want = []
+    for a in boxes:
+        for b in boxes:
+            part = max(a[1], b[1]), max(a[2], b[2]), min(a[3], b[3]), min(a[4], b[4])
+            want += [(a[0], b[0], *part)] if a[0] < b[0] and part[0] <= part[2] and part[1] <= part[3] else []
+    frame = spark.createDataFrame(boxes, "zone long, xmin double, ymin double, xmax double, ymax double")
+    assert sorted(map(tuple, overlapping_pairs(frame, "zone", opts=opts).collect())) == sorted(want)
