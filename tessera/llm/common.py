@@ -108,6 +108,21 @@ def bitmap(hashes: DataFrame, column: str, bits: int = 24) -> np.ndarray:
     return out
 
 
+def likely(rows: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
+    """``rows`` without most of those whose ``column`` isn't in ``ids``.
+
+    None that is in ``ids`` goes. Put before a join, it keeps texts that have
+    no partner out of the shuffle.
+    """
+    flags = rows.sparkSession.sparkContext.broadcast(bitmap(ids.select(F.xxhash64(column).alias("hash")), "hash"))
+
+    @F.pandas_udf("boolean")
+    def known(hashes: pd.Series) -> pd.Series:
+        return pd.Series(flagged(flags.value, hashes.to_numpy(np.int64).view(np.uint64)))
+
+    return rows.filter(known(F.xxhash64(column)))
+
+
 def flagged(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be among those that set the flags."""
     at = hashes.astype(np.uint64) & np.uint64(32 * len(flags) - 1)

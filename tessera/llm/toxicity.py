@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import bitmap, flagged, read, saved, slices
+from tessera.llm.common import likely, read, saved, slices
 
 BITS = 20
 DISCOUNT = 2.0
@@ -118,23 +118,21 @@ def toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: s
     spark = docs.sparkSession
     usable = labels.filter((_fold(F.col(key)) != 1) & F.col(label).isin(0, 1))
     marked = usable.groupBy(F.col(key).alias("id")).agg(F.max(label).cast("int").alias("label"))
-    flags = spark.sparkContext.broadcast(bitmap(marked.select(F.xxhash64("id").alias("h")), "h"))
-
-    @F.pandas_udf("boolean")
-    def may_be_labelled(hashes: pd.Series) -> pd.Series:
-        return pd.Series(flagged(flags.value, hashes.to_numpy(np.int64).view(np.uint64)))
-
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    known = rows.filter(may_be_labelled(F.xxhash64("id"))).join(marked, "id")
-    known = saved(known.withColumn("fold", _fold(F.col("id"))), "labelled")
-    models = spark.sparkContext.broadcast(count_models(known.filter("fold = 0").select("text", "label")))
+    fold = _fold(F.col("id"))
+    counted = marked.filter(fold == 0)
+    # Chosen by ids alone, so that only the texts of the sample are shuffled.
+    chosen = rows.filter(fold == 2).select("id").join(marked, "id").distinct().orderBy(F.xxhash64("id")).limit(FIT_ROWS)
+    chosen = saved(chosen, "toxicity-sample")
+    known = likely(rows.filter(fold == 0), counted).join(counted, "id")
+    models = spark.sparkContext.broadcast(count_models(known.select("text", "label")))
 
     @F.pandas_udf("double")
     def evidence(texts: pd.Series) -> pd.Series:
         return pd.Series([models.value.evidence(t) for t in texts], dtype=float)
 
-    sample = known.filter("fold = 2").orderBy(F.xxhash64("id")).limit(FIT_ROWS)
-    fit = sample.select(evidence("text").alias("x"), "label").toPandas()
+    sample = likely(rows.filter(fold == 2), chosen).select("id", evidence("text").alias("x")).join(chosen, "id")
+    fit = sample.orderBy(F.xxhash64("id"), "x").limit(FIT_ROWS).select("x", "label").toPandas()
     slope, offset = fit_curve(fit["x"].to_numpy(float), fit["label"].to_numpy(int))
     return 1 / (1 + F.exp(-(F.lit(slope) * evidence(F.coalesce(F.col(text), F.lit(""))) + F.lit(offset))))
 
