@@ -11,7 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import work_dir
@@ -108,19 +108,20 @@ def bitmap(hashes: DataFrame, column: str, bits: int = 24) -> np.ndarray:
     return out
 
 
-def likely(rows: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
-    """``rows`` without most of those whose ``column`` isn't in ``ids``.
-
-    None that is in ``ids`` goes. Put before a join, it keeps texts that have
-    no partner out of the shuffle.
-    """
-    flags = rows.sparkSession.sparkContext.broadcast(bitmap(ids.select(F.xxhash64(column).alias("hash")), "hash"))
+def among(ids: DataFrame, column: str = "id") -> Column:
+    """Whether a row's ``column`` may be in ``ids``: true for all that are, false for most others."""
+    flags = ids.sparkSession.sparkContext.broadcast(bitmap(ids.select(F.xxhash64(column).alias("hash")), "hash"))
 
     @F.pandas_udf("boolean")
     def known(hashes: pd.Series) -> pd.Series:
         return pd.Series(flagged(flags.value, hashes.to_numpy(np.int64).view(np.uint64)))
 
-    return rows.filter(known(F.xxhash64(column)))
+    return known(F.xxhash64(column))
+
+
+def likely(rows: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
+    """``rows`` that may have their ``column`` in ``ids``; before a join, this keeps the other texts out of the shuffle."""
+    return rows.filter(among(ids, column))
 
 
 def flagged(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:

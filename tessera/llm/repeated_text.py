@@ -8,31 +8,35 @@ so is one whose surroundings an earlier document has in full. What is left are
 the edges of repeated passages. Their surroundings are sent to shards, one
 anchor's all to the same, and each shard sorts its suffixes (Larsson-Sadakane
 refinement, in numpy); neighbours with a common prefix of 50 bytes are equal
-strings, and those of later documents are marked. Where a document has the
+strings, and those of later documents are marked. An anchor with very many
+surroundings is spread over shards of any content; each looks up its strings, by
+binary search, among those that an earlier document has in another shard. Where a document has the
 same surroundings more than once, one place is compared and the others get its marks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import mix, read, saved, slices
+from tessera.llm.common import among, likely, mix, read, saved, slices
 
 LENGTH, GRAM = 50, 20
 SPAN = LENGTH - GRAM + 1
 LOT_BYTES = 6 << 20
 SHARD_PIECES = 15_000
+CROWD = 1500  # surroundings of one anchor that a shard takes beside others
 FACTOR = 0x5851F42D4C957F2D
 ANCHORS = {"anchor": "u4", "around": "u8", "at": "u4", "short": "u1", "doc": "i8", "text_id": "i8"}
 SETTLED = 128  # flag beside ``short``, which is less than LENGTH
 MARKS = "doc long, text_id long, start int, end int, anchor long, lead_text long, lead_start int"
+SPANS = "array<struct<start:int,end:int>>"
 EDGES = "doc long, lead_text long, lead_start int, size int, first int, last int"
 
 
@@ -87,6 +91,16 @@ def _repeats(around: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return out
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpack(packed: Iterable[bytes], kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(p, np.uint8).reshape(size, -1).T.ravel().view(kind) for p in packed])
+
+
 def _deal_anchors(rows: DataFrame, lots: int) -> DataFrame:
     """All anchors, as one binary column a field, in lots by hash.
 
@@ -110,7 +124,7 @@ def _deal_anchors(rows: DataFrame, lots: int) -> DataFrame:
             order = np.argsort(lot, kind="stable")
             cuts = np.searchsorted(lot[order], np.arange(lots + 1))
             fields = [c[order].astype(t) for c, t in zip((anchor, *others), ANCHORS.values(), strict=True)]
-            found = [(k, *(f[a:b].tobytes() for f in fields)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            found = [(k, *(_pack(f[a:b]) for f in fields)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             yield pd.DataFrame(found, columns=["lot", *ANCHORS])
 
     return rows.mapInPandas(deal, "lot int, " + ", ".join(f"{c} binary" for c in ANCHORS))
@@ -118,7 +132,7 @@ def _deal_anchors(rows: DataFrame, lots: int) -> DataFrame:
 
 def _settle(lot: pd.DataFrame) -> pd.DataFrame:
     """Marks of one lot's anchors: what is repeated for certain, and (with ``anchor``) what shards have to compare."""
-    x = {c: np.frombuffer(b"".join(lot[c]), t) for c, t in ANCHORS.items()}
+    x = {c: _unpack(lot[c], t) for c, t in ANCHORS.items()}
     settled = x["short"] >= SETTLED
     left = np.flatnonzero(~settled)
     order = left[np.lexsort([x[c][left] for c in ("at", "text_id", "doc", "around", "anchor")])]
@@ -192,19 +206,57 @@ def equal_neighbours(text: np.ndarray, order: np.ndarray, length: int) -> np.nda
     return same
 
 
+class Strings:
+    """The 50-byte strings of a shard's pieces: their places in sorted order, and for each different one its smallest document."""
+
+    def __init__(self, shard: pd.DataFrame):
+        pieces = shard["piece"].tolist()
+        self.sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        self.text = np.frombuffer(b"".join(pieces), np.uint8)
+        self.begin = np.cumsum(self.sizes) - self.sizes
+        self.piece = np.repeat(np.arange(len(pieces)), self.sizes)
+        order = suffix_array(self.text, LENGTH)
+        self.order = order[order + LENGTH <= (self.begin + self.sizes)[self.piece[order]]]  # strings that end in their piece
+        self.doc = shard["doc"].to_numpy()[self.piece[self.order]]
+        self.starts = np.flatnonzero(~equal_neighbours(self.text, self.order, LENGTH))
+        self.least = np.minimum.reduceat(self.doc, self.starts) if len(self.starts) else self.doc
+
+    def digests(self) -> np.ndarray:
+        """A hash of each different string."""
+        n, at = len(self.text), self.order[self.starts]
+        up, down = _powers(1 << max(17, n.bit_length()))
+        sums = np.append(np.uint64(0), np.cumsum(_BYTES[self.text] * up[:n]))
+        return mix((sums[at + LENGTH] - sums[at]) * down[at]).view(np.int64)
+
+
+def _least_documents(shard: pd.DataFrame) -> pd.DataFrame:
+    """Each different string of a shard with its smallest document."""
+    strings = Strings(shard)
+    return pd.DataFrame({"lot": shard["lot"].iloc[0], "digest": strings.digests(), "doc": strings.least})
+
+
+def _compare_all(shard: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
+    """Like :func:`_compare`, with the strings (digest, least) that smaller documents have in other shards."""
+    strings = Strings(shard)
+    earlier = earlier.sort_values("digest")
+    known, least = earlier["digest"].to_numpy(np.int64), earlier["least"].to_numpy(np.int64)
+    digests = strings.digests()
+    at = np.searchsorted(known, digests)
+    found = np.flatnonzero(np.append(known, 0)[at] == digests)
+    found = found[at[found] < len(known)]
+    strings.least[found] = np.minimum(strings.least[found], least[at[found]])
+    return _runs(shard, strings)
+
+
 def _compare(shard: pd.DataFrame) -> pd.DataFrame:
     """Runs of each piece in a shard, from its start, whose 50-byte strings a smaller document has too."""
-    pieces = shard["piece"].tolist()
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    text = np.frombuffer(b"".join(pieces), np.uint8)
-    begin = np.cumsum(sizes) - sizes
-    of = np.repeat(np.arange(len(pieces)), sizes)
-    order = suffix_array(text, LENGTH)
-    order = order[order + LENGTH <= (begin + sizes)[of[order]]]  # strings that end in their piece
-    doc = shard["doc"].to_numpy()[of[order]]
-    starts = np.flatnonzero(~equal_neighbours(text, order, LENGTH))
-    least = np.repeat(np.minimum.reduceat(doc, starts), np.diff(np.append(starts, len(order)))) if len(starts) else doc
-    later = np.sort(order[doc > least])
+    return _runs(shard, Strings(shard))
+
+
+def _runs(shard: pd.DataFrame, strings: Strings) -> pd.DataFrame:
+    counts = np.diff(np.append(strings.starts, len(strings.order)))
+    later = np.sort(strings.order[strings.doc > np.repeat(strings.least, counts)])
+    sizes, begin, of = strings.sizes, strings.begin, strings.piece
     row = of[later]
     begins = np.append(True, (row[1:] != row[:-1]) | (later[1:] > later[:-1] + LENGTH))[: len(later)]
     ends = np.append(begins[1:], True)[: len(later)]
@@ -225,11 +277,32 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     dealt = _deal_anchors(rows, int(total // LOT_BYTES) + 1)
     marks = saved(dealt.groupBy("lot").applyInPandas(_settle, MARKS), "anchor-marks")
 
+    places = marks.filter("anchor >= 0")
+    leads = places.filter("text_id = lead_text and start = lead_start").select("doc", "text_id", "start", "end", "anchor")
+    crowded = saved(leads.groupBy("anchor").count().filter(F.col("count") > CROWD), "crowded-anchors")
+    runs = _shards(_pieces(rows, leads.join(crowded, "anchor", "left_anti")), leads.count(), "anchor").applyInPandas(_compare, EDGES)
+    if not crowded.isEmpty():
+        pieces = saved(_pieces(rows, leads.join(crowded, "anchor", "left_semi")), "crowded-pieces")
+        shards = _shards(pieces, pieces.count(), "doc", "text_id", "start")
+        strings = saved(shards.applyInPandas(_least_documents, "lot long, digest long, doc long"), "crowded-strings")
+        least = strings.groupBy("digest").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).filter("least < most")
+        earlier = strings.join(least, "digest").filter("doc > least").select("lot", "digest", "least")
+        runs = runs.union(shards.cogroup(earlier.groupBy("lot")).applyInPandas(_compare_all, EDGES))
+    edges = places.withColumn("size", F.expr("end - start")).join(runs, ["doc", "lead_text", "lead_start", "size"])
+    edges = edges.selectExpr("doc", "text_id", "start + first as start", "start + last as end")
+    certain = marks.filter("anchor < 0").select("doc", "text_id", "start", "end")
+    spans = certain.union(edges).groupBy(F.col("doc").alias("_doc"), F.col("text_id").alias("_text_id"))
+    merged = saved(spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")).withColumn("spans", merge_spans("spans")), "spans")
     texts = docs.withColumns({"_doc": F.col(key).cast("long"), "_text_id": F.xxhash64(text)})
+    marked = among(merged, "_text_id")
+    found = texts.filter(marked).join(merged, ["_doc", "_text_id"], "left").select(*docs.columns, "spans")
+    whole = texts.filter(~marked).select(*docs.columns, F.lit(None).cast(SPANS).alias("spans"))
+    return found.union(whole).withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
-    places = marks.filter("anchor >= 0")
-    leads = places.filter("text_id = lead_text and start = lead_start")
-    asked = leads.groupBy("doc", "text_id").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("asked"))
+
+def _pieces(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` (doc, text_id, start, end, anchor) with ``piece``, the bytes there."""
+    asked = places.groupBy("doc", "text_id").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("asked"))
 
     @F.pandas_udf("array<binary>")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -239,26 +312,21 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
             out.append([data[s["start"] : s["end"]] for s in of])
         return pd.Series(out, dtype=object)
 
-    held = rows.join(asked, ["doc", "text_id"]).select("doc", "text_id", "asked", cut("text", "asked").alias("pieces"))
+    held = likely(rows, places, "text_id").join(asked, ["doc", "text_id"]).select("doc", "text_id", "asked", cut("text", "asked").alias("pieces"))
     pieces = held.select("doc", "text_id", F.explode(F.arrays_zip("asked", "pieces")).alias("x"))
     pieces = pieces.select("doc", "text_id", "x.asked.start", "x.asked.end", "x.asked.anchor", F.col("x.pieces").alias("piece"))
-    pieces = pieces.dropDuplicates(["doc", "text_id", "start", "end", "anchor"])
-    lots = leads.count() // SHARD_PIECES + 1
-    shards = pieces.withColumn("lot", F.pmod(F.xxhash64("anchor"), F.lit(lots))).groupBy("lot")
-    runs = shards.applyInPandas(_compare, EDGES)
-    edges = places.withColumn("size", F.expr("end - start")).join(runs, ["doc", "lead_text", "lead_start", "size"])
-    edges = edges.selectExpr("doc", "text_id", "start + first as start", "start + last as end")
-    certain = marks.filter("anchor < 0").select("doc", "text_id", "start", "end")
-    spans = certain.union(edges).groupBy(F.col("doc").alias("_doc"), F.col("text_id").alias("_text_id"))
-    merged = spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")).withColumn("spans", merge_spans("spans"))
-    found = texts.join(merged, ["_doc", "_text_id"], "left").drop("_doc", "_text_id")
-    return found.withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")))
+    return pieces.dropDuplicates(["doc", "text_id", "start", "end", "anchor"])
+
+
+def _shards(pieces: DataFrame, n: int, *by: str) -> GroupedData:
+    """``n`` pieces in groups (``lot``) of about SHARD_PIECES, dealt by some columns."""
+    return pieces.withColumn("lot", F.pmod(F.xxhash64(*by), F.lit(n // SHARD_PIECES + 1))).groupBy("lot")
 
 
 def merge_spans(spans: Column) -> Column:
     """Sorted spans with those that touch or overlap made one."""
 
-    @F.pandas_udf("array<struct<start:int,end:int>>")
+    @F.pandas_udf(SPANS)
     def merge(column: pd.Series) -> pd.Series:
         out = []
         for of in column:

@@ -89,6 +89,16 @@ def test_repeated_text_matches_brute_force(spark, odd, none):
     assert repeated_text.remove_repeats(none).count() == 0
 
 
+def test_a_crowded_anchor_is_compared_across_shards(spark, monkeypatch):
+    """One line stands in very many different surroundings, some of which two documents share in part."""
+    monkeypatch.setattr(repeated_text, "CROWD", 5)
+    monkeypatch.setattr(repeated_text, "SHARD_PIECES", 20)
+    line = sentence(80, 9)
+    rows = [(i * 7 % 120, f"{sentence(700 + i, 4)} {sentence(800 + i % 9, 3)} {line} {sentence(900 + i % 7, 2)} {sentence(990 + i, 4)}") for i in range(120)]
+    found = repeated_text.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: hashlib.sha256(repeated_text.remaining(x.text, x.spans)).hexdigest() for x in found} == _brute(rows)
+
+
 def test_text_repeated_within_a_document_goes_at_every_place(spark):
     line, around = sentence(70, 14) + "\n", sentence(71, 20) + "\n"
     rows = [(1, sentence(72, 9) + line + sentence(73, 9)), (2, (around + line) * 3 + sentence(74, 9)), (3, "ab" * 90 + sentence(75, 9)), (4, "xab" + "ab" * 200), (5, line * 4)]
