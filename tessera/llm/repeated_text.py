@@ -29,15 +29,15 @@ from tessera.llm.common import among, likely, mix, read, saved, slices
 
 LENGTH, GRAM = 50, 20
 SPAN = LENGTH - GRAM + 1
-LOT_BYTES = 6 << 20
-SHARD_PIECES = 15_000
+LOT_BYTES = 4 << 20
+SHARD_PIECES = 8_000
 CROWD = 1500  # surroundings of one anchor that a shard takes beside others
 FACTOR = 0x5851F42D4C957F2D
-ANCHORS = {"anchor": "u4", "around": "u8", "at": "u4", "short": "u1", "doc": "i8", "text_id": "i8"}
+ANCHORS = {"anchor": "u4", "around": "u8", "at": "u4", "short": "u1", "doc": "i8", "text_id": "i4"}  # text_id tells rows with the same key apart
 SETTLED = 128  # flag beside ``short``, which is less than LENGTH
-MARKS = "doc long, text_id long, start int, end int, anchor long, lead_text long, lead_start int"
+MARKS = "doc long, text_id int, start int, end int, anchor long, lead_text int, lead_start int"
 SPANS = "array<struct<start:int,end:int>>"
-EDGES = "doc long, lead_text long, lead_start int, size int, first int, last int"
+EDGES = "doc long, lead_text int, lead_start int, size int, first int, last int"
 
 
 @lru_cache(maxsize=1)
@@ -272,7 +272,7 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     smaller key. Rows with the same key never remove each other's text; null keys
     and null or shorter texts keep everything.
     """
-    rows = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("text_id"), F.col(text).alias("text")).filter("doc is not null and text is not null")
+    rows = docs.select(F.col(key).cast("long").alias("doc"), F.hash(text).alias("text_id"), F.col(text).alias("text")).filter("doc is not null and text is not null")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = _deal_anchors(rows, int(total // LOT_BYTES) + 1)
     marks = saved(dealt.groupBy("lot").applyInPandas(_settle, MARKS), "anchor-marks")
@@ -293,7 +293,7 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     certain = marks.filter("anchor < 0").select("doc", "text_id", "start", "end")
     spans = certain.union(edges).groupBy(F.col("doc").alias("_doc"), F.col("text_id").alias("_text_id"))
     merged = saved(spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")).withColumn("spans", merge_spans("spans")), "spans")
-    texts = docs.withColumns({"_doc": F.col(key).cast("long"), "_text_id": F.xxhash64(text)})
+    texts = docs.withColumns({"_doc": F.col(key).cast("long"), "_text_id": F.hash(text)})
     marked = among(merged, "_text_id")
     found = texts.filter(marked).join(merged, ["_doc", "_text_id"], "left").select(*docs.columns, "spans")
     whole = texts.filter(~marked).select(*docs.columns, F.lit(None).cast(SPANS).alias("spans"))
