@@ -5,15 +5,15 @@ occurred before, so each is unique in it. Every sketch samples the shingles
 with the smallest hashes and keeps them in text order; documents that agree
 in a sketch share a bucket. Within a bucket documents first meet a few pivots, which
 joins most copies at little cost. Members of a bucket that are in different groups
-after that all meet: short signatures rule out pairs that are far from alike, the others are
-aligned. A pair is linked if the banded alignment of the two
+after that all meet: short signatures leave those that may be like another, long ones the
+pairs that are nearly alike enough, and these are aligned. A pair is linked if the banded alignment of the two
 shingle sequences covers at least 0.8 of their union.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 
@@ -22,16 +22,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import mix, read, saved, shingle_hashes, slices, word_hashes
+from tessera.llm.common import likely, mix, read, saved, shingle_hashes, slices, word_hashes
 from tessera.llm.groups import components
 
 WORDS = 5
 SIMILARITY = 0.8
 SKETCHES, SAMPLED = 16, 3
-PARTS = 128
-# The estimate from signatures strays by about 0.035, so a pair of SIMILARITY is hardly ever below this.
-ALIKE = 0.62
+# Estimates from signatures of so many parts stray by about 0.035 and 0.0125, so a pair of SIMILARITY is hardly ever below these.
+PARTS, ALIKE = 128, 0.62
+LONG_PARTS, LONG_ALIKE = 1024, 0.745
 BLOCK = 1000
+LOT_BYTES = 8 << 20
 
 
 def labelled_shingles(text: str) -> np.ndarray:
@@ -68,11 +69,11 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
     return keys
 
 
-def signature(shingles: np.ndarray) -> bytes:
-    """A byte of the smallest hash in each of PARTS shares of the hash range, 0 where there is none."""
+def signature(shingles: np.ndarray, parts: int = PARTS) -> bytes:
+    """A byte of the smallest hash in each of ``parts`` (a power of two) shares of the hash range, 0 where there is none."""
     hashed = np.sort(mix(shingles))
-    part, first = np.unique(hashed >> np.uint64(57), return_index=True)
-    out = np.zeros(PARTS, np.uint8)
+    part, first = np.unique(hashed >> np.uint64(65 - parts.bit_length()), return_index=True)
+    out = np.zeros(parts, np.uint8)
     out[part.astype(np.int64)] = hashed[first] % np.uint64(255) + np.uint64(1)
     return out.tobytes()
 
@@ -131,7 +132,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     pairs = saved(pivot_pairs(members), "pairs")
     links = saved(verified(pairs, rows), "verified")
     signatures = reps.select("id", "signature").dropDuplicates(["id"])
-    others = saved(unmet_pairs(members, signatures, components(links)).join(pairs, ["a", "b"], "left_anti"), "other-pairs")
+    others = saved(unmet_pairs(members, signatures, components(links), rows).join(pairs, ["a", "b"], "left_anti"), "other-pairs")
     grouped = components(links.union(verified(others, rows)).union(copies.filter("id <> rep")))
     found = docs.select(F.col(key)).join(grouped.withColumnRenamed("id", key), key, "left")
     group = F.coalesce("component", F.col(key))
@@ -155,37 +156,77 @@ def pivot_pairs(members: DataFrame) -> DataFrame:
     return met.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
 
-def unmet_pairs(members: DataFrame, signatures: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) that share a bucket, are in different groups and have signatures alike.
+def _alike(mine: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which rows of ``others`` have signatures like ``mine``: by the short one, then by the long one if there is one."""
+    at = np.arange(len(others))
+    for part, least in ((slice(PARTS), ALIKE), (slice(PARTS, None), LONG_ALIKE)):
+        own, theirs = mine[part], others[at, part]
+        equal = np.count_nonzero((theirs == own) & (own > 0), axis=1)
+        at = at[equal >= least * np.count_nonzero(theirs | own, axis=1)]
+    return at
+
+
+def _meetings(lot: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a lot with the later rows of its bucket and blocks that are in other groups and alike."""
+    marks = np.frombuffer(b"".join(lot["signature"]), np.uint8).reshape(len(lot), -1)
+    component, block = lot["component"].to_numpy(), lot["block"].to_numpy()
+    for (_, _, i, j), rows in lot.groupby(["sketch", "bucket", "i", "j"]).indices.items():
+        left, right = rows[block[rows] == i], rows[block[rows] == j]
+        for k, row in enumerate(left):
+            to = right[k + 1 :] if i == j else right
+            to = to[component[to] != component[row]]
+            yield row, to[_alike(marks[row], marks[to])]
+
+
+def _partnered(lot: pd.DataFrame) -> pd.DataFrame:
+    """The members of a lot that are like another."""
+    found = np.zeros(len(lot), bool)
+    for row, to in _meetings(lot):
+        found[to] = True
+        found[row] |= len(to) > 0
+    return lot.loc[found, ["sketch", "bucket", "id", "component"]].drop_duplicates()
+
+
+def _pairs(lot: pd.DataFrame) -> pd.DataFrame:
+    """The pairs of a lot that are alike, the smaller id first."""
+    ids = lot["id"].to_numpy()
+    found = [np.empty((0, 2), np.int64)]
+    found += [np.stack([np.minimum(ids[to], ids[row]), np.maximum(ids[to], ids[row])], axis=1) for row, to in _meetings(lot) if len(to)]
+    return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+
+def _meet(held: DataFrame, signatures: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """What ``compare`` finds among the members of every bucket (sketch, bucket, id, component) with several groups.
 
     Large buckets are cut into blocks, and every two blocks meet in a task of their own.
     """
     bucket = ["sketch", "bucket"]
-    held = members.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
     several = held.groupBy(*bucket).agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    held = held.join(several.select(*bucket, F.expr(f"int(ceil(n / {BLOCK}))").alias("blocks")), bucket).join(signatures, "id")
+    several = several.select(*bucket, F.expr(f"int(ceil(n / {BLOCK}))").alias("blocks"))
+    size = PARTS if compare is _partnered else PARTS + LONG_PARTS
+    lots = held.count() * size // LOT_BYTES + 1
+    held = held.join(several, bucket).join(signatures, "id")
     held = held.withColumn("block", F.expr("int(pmod(xxhash64(id), blocks))")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     met = held.select(*bucket, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "component", "signature")
-
-    def compare(lot: pd.DataFrame) -> pd.DataFrame:
-        found = [np.empty((0, 2), np.int64)]
-        marks = np.frombuffer(b"".join(lot["signature"]), np.uint8).reshape(-1, PARTS)
-        ids, component, block = (lot[c].to_numpy() for c in ("id", "component", "block"))
-        for (_, _, i, j), rows in lot.groupby([*bucket, "i", "j"]).indices.items():
-            left, right = rows[block[rows] == i], rows[block[rows] == j]
-            theirs = marks[right]
-            for k, row in enumerate(left):
-                at = slice(k + 1 if i == j else 0, None)
-                mine, those = marks[row], theirs[at]
-                equal = np.count_nonzero((those == mine) & (mine > 0), axis=1)
-                alike = (equal >= ALIKE * np.count_nonzero(those | mine, axis=1)) & (component[right[at]] != component[row])
-                to = ids[right[at][alike]]
-                found.append(np.stack([np.minimum(to, ids[row]), np.maximum(to, ids[row])], axis=1))
-        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
-
-    lots = members.count() // 50_000 + 1
     lot = F.pmod(F.xxhash64(*bucket), F.lit(lots))
-    return met.groupBy(lot.alias("lot"), "i", "j").applyInPandas(compare, "a long, b long").distinct()
+    return met.groupBy(lot.alias("lot"), "i", "j").applyInPandas(compare, schema)
+
+
+def unmet_pairs(members: DataFrame, signatures: DataFrame, grouped: DataFrame, rows: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) that share a bucket, are in different groups and have signatures alike.
+
+    Long signatures are made only for documents that have a partner by the short ones.
+    """
+    held = members.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    left = saved(_meet(held, signatures, _partnered, "sketch int, bucket long, id long, component long").distinct(), "partnered")
+
+    @F.pandas_udf("binary")
+    def both(texts: pd.Series) -> pd.Series:
+        found = map(labelled_shingles, texts)
+        return pd.Series([signature(s) + signature(s, LONG_PARTS) for s in found], dtype=object)
+
+    longer = likely(rows, left).select("id", both("text").alias("signature")).dropDuplicates(["id"])
+    return _meet(left, longer, _pairs, "a long, b long").distinct()
 
 
 @lru_cache(maxsize=64)
@@ -195,8 +236,8 @@ def _recent_shingles(text: str) -> np.ndarray:
 
 def verified(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The pairs whose texts align; only texts that are in a pair are read a second time."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = saved(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
+    texts = likely(rows, wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
     @F.pandas_udf("double")
     def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
