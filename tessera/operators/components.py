@@ -1,6 +1,6 @@
-"""Connected components of hot cells inside one block, for ``applyInPandas``.
+"""Connected components of cells inside one block, for ``applyInPandas``.
 
-This module holds only the per-group function and what it needs, and is
+This module holds only the per-group functions and what they need, and is
 registered for pickling by value: the function then travels with the job,
 so executors need only pandas, not this package.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from itertools import product
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -55,4 +56,21 @@ def label_block(block: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def join_cells(links: pd.DataFrame) -> pd.DataFrame:
+    """Each linked cell of one square (ax, ay) of 64 by 64 with the smallest cell it is connected with."""
+    a, b = (links[f"{n}_x"].to_numpy(np.int64) * 64 + links[f"{n}_y"].to_numpy(np.int64) for n in "ab")
+    label = np.arange(64 * 64)
+    while True:
+        heard = label.copy()
+        np.minimum.at(heard, a, label[b])
+        np.minimum.at(heard, b, label[a])
+        heard = heard[heard]
+        if (heard == label).all():
+            break
+        label = heard
+    cell = np.unique(np.concatenate([a, b]))
+    x, y = int(links["ax"].iloc[0]) * 64, int(links["ay"].iloc[0]) * 64
+    return pd.DataFrame({"cx": x + cell // 64, "cy": y + cell % 64, "lx": x + label[cell] // 64, "ly": y + label[cell] % 64})
+
+
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["label_block"]))

@@ -8,6 +8,8 @@ from collections import Counter
 
 import pytest
 
+from tessera.operators import stands
+from tessera.operators.graph import component_labels
 from tessera.operators.stands import dense_groups
 
 
@@ -52,3 +54,18 @@ def test_groups_equal_plain_search(spark, seed, reach, least):
 
 def test_no_points_no_groups(spark):
     assert dense_groups(spark.createDataFrame([], "x double, y double"), 0.1, 1).count() == 0
+
+
+def test_long_chains_are_followed_inside_squares_first(spark, monkeypatch):
+    """The search over the whole map gets a few parts of a chain of 1,500 cells, not every cell."""
+    searched = []
+
+    def counted(nodes, edges):
+        searched.append(nodes.distinct().count())
+        return component_labels(nodes, edges)
+
+    monkeypatch.setattr(stands, "component_labels", counted)
+    points = [(i * 0.00015, 40.0 + 0.00005 * (i % 2)) for i in range(1500)]
+    got = dense_groups(spark.createDataFrame(points, "x double, y double"), 0.0002, 2)
+    assert got.select("group_x", "group_y", "group_n").distinct().collect() == [(0.0, 40.0, 1500)]
+    assert max(searched) < 60
