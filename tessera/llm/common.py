@@ -108,15 +108,15 @@ def bitmap(hashes: DataFrame, column: str, bits: int = 24) -> np.ndarray:
     return out
 
 
-def among(ids: DataFrame, column: str = "id") -> Column:
-    """Whether a row's ``column`` may be in ``ids``: true for all that are, false for most others."""
+def among(ids: DataFrame, column: str = "id", *, of: Column | None = None) -> Column:
+    """Whether a row's ``column`` (or ``of``) may be in ``ids``: true for all that are, false for most others."""
     flags = ids.sparkSession.sparkContext.broadcast(bitmap(ids.select(F.xxhash64(column).alias("hash")), "hash"))
 
     @F.pandas_udf("boolean")
     def known(hashes: pd.Series) -> pd.Series:
         return pd.Series(flagged(flags.value, hashes.to_numpy(np.int64).view(np.uint64)))
 
-    return known(F.xxhash64(column))
+    return known(F.xxhash64(column if of is None else of))
 
 
 def likely(rows: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:

@@ -4,7 +4,9 @@ Every string of 50 bytes contains an anchor: the 20 bytes in it with the
 smallest hash. Equal strings have equal anchors, so anchors deal out the
 comparison. First the anchors of all documents meet by hash, with a digest of
 the bytes around them. An anchor that one document alone has is settled, and
-so is one whose surroundings an earlier document has in full. What is left are
+so is one whose surroundings an earlier document has in full. A common string also
+holds the 15 bytes before its anchor or those after it, so anchors that share
+neither with others are settled as well. What is left are
 the edges of repeated passages. Their surroundings are sent to shards, one
 anchor's all to the same, and each shard sorts its suffixes (Larsson-Sadakane
 refinement, in numpy); neighbours with a common prefix of 50 bytes are equal
@@ -29,12 +31,13 @@ from tessera.llm.common import among, likely, mix, read, saved, slices
 
 LENGTH, GRAM = 50, 20
 SPAN = LENGTH - GRAM + 1
+SIDE = (LENGTH - GRAM) // 2  # every string of LENGTH bytes holds this many on one side of its anchor
 LOT_BYTES = 4 << 20
 SHARD_PIECES = 8_000
 CROWD = 1500  # surroundings of one anchor that a shard takes beside others
 FACTOR = 0x5851F42D4C957F2D
-ANCHORS = {"anchor": "u4", "around": "u8", "at": "u4", "short": "u1", "doc": "i8", "text_id": "i4"}  # text_id tells rows with the same key apart
-SETTLED = 128  # flag beside ``short``, which is less than LENGTH
+ANCHORS = {"anchor": "u4", "around": "u8", "at": "u4", "short": "u1", "doc": "i8", "text_id": "i4", "before": "u2", "after": "u2"}
+SETTLED = 128  # flag beside ``short``, which is less than LENGTH: a run of bytes to remove, from ``at`` to ``anchor``
 MARKS = "doc long, text_id int, start int, end int, anchor long, lead_text int, lead_start int"
 SPANS = "array<struct<start:int,end:int>>"
 EDGES = "doc long, lead_text int, lead_start int, size int, first int, last int"
@@ -62,12 +65,12 @@ def _slide(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the text's anchors, their hashes, and digests of all 50-byte strings around each."""
+def anchors(text: bytes) -> tuple[np.ndarray, ...]:
+    """Places of the text's anchors, their hashes, and digests of all 50-byte strings around each and of the nearest bytes before and after it."""
     n = len(text)
     if n < LENGTH:
         none = np.empty(0, np.uint64)
-        return none.astype(np.int64), none, none
+        return none.astype(np.int64), none, none, none, none
     up, down = _powers(1 << max(17, n.bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTES[np.frombuffer(text, np.uint8)] * up[:n], out=sums[1:])
@@ -79,7 +82,9 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = np.flatnonzero(_slide(least, np.maximum) == grams)
     start, end = np.maximum(at - SPAN + 1, 0), np.minimum(at + LENGTH, n)
     around = (sums[end] - sums[start]) * down[start] + (at - start).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return at, mix(grams[at]), mix(around + (end - start).astype(np.uint64))
+    left, right = np.maximum(at - SIDE, 0), np.minimum(at + GRAM + SIDE, n)
+    before, after = mix((sums[at] - sums[left]) * down[left]), mix((sums[right] - sums[at]) * down[at])
+    return at, mix(grams[at]), mix(around + (end - start).astype(np.uint64)), before, after
 
 
 def _repeats(around: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -91,6 +96,12 @@ def _repeats(around: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return out
 
 
+def _joined(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of touching spans begin and end; spans come by text, with ascending starts and ends."""
+    new = np.append(True, (text[1:] != text[:-1]) | (start[1:] > end[:-1]))[: len(text)]
+    return np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True)[: len(text)])
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Numbers as all their first bytes, then all second ones and so on, which compresses well."""
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
@@ -104,7 +115,7 @@ def _unpack(packed: Iterable[bytes], kind: str) -> np.ndarray:
 def _deal_anchors(rows: DataFrame, lots: int) -> DataFrame:
     """All anchors, as one binary column a field, in lots by hash.
 
-    Those that repeat within a batch are settled there and spread over all
+    Those that repeat within a batch are settled there. They go on as merged runs, spread over all
     lots, so a passage of very many documents doesn't fill the lot of its anchor.
     """
 
@@ -112,15 +123,22 @@ def _deal_anchors(rows: DataFrame, lots: int) -> DataFrame:
         for batch in slices(batches, 2000):
             batch = batch.sort_values("doc")
             parts: list[tuple] = []
-            for doc, text_id, text in zip(batch["doc"], batch["text_id"], batch["text"], strict=True):
+            for row, text in enumerate(batch["text"]):
                 data = text.encode("utf-8", "surrogatepass")
-                at, anchor, around = anchors(data)
-                short = np.maximum(at + LENGTH - len(data), 0)
-                parts.append((anchor, around, at, short, np.full(len(at), doc), np.full(len(at), text_id)))
-            anchor, around, at, short, doc, text_id = (np.concatenate(c) for c in zip(*parts, strict=True))
-            settled = _repeats(around, doc)
-            lot = np.where(settled, mix(doc ^ text_id), anchor >> np.uint64(32)) % np.uint64(lots)
-            others = around, at, short + SETTLED * settled, doc, text_id
+                at, *digests = anchors(data)
+                parts.append((at, np.maximum(at + LENGTH - len(data), 0), np.full(len(at), row), *digests))
+            at, short, row, anchor, around, before, after = (np.concatenate(c) for c in zip(*parts, strict=True))
+            docs, text_ids = batch["doc"].to_numpy(), batch["text_id"].to_numpy()
+            settled = _repeats(around, docs[row])
+            start, end = np.maximum(at - SPAN + 1, 0)[settled], (at + LENGTH - short)[settled]
+            first, last = _joined(row[settled], start, end)
+            runs, left = row[settled][first], ~settled
+            none = np.zeros(len(runs), np.uint64)
+            lot = np.append(anchor[left] >> np.uint64(32), mix(docs[runs] ^ text_ids[runs])) % np.uint64(lots)
+            row = np.append(row[left], runs)
+            anchor, at = np.append(anchor[left], end[last].astype(np.uint64)), np.append(at[left], start[first])
+            around, before, after = (np.append(c[left], none) for c in (around, before, after))
+            others = around, at, np.append(short[left], np.full(len(runs), SETTLED)), docs[row], text_ids[row], before, after
             order = np.argsort(lot, kind="stable")
             cuts = np.searchsorted(lot[order], np.arange(lots + 1))
             fields = [c[order].astype(t) for c, t in zip((anchor, *others), ANCHORS.values(), strict=True)]
@@ -147,16 +165,20 @@ def _settle(lot: pd.DataFrame) -> pd.DataFrame:
     open_class = first_of_class > first_of_anchor[group[new_class]]
     open_anchor = np.zeros(len(first_of_anchor), bool)
     open_anchor[group[new_class][open_class]] = True
-    asked = ~covered & open_anchor[group]
+    shared = np.zeros(len(first_of_class), bool)
+    for side in ("before", "after"):
+        keys = group[new_class] << 16 | x[side][order][new_class]
+        _, which, classes = np.unique(keys, return_inverse=True, return_counts=True)
+        shared |= classes[which] > 1
+    asked = ~covered & open_anchor[group] & shared[kind]
     keep = covered | asked
-    chosen = np.concatenate([order[keep], np.flatnonzero(settled)])
-    lead = np.concatenate([order[np.flatnonzero(new_class)[kind[keep]]], np.flatnonzero(settled)])
-    at, lead_at, short = x["at"][chosen].astype(np.int64), x["at"][lead].astype(np.int64), x["short"][chosen] % SETTLED
-    out = pd.DataFrame({"doc": x["doc"][chosen], "text_id": x["text_id"][chosen], "start": np.maximum(at - SPAN + 1, 0), "end": at + LENGTH - short})
+    chosen, lead = order[keep], order[np.flatnonzero(new_class)[kind[keep]]]
+    at, lead_at = x["at"][chosen].astype(np.int64), x["at"][lead].astype(np.int64)
+    out = pd.DataFrame({"doc": x["doc"][chosen], "text_id": x["text_id"][chosen], "start": np.maximum(at - SPAN + 1, 0), "end": at + LENGTH - x["short"][chosen]})
+    out["anchor"] = np.where(asked[keep], anchor[keep].astype(np.int64), -1)
     out = out.assign(lead_text=x["text_id"][lead], lead_start=np.maximum(lead_at - SPAN + 1, 0))
-    compared = np.full(len(chosen), -1, np.int64)
-    compared[: keep.sum()] = np.where(asked[keep], anchor[keep].astype(np.int64), -1)
-    return out.assign(anchor=compared)[["doc", "text_id", "start", "end", "anchor", "lead_text", "lead_start"]]
+    runs = pd.DataFrame({"doc": x["doc"][settled], "text_id": x["text_id"][settled], "start": x["at"][settled], "end": x["anchor"][settled]})
+    return pd.concat([out, runs.assign(anchor=-1, lead_text=0, lead_start=0)])
 
 
 def _eights(text: np.ndarray) -> np.ndarray:
@@ -272,18 +294,23 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     smaller key. Rows with the same key never remove each other's text; null keys
     and null or shorter texts keep everything.
     """
-    rows = docs.select(F.col(key).cast("long").alias("doc"), F.hash(text).alias("text_id"), F.col(text).alias("text")).filter("doc is not null and text is not null")
+    # Only rows that share their key need an id of their text to be told apart.
+    several = saved(docs.select(F.col(key).cast("long").alias("doc")).groupBy("doc").count().filter("count > 1").select("doc"), "repeated-keys")
+    doc, text_id = F.col(key).cast("long"), F.lit(0)
+    if not several.isEmpty():
+        text_id = F.when(among(several, "doc", of=doc), F.hash(text)).otherwise(0)
+    rows = docs.select(doc.alias("doc"), text_id.alias("text_id"), F.col(text).alias("text")).filter("doc is not null and text is not null")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = _deal_anchors(rows, int(total // LOT_BYTES) + 1)
     marks = saved(dealt.groupBy("lot").applyInPandas(_settle, MARKS), "anchor-marks")
 
     places = marks.filter("anchor >= 0")
     leads = places.filter("text_id = lead_text and start = lead_start").select("doc", "text_id", "start", "end", "anchor")
-    crowded = saved(leads.groupBy("anchor").count().filter(F.col("count") > CROWD), "crowded-anchors")
-    runs = _shards(_pieces(rows, leads.join(crowded, "anchor", "left_anti")), leads.count(), "anchor").applyInPandas(_compare, EDGES)
+    pieces = saved(_pieces(rows, leads), "pieces")
+    crowded = saved(pieces.groupBy("anchor").count().filter(F.col("count") > CROWD), "crowded-anchors")
+    runs = _shards(pieces.join(crowded, "anchor", "left_anti"), pieces.count(), "anchor").applyInPandas(_compare, EDGES)
     if not crowded.isEmpty():
-        pieces = saved(_pieces(rows, leads.join(crowded, "anchor", "left_semi")), "crowded-pieces")
-        shards = _shards(pieces, pieces.count(), "doc", "text_id", "start")
+        shards = _shards(pieces.join(crowded, "anchor", "left_semi"), crowded.agg(F.sum("count")).first()[0], "doc", "text_id", "start")
         strings = saved(shards.applyInPandas(_least_documents, "lot long, digest long, doc long"), "crowded-strings")
         least = strings.groupBy("digest").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).filter("least < most")
         earlier = strings.join(least, "digest").filter("doc > least").select("lot", "digest", "least")
@@ -293,8 +320,8 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     certain = marks.filter("anchor < 0").select("doc", "text_id", "start", "end")
     spans = certain.union(edges).groupBy(F.col("doc").alias("_doc"), F.col("text_id").alias("_text_id"))
     merged = saved(spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")).withColumn("spans", merge_spans("spans")), "spans")
-    texts = docs.withColumns({"_doc": F.col(key).cast("long"), "_text_id": F.hash(text)})
-    marked = among(merged, "_text_id")
+    texts = docs.withColumns({"_doc": F.col(key).cast("long"), "_text_id": text_id})
+    marked = among(merged, "_doc")
     found = texts.filter(marked).join(merged, ["_doc", "_text_id"], "left").select(*docs.columns, "spans")
     whole = texts.filter(~marked).select(*docs.columns, F.lit(None).cast(SPANS).alias("spans"))
     return found.union(whole).withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
@@ -312,7 +339,7 @@ def _pieces(rows: DataFrame, places: DataFrame) -> DataFrame:
             out.append([data[s["start"] : s["end"]] for s in of])
         return pd.Series(out, dtype=object)
 
-    held = likely(rows, places, "text_id").join(asked, ["doc", "text_id"]).select("doc", "text_id", "asked", cut("text", "asked").alias("pieces"))
+    held = likely(rows, places, "doc").join(asked, ["doc", "text_id"]).select("doc", "text_id", "asked", cut("text", "asked").alias("pieces"))
     pieces = held.select("doc", "text_id", F.explode(F.arrays_zip("asked", "pieces")).alias("x"))
     pieces = pieces.select("doc", "text_id", "x.asked.start", "x.asked.end", "x.asked.anchor", F.col("x.pieces").alias("piece"))
     return pieces.dropDuplicates(["doc", "text_id", "start", "end", "anchor"])

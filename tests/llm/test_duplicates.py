@@ -136,3 +136,19 @@ def test_any_column_name_may_stand_beside_the_text(spark):
     got = repeated_text.remove_repeats(docs)
     assert got.columns == docs.columns
     assert [(r.spans, r._doc, passage in r.text) for r in sorted(got.collect())] == [(0, "x", True), (1, "x", False), (2, "x", False)]
+
+
+def test_a_short_phrase_in_other_surroundings_is_not_compared(spark):
+    """Thirty equal bytes alone never make a common string of fifty, so no text has to be sent for them."""
+    phrase = "the quick brown fox jumps over"
+    rows = [(i, 0, f"{sentence(700 + i, 12)} {phrase} {sentence(900 + i, 12)}") for i in range(60)]
+    dealt = repeated_text._deal_anchors(spark.createDataFrame(rows, "doc long, text_id int, text string").repartition(4), 3)
+    assert dealt.groupBy("lot").applyInPandas(repeated_text._settle, repeated_text.MARKS).count() == 0
+
+
+def test_rows_that_share_their_key_keep_their_own_spans(spark):
+    passage = sentence(40, 12)
+    rows = [(1, passage), (2, f"{passage} {sentence(41, 5)}"), (2, f"{sentence(42, 9)} {passage}"), (3, sentence(43, 20)), (None, passage)]
+    found = repeated_text.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = {(x.doc_id, x.text): repeated_text.remaining(x.text, x.spans).decode() for x in found}
+    assert kept == {r: r[1].replace(passage, "") if r[0] == 2 else r[1] for r in rows}
