@@ -11,6 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +65,20 @@ def slices(batches: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.Data
             yield batch.iloc[at : at + rows].reset_index(drop=True)
 
 
+def lots(batches: Iterator[pd.DataFrame], column: str = "text", size: int = 4 << 20) -> Iterator[pd.DataFrame]:
+    """The same rows in tables of ``size`` characters or a little more, for steps that cost less on many texts at once."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += int(batch[column].str.len().sum())
+        if n >= size:
+            yield pd.concat(held, ignore_index=True)
+            held, n = [], 0
+            pa.default_memory_pool().release_unused()  # else Arrow keeps what the last lot needed
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
     x = x.astype(np.uint64, copy=True)

@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import new_folder, read, slices
+from tessera.llm.common import lots, new_folder, read
 from tessera.llm.tokens import encoder
 
 END_ID = 1
@@ -89,7 +89,7 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, *, key: str = "doc
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, end = encoder(tokenizer), np.array([END_ID], kind).tobytes()
-        for batch in slices(batches):
+        for batch in lots(batches):
             ids = (np.frombuffer(i, "<u4").astype(kind).tobytes() for i in known.encode(batch["text"].tolist()))
             keys = (None if k is None else int(k) for k in batch["key"])
             yield pd.DataFrame({"record": [frame(k, i + end) for k, i in zip(keys, ids, strict=True)]})

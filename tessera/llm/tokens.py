@@ -1,111 +1,109 @@
 """Token ids of whole texts with a word-level memory in each Python worker.
 
 The vocabulary's rules never join characters across white space, so a text's
-ids are those of its white-space separated chunks, one after another. A chunk
-is given to the tokenizer the first time it is seen and looked up afterwards.
+ids are those of its white-space separated chunks, one after another. Arrow
+splits a lot of texts and numbers its different chunks; only words that the
+worker has not met lately go to the tokenizer.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Separators that Python's split() takes for white space and the tokenizer doesn't.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-_TAIL = ".,;:!?%$#*&|)"
-CHUNKS, WORDS = 150_000, 350_000
-
-
-class Recent(dict):
-    """A table that keeps what was asked for lately: two generations of at most ``size`` entries."""
-
-    def __init__(self, size: int):
-        super().__init__()
-        self.size, self.older = size, {}
-
-    def recall(self, keys: set[str]) -> set[str]:
-        """Take keys from the older generation; returns those that neither has."""
-        found = keys & self.older.keys()
-        self.update((k, self.older[k]) for k in found)
-        return keys - found
-
-    def age(self) -> None:
-        if len(self) > self.size:
-            self.older = dict(self)
-            self.clear()
+# Separators that the split takes for white space and the tokenizer doesn't.
+_SEPARATORS = "[\x1c-\x1f]"
+# Letters that stay one letter in lower case and under normalisation, so that they never join the punctuation after them.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſЀ-ҁҊ-ӿ一-龥"
+_WORD = f"^(?P<word>[{_LETTERS}]+)(?P<tail>[.,;:!?%$#*&|)]*)$"
+WORDS = 1_000_000
+JOINED, BATCH = 1000, 16
 
 
 class ChunkEncoder:
-    """Ids as little-endian unsigned 32-bit bytes; remembers recent chunks and words."""
+    """Ids as little-endian unsigned 32-bit bytes; remembers recent words and what stands between them."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         spec = json.loads(self.tokenizer.to_str())
         self.splits = _splits_at_spaces(spec)
         self.lower = '"Lowercase"' in json.dumps(spec.get("normalizer"))
-        self.tails: dict[str, bytes] = {}
-        self.known, self.words = Recent(CHUNKS), Recent(WORDS)
+        self.last = _last_of_word(spec)
+        self.known, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens around it."""
-        if not self.splits:
+        if not self.splits or not texts:
             return self._whole(texts)
-        out: list[bytes] = []
-        for text in texts:
-            self.known.age()
-            if _SEPARATORS.search(text):
-                out += self._whole([text])
-                continue
-            chunks = text.split()
-            ids = list(map(self.known.get, chunks))
-            if None in ids:
-                self._learn(self.known.recall({c for c, i in zip(chunks, ids, strict=True) if i is None}))
-                ids = map(self.known.__getitem__, chunks)
-            out.append(b"".join(ids))
+        column = pa.array(texts, pa.large_string())
+        split = pc.utf8_split_whitespace(column)
+        chunks = split.flatten().dictionary_encode()
+        ids = self._chunk_ids(chunks.dictionary).take(chunks.indices)
+        # A text's chunks are neighbours, so its ids are one run of bytes.
+        places = np.frombuffer(ids.buffers()[1], np.int64)[: len(ids) + 1]
+        ends = places[np.cumsum(pc.list_value_length(split).to_numpy())].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        out = [bytes(data[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
+        for at in pc.indices_nonzero(pc.match_substring_regex(column, _SEPARATORS)).to_pylist():
+            out[at] = self._whole([texts[at]])[0]
         return out
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        batch = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in batch]
-
-    def _learn(self, chunks: set[str]) -> None:
-        """A word of plain letters is encoded apart from the punctuation after it, in lower case.
-
-        Not so where lower-casing adds a mark to a letter, since that joins the punctuation.
-        """
-        known, table, cut, others = self.known, self.words, [], []
-        table.age()
-        for chunk in chunks:
-            word = chunk.rstrip(_TAIL)
-            if word.isalpha() and (word.isascii() or word.lower().isalpha()):
-                cut.append((chunk, word.lower() if self.lower and word.isascii() else word, chunk[len(word) :]))
-            else:
-                others.append(chunk)
-        known.update(zip(others, self._whole(others), strict=True))
-        wanted = {word for _, word, _ in cut}
-        self._learn_words(list(table.recall({w for w in wanted if w not in table})))
-        for chunk, word, tail in cut:
-            known[chunk] = table[word] + self._tail(tail) if tail else table[word]
-
-    def _tail(self, tail: str) -> bytes:
-        if tail not in self.tails:
-            self.tails[tail] = self._whole([tail])[0]
-        return self.tails[tail]
-
-    def _learn_words(self, words: list[str]) -> None:
-        if not words:
-            return
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        of = np.array(found.word_ids)
-        if len(of) == 0 or of[-1] + 1 != len(words):  # a letter that lower-casing takes apart
-            self.words.update(zip(words, self._whole(words), strict=True))
-            return
-        ids, at = np.array(found.ids, "<u4").tobytes(), (4 * np.searchsorted(of, np.arange(len(words) + 1))).tolist()
-        self.words.update(zip(words, (ids[a:b] for a, b in zip(at, at[1:])), strict=True))
+        parts = (texts[at : at + BATCH] for at in range(0, len(texts), BATCH))  # the library's results take much memory
+        return [np.array(e.ids, "<u4").tobytes() for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+
+    def _chunk_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of different chunks; a word of plain letters is looked up apart from the punctuation after it."""
+        cut = pc.extract_regex(chunks, _WORD)
+        word, tail = pc.struct_field(cut, "word"), pc.struct_field(cut, "tail")
+        parts = pa.concat_arrays([pc.coalesce(pc.ascii_lower(word) if self.lower else word, chunks), pc.coalesce(tail, pa.scalar("", tail.type))])
+        parts = parts.dictionary_encode()
+        ids = self._recall(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(chunks)], ids[len(chunks) :], pa.scalar(b"", ids.type))
+
+    def _recall(self, parts: pa.Array) -> pa.Array:
+        """The ids of different words and other parts of chunks; those not known are encoded and remembered."""
+        at = pc.index_in(parts, value_set=self.known)
+        new = parts.filter(pc.is_null(at))
+        if len(new):
+            known, ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.ids, self._learn(new)])
+            places = at.to_numpy(zero_copy_only=False)
+            at = np.where(np.isnan(places), len(self.known) - 1 + np.cumsum(np.isnan(places)), places).astype(np.int64)
+            self.known, self.ids = known, ids
+        found = self.ids.take(pa.array(at))
+        if len(self.known) > WORDS:
+            self.known, self.ids = parts, found
+        return found
+
+    def _learn(self, new: pa.Array) -> pa.Array:
+        """Words of plain letters are encoded many at a time, told apart by the tokens that end a word."""
+        plain = pc.match_substring_regex(new, f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        if self.last is None:
+            plain[:] = False
+        ids = np.empty(len(new), object)
+        words = new.filter(pa.array(plain)).to_pylist()
+        joined = [" ".join(words[at : at + JOINED]) for at in range(0, len(words), JOINED)]
+        found = np.frombuffer(b"".join(self._whole(joined)), "<u4")
+        ends = (4 * np.flatnonzero(self.last[found]) + 4).tolist() if joined else []
+        data = found.tobytes()
+        ids[plain] = [data[a:b] for a, b in zip([0, *ends], ends, strict=False)] if len(ends) == len(words) else self._whole(words)
+        ids[~plain] = self._whole(new.filter(pa.array(~plain)).to_pylist())
+        return pa.array(ids, pa.large_binary())
+
+
+def _last_of_word(spec: dict) -> np.ndarray | None:
+    """By id, whether a token ends a word; None where the vocabulary doesn't tell."""
+    suffix, vocab = spec["model"].get("end_of_word_suffix"), spec["model"]["vocab"]
+    if not suffix:
+        return None
+    out = np.zeros(max(vocab.values()) + 1, bool)
+    out[[at for token, at in vocab.items() if token.endswith(suffix)]] = True
+    return out
 
 
 def _splits_at_spaces(spec: dict) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 from zlib import crc32
 
 import numpy as np
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tessera.llm import packing, records, token_counts
-from tessera.llm.tokens import encoder
+from tessera.llm.tokens import ChunkEncoder, encoder
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,16 @@ def test_any_text_gives_the_libraries_ids_and_counts(tokenizers, text):
     assert pieces.count(text) == len(pieces.model.encode(text))
 
 
+def test_words_of_a_large_vocabulary_are_encoded_once(tokenizers):
+    letters = "abcdefghijklmnopqrstuvwxyzäöüßéñ"
+    words = ["".join(w) for w in product(letters, repeat=4)][:800_000]
+    texts = [", ".join(words[at : at + 100_000]) for at in range(0, len(words), 100_000)]
+    encoder = ChunkEncoder(f"{tokenizers}/word_bpe_49k.json")
+    first = [encoder.encode([t]) for t in texts]
+    encoder.tokenizer = None  # from here on, only what it remembers
+    assert [encoder.encode([t]) for t in texts] == first
+
+
 def test_counts_of_odd_rows(odd, none, tokenizers):
     model = f"{tokenizers}/piece_bpe_32k.model"
     library = sentencepiece.SentencePieceProcessor(model_file=model)
