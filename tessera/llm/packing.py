@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read, saved, slices
+from tessera.llm.common import lots, read, saved
 from tessera.llm.tokens import encoder
 
 END_ID = 1
@@ -37,7 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, *, size: int = 4096, key: str =
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, end = encoder(tokenizer), np.array([END_ID], "<u4").tobytes()
-        for batch in slices(batches):
+        for batch in lots(batches):
             rows = []
             for key, ids in zip(batch["key"], known.encode(batch["text"].tolist()), strict=True):
                 ids += end

@@ -7,6 +7,7 @@ from itertools import product
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tessera.llm import packing, records, token_counts
+from tessera.llm.common import lots
 from tessera.llm.tokens import ChunkEncoder, encoder
 
 
@@ -42,6 +44,13 @@ def test_words_of_a_large_vocabulary_are_encoded_once(tokenizers):
     assert [encoder.encode([t]) for t in texts] == first
 
 
+def test_lots_gather_batches_and_keep_all_rows():
+    batches = [pd.DataFrame({"doc": [n, n], "text": ["x" * n, "y"]}) for n in range(10)]
+    found = list(lots(iter(batches), size=12))
+    assert [int(f["text"].str.len().sum()) for f in found] == [15, 13, 17, 10]
+    assert pd.concat(found, ignore_index=True).equals(pd.concat(batches, ignore_index=True))
+
+
 def test_counts_of_odd_rows(odd, none, tokenizers):
     model = f"{tokenizers}/piece_bpe_32k.model"
     library = sentencepiece.SentencePieceProcessor(model_file=model)
