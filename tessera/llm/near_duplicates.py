@@ -6,7 +6,7 @@ with the smallest hashes and keeps them in text order; documents that agree
 in a sketch share a bucket. Within a bucket documents first meet a few pivots, which
 joins most copies at little cost. Members of a bucket that are in different groups
 after that all meet: short signatures leave those that may be like another, long ones the
-pairs that are nearly alike enough, and these are aligned. A pair is linked if the banded alignment of the two
+pairs that are nearly alike enough, and these are aligned on the spot until their groups are joined. A pair is linked if the banded alignment of the two
 shingle sequences covers at least 0.8 of their union.
 """
 
@@ -132,8 +132,8 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     pairs = saved(pivot_pairs(members), "pairs")
     links = saved(verified(pairs, rows), "verified")
     signatures = reps.select("id", "signature").dropDuplicates(["id"])
-    others = saved(unmet_pairs(members, signatures, components(links), rows).join(pairs, ["a", "b"], "left_anti"), "other-pairs")
-    grouped = components(links.union(verified(others, rows)).union(copies.filter("id <> rep")))
+    others = joining_links(members, signatures, components(links), rows)
+    grouped = components(links.union(others).union(copies.filter("id <> rep")))
     found = docs.select(F.col(key)).join(grouped.withColumnRenamed("id", key), key, "left")
     group = F.coalesce("component", F.col(key))
     return found.select(key, group.alias("group_id"), F.coalesce(group == F.col(key), F.lit(True)).alias("kept"))
@@ -187,46 +187,66 @@ def _partnered(lot: pd.DataFrame) -> pd.DataFrame:
     return lot.loc[found, ["sketch", "bucket", "id", "component"]].drop_duplicates()
 
 
-def _pairs(lot: pd.DataFrame) -> pd.DataFrame:
-    """The pairs of a lot that are alike, the smaller id first."""
-    ids = lot["id"].to_numpy()
-    found = [np.empty((0, 2), np.int64)]
-    found += [np.stack([np.minimum(ids[to], ids[row]), np.maximum(ids[to], ids[row])], axis=1) for row, to in _meetings(lot) if len(to)]
-    return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+def _joining(lot: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that join the groups of a lot: of all pairs that align, no more than it takes.
+
+    A pair that shares several buckets is aligned in the first of them.
+    """
+    ids, sketch, component = (lot[c].tolist() for c in ("id", "sketch", "component"))
+    keys = np.frombuffer(b"".join(lot["keys"]), np.uint64).reshape(len(lot), -1)
+    shingles = [np.frombuffer(s, np.uint64) for s in lot["shingles"]]
+    above: dict[int, int] = {}
+    found = []
+
+    def top(group: int) -> int:
+        while (up := above.get(group, group)) != group:
+            above[group] = group = above.get(up, up)
+        return group
+
+    for row, to in _meetings(lot):
+        earlier = slice(sketch[row])
+        for other in to[~(keys[to, earlier] == keys[row, earlier]).any(axis=1)].tolist():
+            a, b = top(component[row]), top(component[other])
+            if a != b and aligned(shingles[row], shingles[other]) >= SIMILARITY:
+                above[max(a, b)] = min(a, b)
+                found.append((ids[row], ids[other]))
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _meet(held: DataFrame, signatures: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def _meet(held: DataFrame, signatures: DataFrame, size: int, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """What ``compare`` finds among the members of every bucket (sketch, bucket, id, component) with several groups.
 
     Large buckets are cut into blocks, and every two blocks meet in a task of their own.
+    ``signatures`` has an id and whatever ``compare`` needs of it, about ``size`` bytes.
     """
     bucket = ["sketch", "bucket"]
     several = held.groupBy(*bucket).agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
     several = several.select(*bucket, F.expr(f"int(ceil(n / {BLOCK}))").alias("blocks"))
-    size = PARTS if compare is _partnered else PARTS + LONG_PARTS
     lots = held.count() * size // LOT_BYTES + 1
     held = held.join(several, bucket).join(signatures, "id")
     held = held.withColumn("block", F.expr("int(pmod(xxhash64(id), blocks))")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    met = held.select(*bucket, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "component", "signature")
+    met = held.select(*bucket, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "component", *signatures.columns)
     lot = F.pmod(F.xxhash64(*bucket), F.lit(lots))
     return met.groupBy(lot.alias("lot"), "i", "j").applyInPandas(compare, schema)
 
 
-def unmet_pairs(members: DataFrame, signatures: DataFrame, grouped: DataFrame, rows: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) that share a bucket, are in different groups and have signatures alike.
+def joining_links(members: DataFrame, signatures: DataFrame, grouped: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links (a, b) that join all groups of which two members share a bucket and align.
 
     Long signatures are made only for documents that have a partner by the short ones.
     """
     held = members.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    left = saved(_meet(held, signatures, _partnered, "sketch int, bucket long, id long, component long").distinct(), "partnered")
+    left = saved(_meet(held, signatures, PARTS, _partnered, "sketch int, bucket long, id long, component long").distinct(), "partnered")
 
-    @F.pandas_udf("binary")
-    def both(texts: pd.Series) -> pd.Series:
-        found = map(labelled_shingles, texts)
-        return pd.Series([signature(s) + signature(s, LONG_PARTS) for s in found], dtype=object)
+    @F.pandas_udf("signature binary, keys binary, shingles binary")
+    def compared(texts: pd.Series) -> pd.DataFrame:
+        found = [labelled_shingles(t) for t in texts]
+        parts = [(signature(s) + signature(s, LONG_PARTS), order_sketches(s).tobytes(), s.tobytes()) for s in found]
+        return pd.DataFrame(parts, columns=["signature", "keys", "shingles"])
 
-    longer = likely(rows, left).select("id", both("text").alias("signature")).dropDuplicates(["id"])
-    return _meet(left, longer, _pairs, "a long, b long").distinct()
+    longer = saved(likely(rows, left).select("id", compared("text").alias("x")).select("id", "x.*").dropDuplicates(["id"]), "shingles")
+    size = longer.agg(F.avg(F.octet_length("shingles"))).first()[0] or 0
+    return _meet(left, longer, PARTS + LONG_PARTS + int(size), _joining, "a long, b long")
 
 
 @lru_cache(maxsize=64)

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -40,6 +41,17 @@ def test_near_duplicates_are_found_among_many_that_share_most_text(spark, monkey
     assert {r.doc_id: r.group_id for r in got} == {i: i - i % 2 for i in range(160)}
 
 
+def test_a_family_is_joined_by_few_links():
+    texts = [_edited(sentence(30, 400), 3, i) for i in range(200)]
+    shingles = [near_duplicates.labelled_shingles(t) for t in texts]
+    keys = [near_duplicates.order_sketches(s) for s in shingles]
+    rows = [(k, int(keys[i][k] >> np.uint64(1)), 0, 0, 0, i, i, keys[i].tobytes(), s.tobytes()) for i, s in enumerate(shingles) for k in range(len(keys[i]))]
+    lot = pd.DataFrame(rows, columns=["sketch", "bucket", "i", "j", "block", "id", "component", "keys", "shingles"])
+    marks = [near_duplicates.signature(s) + near_duplicates.signature(s, near_duplicates.LONG_PARTS) for s in shingles]
+    links = near_duplicates._joining(lot.assign(signature=[marks[i] for i in lot["id"]]))
+    assert len(links) == 199 and set(links["a"]) | set(links["b"]) == set(range(200))
+
+
 def test_alignment_is_order_aware():
     a = near_duplicates.labelled_shingles(sentence(1, 100))
     assert near_duplicates.aligned(a, a) == 1
