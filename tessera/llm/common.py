@@ -63,6 +63,7 @@ def slices(batches: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.Data
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.iloc[at : at + rows].reset_index(drop=True)
+        pa.default_memory_pool().release_unused()
 
 
 def lots(batches: Iterator[pd.DataFrame], column: str = "text", size: int = 4 << 20) -> Iterator[pd.DataFrame]:
