@@ -10,8 +10,11 @@ neither with others are settled as well. What is left are
 the edges of repeated passages. Their surroundings are sent to shards, one
 anchor's all to the same, and each shard sorts its suffixes (Larsson-Sadakane
 refinement, in numpy); neighbours with a common prefix of 50 bytes are equal
-strings, and those of later documents are marked. An anchor with very many
-surroundings is spread over shards of any content; each looks up its strings, by
+strings, and those of later documents are marked. Where an anchor has very many
+surroundings, all are first compared with those in its smallest document. What they
+share with it is settled. Their other strings hold the first byte that differs, on one side
+or the other, so they are dealt anew by the bytes up to there; few of them meet again.
+Crowds that outlast this are spread over shards of any content; each looks up its strings, by
 binary search, among those that an earlier document has in another shard. Where a document has the
 same surroundings more than once, one place is compared and the others get its marks.
 """
@@ -19,7 +22,7 @@ same surroundings more than once, one place is compared and the others get its m
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from hashlib import sha256
 
 import numpy as np
@@ -35,10 +38,12 @@ SIDE = (LENGTH - GRAM) // 2  # every string of LENGTH bytes holds this many on o
 LOT_BYTES = 4 << 20
 SHARD_PIECES = 8_000
 CROWD = 1500  # surroundings of one anchor that a shard takes beside others
+ROUNDS = 6  # of comparing a crowd with its smallest document
 FACTOR = 0x5851F42D4C957F2D
 ANCHORS = {"anchor": "u4", "around": "u8", "at": "u4", "short": "u1", "doc": "i8", "text_id": "i4", "before": "u2", "after": "u2"}
 SETTLED = 128  # flag beside ``short``, which is less than LENGTH: a run of bytes to remove, from ``at`` to ``anchor``
-MARKS = "doc long, text_id int, start int, end int, anchor long, lead_text int, lead_start int"
+MARKS = "doc long, text_id int, start int, end int, anchor long, core int, lead_text int, lead_start int"
+PIECES = "anchor long, doc long, text_id int, start int, size int, shift int, core int, common int, piece binary"
 SPANS = "array<struct<start:int,end:int>>"
 EDGES = "doc long, lead_text int, lead_start int, size int, first int, last int"
 
@@ -176,9 +181,9 @@ def _settle(lot: pd.DataFrame) -> pd.DataFrame:
     at, lead_at = x["at"][chosen].astype(np.int64), x["at"][lead].astype(np.int64)
     out = pd.DataFrame({"doc": x["doc"][chosen], "text_id": x["text_id"][chosen], "start": np.maximum(at - SPAN + 1, 0), "end": at + LENGTH - x["short"][chosen]})
     out["anchor"] = np.where(asked[keep], anchor[keep].astype(np.int64), -1)
-    out = out.assign(lead_text=x["text_id"][lead], lead_start=np.maximum(lead_at - SPAN + 1, 0))
+    out = out.assign(core=np.minimum(at, SPAN - 1), lead_text=x["text_id"][lead], lead_start=np.maximum(lead_at - SPAN + 1, 0))
     runs = pd.DataFrame({"doc": x["doc"][settled], "text_id": x["text_id"][settled], "start": x["at"][settled], "end": x["anchor"][settled]})
-    return pd.concat([out, runs.assign(anchor=-1, lead_text=0, lead_start=0)])
+    return pd.concat([out, runs.assign(anchor=-1, core=0, lead_text=0, lead_start=0)])
 
 
 def _eights(text: np.ndarray) -> np.ndarray:
@@ -283,8 +288,52 @@ def _runs(shard: pd.DataFrame, strings: Strings) -> pd.DataFrame:
     begins = np.append(True, (row[1:] != row[:-1]) | (later[1:] > later[:-1] + LENGTH))[: len(later)]
     ends = np.append(begins[1:], True)[: len(later)]
     row, first, last = row[begins], later[begins], later[ends] + LENGTH
-    found = {"doc": shard["doc"].to_numpy()[row], "lead_text": shard["text_id"].to_numpy()[row], "lead_start": shard["start"].to_numpy()[row]}
-    return pd.DataFrame(found | {"size": sizes[row], "first": first - begin[row], "last": last - begin[row]})
+    return _edges(shard.iloc[row], first - begin[row], last - begin[row])
+
+
+def _edges(pieces: pd.DataFrame, first: np.ndarray, last: np.ndarray) -> pd.DataFrame:
+    """Runs in pieces, counted from where the surroundings begin of which a piece may be a part."""
+    found = {"doc": pieces["doc"], "lead_text": pieces["text_id"], "lead_start": pieces["start"], "size": pieces["size"]}
+    return pd.DataFrame(found | {"first": first + pieces["shift"], "last": last + pieces["shift"]})
+
+
+def _alike(some: list[bytes], others: list[bytes]) -> np.ndarray:
+    """How many bytes each pair has in common from its start."""
+    width = max(map(len, some + others), default=0) + 1
+    a, b = (np.frombuffer(b"".join(x.ljust(width, b"\0") for x in side), np.uint8).reshape(-1, width) for side in (some, others))
+    differ = a != b
+    differ[:, -1] = True
+    return np.minimum(differ.argmax(axis=1), [min(len(x), len(y)) for x, y in zip(some, others, strict=True)])
+
+
+def _part(crowds: DataFrame) -> DataFrame:
+    """Pieces compared with the one of their anchor's smallest document.
+
+    Returns the runs they share with it (``first`` and ``last``, no ``piece``) and
+    the parts that hold their other strings, with the bytes common to these as their new anchor.
+    """
+    pivots = crowds.groupBy("anchor").agg(F.min(F.struct("doc", "text_id", "start", "shift", "core", "piece")).alias("pivot"))
+    pivots = pivots.select("anchor", F.col("pivot.doc").alias("least"), F.col("pivot.core").alias("pivot_core"), F.col("pivot.piece").alias("pivot"))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = list(zip(batch["piece"], batch["core"], batch["pivot"], batch["pivot_core"], strict=True))
+            core, size = batch["core"].to_numpy(), batch["piece"].str.len().to_numpy()
+            last = core + _alike([p[c:] for p, c, _, _ in pairs], [q[d:] for _, _, q, d in pairs])
+            first = core - _alike([p[:c][::-1] for p, c, _, _ in pairs], [q[:d][::-1] for _, _, q, d in pairs])
+            shared = (batch["doc"] > batch["least"]).to_numpy() & (last - first >= LENGTH)
+            runs = batch[shared].assign(piece=None, first=first[shared], last=last[shared])
+            # Strings that go on after the shared run, and those that begin before it.
+            begin, end = np.maximum(last + 1 - LENGTH, 0), np.minimum(first - 1 + LENGTH, size)
+            later = batch.assign(piece=[p[0][b:] for p, b in zip(pairs, begin, strict=True)], shift=batch["shift"] + begin, core=core - begin, common=last + 1 - core)
+            sooner = batch.assign(piece=[p[0][:e] for p, e in zip(pairs, end, strict=True)], core=first - 1, common=batch["common"] + core - first + 1)
+            rest = pd.concat([later[(last < size) & (size - begin >= LENGTH)], sooner[(first > 0) & (end >= LENGTH)]])
+            yield pd.concat([runs, rest.assign(first=0, last=0)])[columns]
+
+    schema = f"{PIECES}, first int, last int"
+    columns = [c.split()[0] for c in schema.split(", ")]
+    parts = crowds.join(F.broadcast(pivots), "anchor").mapInPandas(compare, schema)
+    return parts.withColumn("anchor", F.xxhash64("anchor", F.expr("substring(piece, core + 1, common)")))
 
 
 def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -305,12 +354,24 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     marks = saved(dealt.groupBy("lot").applyInPandas(_settle, MARKS), "anchor-marks")
 
     places = marks.filter("anchor >= 0")
-    leads = places.filter("text_id = lead_text and start = lead_start").select("doc", "text_id", "start", "end", "anchor")
+    leads = places.filter("text_id = lead_text and start = lead_start").select("doc", "text_id", "start", "end", "anchor", "core")
     pieces = saved(_pieces(rows, leads), "pieces")
     crowded = saved(pieces.groupBy("anchor").count().filter(F.col("count") > CROWD), "crowded-anchors")
-    runs = _shards(pieces.join(crowded, "anchor", "left_anti"), pieces.count(), "anchor").applyInPandas(_compare, EDGES)
+    few, many, shared = pieces.join(crowded, "anchor", "left_anti"), pieces.join(crowded, "anchor", "left_semi"), []
+    for _ in range(ROUNDS):
+        if crowded.isEmpty():
+            break
+        parts = saved(_part(many), "parted-crowds")
+        shared.append(parts.filter("piece is null").selectExpr("doc", "text_id as lead_text", "start as lead_start", "size", "first + shift as first", "last + shift as last"))
+        parts = parts.filter("piece is not null").drop("first", "last")
+        groups = parts.groupBy("anchor").agg(F.count("*").alias("count"), F.min("doc").alias("least"), F.max("doc").alias("most"))
+        groups = saved(groups.filter("least < most"), "crowds")
+        crowded = groups.filter(F.col("count") > CROWD)
+        few = few.unionByName(parts.join(groups.filter(F.col("count") <= CROWD), "anchor", "left_semi"))
+        many = parts.join(crowded, "anchor", "left_semi")
+    runs = reduce(DataFrame.union, shared, _shards(few, pieces.count(), "anchor").applyInPandas(_compare, EDGES))
     if not crowded.isEmpty():
-        shards = _shards(pieces.join(crowded, "anchor", "left_semi"), crowded.agg(F.sum("count")).first()[0], "doc", "text_id", "start")
+        shards = _shards(many, crowded.agg(F.sum("count")).first()[0], "doc", "text_id", "start")
         strings = saved(shards.applyInPandas(_least_documents, "lot long, digest long, doc long"), "crowded-strings")
         least = strings.groupBy("digest").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).filter("least < most")
         earlier = strings.join(least, "digest").filter("doc > least").select("lot", "digest", "least")
@@ -328,8 +389,8 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
 
 
 def _pieces(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """``places`` (doc, text_id, start, end, anchor) with ``piece``, the bytes there."""
-    asked = places.groupBy("doc", "text_id").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("asked"))
+    """The bytes at ``places`` (doc, text_id, start, end, anchor, core) as PIECES: ``core`` is where the ``common`` bytes of an anchor begin."""
+    asked = places.groupBy("doc", "text_id").agg(F.collect_set(F.struct("start", "end", "anchor", "core")).alias("asked"))
 
     @F.pandas_udf("array<binary>")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -341,8 +402,8 @@ def _pieces(rows: DataFrame, places: DataFrame) -> DataFrame:
 
     held = likely(rows, places, "doc").join(asked, ["doc", "text_id"]).select("doc", "text_id", "asked", cut("text", "asked").alias("pieces"))
     pieces = held.select("doc", "text_id", F.explode(F.arrays_zip("asked", "pieces")).alias("x"))
-    pieces = pieces.select("doc", "text_id", "x.asked.start", "x.asked.end", "x.asked.anchor", F.col("x.pieces").alias("piece"))
-    return pieces.dropDuplicates(["doc", "text_id", "start", "end", "anchor"])
+    pieces = pieces.selectExpr("x.asked.anchor", "doc", "text_id", "x.asked.start", "x.asked.end - x.asked.start as size", "0 as shift", "x.asked.core", f"{GRAM} as common", "x.pieces as piece")
+    return pieces.dropDuplicates(["doc", "text_id", "start", "size", "anchor"])
 
 
 def _shards(pieces: DataFrame, n: int, *by: str) -> GroupedData:

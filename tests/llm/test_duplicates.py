@@ -111,6 +111,17 @@ def test_a_crowded_anchor_is_compared_across_shards(spark, monkeypatch):
     assert {x.doc_id: hashlib.sha256(repeated_text.remaining(x.text, x.spans)).hexdigest() for x in found} == _brute(rows)
 
 
+def test_a_passage_with_many_continuations_sends_no_single_strings(spark, monkeypatch):
+    """What each document adds after a common passage is its own, so it must not be listed string by string."""
+    monkeypatch.setattr(repeated_text, "CROWD", 5)
+    steps, saved = [], repeated_text.saved
+    monkeypatch.setattr(repeated_text, "saved", lambda df, name: steps.append(name) or saved(df, name))
+    rows = [(i, f"{sentence(81, 12)} {sentence(600 + i, 12)}") for i in range(40)]
+    found = repeated_text.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert "crowded-anchors" in steps and "crowded-strings" not in steps
+    assert {x.doc_id: hashlib.sha256(repeated_text.remaining(x.text, x.spans)).hexdigest() for x in found} == _brute(rows)
+
+
 def test_text_repeated_within_a_document_goes_at_every_place(spark):
     line, around = sentence(70, 14) + "\n", sentence(71, 20) + "\n"
     rows = [(1, sentence(72, 9) + line + sentence(73, 9)), (2, (around + line) * 3 + sentence(74, 9)), (3, "ab" * 90 + sentence(75, 9)), (4, "xab" + "ab" * 200), (5, line * 4)]
