@@ -156,7 +156,8 @@ def read_records(spark: SparkSession, path: str, tokenizer: str) -> DataFrame:
     def _table(rows: list[tuple]) -> pd.DataFrame:
         return pd.DataFrame(rows, columns=["key", "start", "n_tokens", "ids"]).astype({"key": "Int64"})
 
-    framed = _files(spark, f"{path}/data").join(starts, "file")
+    # One row a file goes to the contents, which are too large to be shuffled.
+    framed = _files(spark, f"{path}/data").join(F.broadcast(starts), "file")
     return framed.select("content", "base").mapInPandas(records, "key long, start long, n_tokens long, ids binary")
 
 

@@ -125,3 +125,17 @@ def test_letters_whose_lower_case_holds_a_mark(tokenizers, library):
     texts = ["KEDİ.", "İ, İ; aİ!", *[f"Word{c}. {c}x, {c}{c}! a{c}" for c in letters + "ǅẞΣÅK"]]
     got = encoder(f"{tokenizers}/word_bpe_49k.json").encode(texts)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [library(t)[:-1] for t in texts]
+
+
+def test_record_files_are_read_without_a_shuffle_of_their_contents(spark, tokenizers, tmp_path):
+    model = f"{tokenizers}/word_bpe_49k.json"
+    docs = spark.createDataFrame([(i, "some words") for i in range(20)], "doc_id long, text string")
+    records.write_records(docs, str(tmp_path / "r"), model)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = records.read_records(spark, str(tmp_path / "r"), model)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
