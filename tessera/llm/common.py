@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from tessera.session import work_dir
 
 PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 BATCH_ROWS = 1000
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -58,12 +60,23 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def give_back() -> None:
+    """Return freed memory to the system.
+
+    Python workers outlive their tasks, and Arrow and the C library would keep
+    what the largest step needed while other steps run in the same executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def slices(batches: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
     """The same rows in smaller tables, so that results of few texts are held at once."""
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.iloc[at : at + rows].reset_index(drop=True)
-        pa.default_memory_pool().release_unused()
+        give_back()
 
 
 def lots(batches: Iterator[pd.DataFrame], column: str = "text", size: int = 4 << 20) -> Iterator[pd.DataFrame]:
@@ -75,7 +88,7 @@ def lots(batches: Iterator[pd.DataFrame], column: str = "text", size: int = 4 <<
         if n >= size:
             yield pd.concat(held, ignore_index=True)
             held, n = [], 0
-            pa.default_memory_pool().release_unused()  # else Arrow keeps what the last lot needed
+            give_back()
     if held:
         yield pd.concat(held, ignore_index=True)
 

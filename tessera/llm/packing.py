@@ -45,6 +45,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, *, size: int = 4096, key: str =
                     part = ids[at : at + 4 * size]
                     rows.append((key, n, at // 4, len(part) // 4, crc32(part)))
             yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32"])
+        known.forget()
 
     # The key travels as text, so that large whole numbers stay exact beside nulls.
     rows = docs.select(F.col(key).cast("string").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))

@@ -93,6 +93,7 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, *, key: str = "doc
             ids = (np.frombuffer(i, "<u4").astype(kind).tobytes() for i in known.encode(batch["text"].tolist()))
             keys = (None if k is None else int(k) for k in batch["key"])
             yield pd.DataFrame({"record": [frame(k, i + end) for k, i in zip(keys, ids, strict=True)]})
+        known.forget()
 
     ordered = rows.repartitionByRange(total // FILE_BYTES + 1, "key").sortWithinPartitions("key", "text")
     keyed = ordered.select(F.col("key").cast("string").alias("key"), "text")  # whole numbers stay exact beside nulls

@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tessera.llm.common import give_back
+
 # Separators that the split takes for white space and the tokenizer doesn't.
 _SEPARATORS = "[\x1c-\x1f]"
 # Letters that stay one letter in lower case and under normalisation, so that they never join the punctuation after them.
@@ -34,7 +36,12 @@ class ChunkEncoder:
         self.splits = _splits_at_spaces(spec)
         self.lower = '"Lowercase"' in json.dumps(spec.get("normalizer"))
         self.last = _last_of_word(spec)
+        self.forget()
+
+    def forget(self) -> None:
+        """Give back what the words take, at the end of a task: the worker process goes on to other work."""
         self.known, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        give_back()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens around it."""
@@ -116,5 +123,5 @@ def _splits_at_spaces(spec: dict) -> bool:
 
 @lru_cache(maxsize=4)
 def encoder(path: str) -> ChunkEncoder:
-    """One encoder a file and worker process, kept between tasks."""
+    """One encoder a file and worker process, kept between tasks, which let it :meth:`~ChunkEncoder.forget` their words."""
     return ChunkEncoder(path)

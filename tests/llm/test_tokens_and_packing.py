@@ -44,6 +44,19 @@ def test_words_of_a_large_vocabulary_are_encoded_once(tokenizers):
     assert [encoder.encode([t]) for t in texts] == first
 
 
+def test_workers_keep_no_words_after_a_task(spark, tokenizers):
+    """Else these take memory from whatever runs in the same processes next."""
+    path = f"{tokenizers}/word_bpe_49k.json"
+    docs = spark.createDataFrame([(i, f"some words of document {i}") for i in range(64)], "doc_id long, text string").repartition(16)
+    assert packing.cut_pieces(docs, path).agg({"length": "sum"}).first()[0] > 64
+
+    def kept(batches):
+        for batch in batches:
+            yield batch.assign(id=len(encoder(path).known))
+
+    assert {x.id for x in spark.range(0, 64, 1, 64).mapInPandas(kept, "id long").collect()} == {0}
+
+
 def test_lots_gather_batches_and_keep_all_rows():
     batches = [pd.DataFrame({"doc": [n, n], "text": ["x" * n, "y"]}) for n in range(10)]
     found = list(lots(iter(batches), size=12))
