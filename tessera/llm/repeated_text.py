@@ -10,8 +10,8 @@ neither with others are settled as well. What is left are
 the edges of repeated passages. Their surroundings are sent to shards, one
 anchor's all to the same, and each shard sorts its suffixes (Larsson-Sadakane
 refinement, in numpy); neighbours with a common prefix of 50 bytes are equal
-strings, and those of later documents are marked. Where an anchor has very many
-surroundings, all are first compared with those in its smallest document. What they
+strings, and those of later documents are marked. An anchor with many surroundings
+has a shard of its own. Where they are more than a shard takes, all are first compared with those in its smallest document. What they
 share with it is settled. Their other strings hold the first byte that differs, on one side
 or the other, so they are dealt anew by the bytes up to there; few of them meet again.
 Crowds that outlast this are spread over shards of any content; each looks up its strings, by
@@ -356,8 +356,10 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     places = marks.filter("anchor >= 0")
     leads = places.filter("text_id = lead_text and start = lead_start").select("doc", "text_id", "start", "end", "anchor", "core")
     pieces = saved(_pieces(rows, leads), "pieces")
-    crowded = saved(pieces.groupBy("anchor").count().filter(F.col("count") > CROWD), "crowded-anchors")
-    few, many, shared = pieces.join(crowded, "anchor", "left_anti"), pieces.join(crowded, "anchor", "left_semi"), []
+    groups = saved(pieces.groupBy("anchor").count().filter(F.col("count") > CROWD), "crowded-anchors")
+    fits, shared = F.col("count") <= SHARD_PIECES, []
+    crowded = groups.filter(~fits)
+    few, many = pieces.join(crowded, "anchor", "left_anti").join(groups, "anchor", "left"), pieces.join(crowded, "anchor", "left_semi")
     for _ in range(ROUNDS):
         if crowded.isEmpty():
             break
@@ -366,10 +368,10 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
         parts = parts.filter("piece is not null").drop("first", "last")
         groups = parts.groupBy("anchor").agg(F.count("*").alias("count"), F.min("doc").alias("least"), F.max("doc").alias("most"))
         groups = saved(groups.filter("least < most"), "crowds")
-        crowded = groups.filter(F.col("count") > CROWD)
-        few = few.unionByName(parts.join(groups.filter(F.col("count") <= CROWD), "anchor", "left_semi"))
+        crowded = groups.filter(~fits)
+        few = few.unionByName(parts.join(groups.filter(fits).select("anchor", "count"), "anchor"))
         many = parts.join(crowded, "anchor", "left_semi")
-    runs = reduce(DataFrame.union, shared, _shards(few, pieces.count(), "anchor").applyInPandas(_compare, EDGES))
+    runs = reduce(DataFrame.union, shared, _shards(few, pieces.count(), "anchor", alone=F.col("count") > CROWD).applyInPandas(_compare, EDGES))
     if not crowded.isEmpty():
         shards = _shards(many, crowded.agg(F.sum("count")).first()[0], "doc", "text_id", "start")
         strings = saved(shards.applyInPandas(_least_documents, "lot long, digest long, doc long"), "crowded-strings")
@@ -406,9 +408,11 @@ def _pieces(rows: DataFrame, places: DataFrame) -> DataFrame:
     return pieces.dropDuplicates(["doc", "text_id", "start", "size", "anchor"])
 
 
-def _shards(pieces: DataFrame, n: int, *by: str) -> GroupedData:
-    """``n`` pieces in groups (``lot``) of about SHARD_PIECES, dealt by some columns."""
-    return pieces.withColumn("lot", F.pmod(F.xxhash64(*by), F.lit(n // SHARD_PIECES + 1))).groupBy("lot")
+def _shards(pieces: DataFrame, n: int, *by: str, alone: Column | None = None) -> GroupedData:
+    """``n`` pieces in groups (``lot``) of about SHARD_PIECES, dealt by some columns; where ``alone`` holds, equal ones have a group to themselves."""
+    key = F.xxhash64(*by)
+    lot = F.pmod(key, F.lit(n // SHARD_PIECES + 1))
+    return pieces.withColumn("lot", lot if alone is None else F.when(alone, key).otherwise(lot)).groupBy("lot")
 
 
 def merge_spans(spans: Column) -> Column:

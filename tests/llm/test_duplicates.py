@@ -114,11 +114,24 @@ def test_a_crowded_anchor_is_compared_across_shards(spark, monkeypatch):
 def test_a_passage_with_many_continuations_sends_no_single_strings(spark, monkeypatch):
     """What each document adds after a common passage is its own, so it must not be listed string by string."""
     monkeypatch.setattr(repeated_text, "CROWD", 5)
+    monkeypatch.setattr(repeated_text, "SHARD_PIECES", 5)
     steps, saved = [], repeated_text.saved
     monkeypatch.setattr(repeated_text, "saved", lambda df, name: steps.append(name) or saved(df, name))
     rows = [(i, f"{sentence(81, 12)} {sentence(600 + i, 12)}") for i in range(40)]
     found = repeated_text.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert "crowded-anchors" in steps and "crowded-strings" not in steps
+    assert "crowded-anchors" in steps and "parted-crowds" in steps and "crowded-strings" not in steps
+    assert {x.doc_id: hashlib.sha256(repeated_text.remaining(x.text, x.spans)).hexdigest() for x in found} == _brute(rows)
+
+
+def test_a_crowd_that_fits_a_shard_is_compared_there(spark, monkeypatch):
+    """It needs no rounds of its own, which would make several rows of each of its surroundings."""
+    monkeypatch.setattr(repeated_text, "CROWD", 5)
+    steps, saved = [], repeated_text.saved
+    monkeypatch.setattr(repeated_text, "saved", lambda df, name: steps.append(name) or saved(df, name))
+    line = sentence(82, 9)
+    rows = [(i * 7 % 40, f"{sentence(700 + i % 9, 3)} {line} {sentence(900 + i % 7, 2)} {sentence(990 + i, 4)}") for i in range(40)]
+    found = repeated_text.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert "parted-crowds" not in steps
     assert {x.doc_id: hashlib.sha256(repeated_text.remaining(x.text, x.spans)).hexdigest() for x in found} == _brute(rows)
 
 
