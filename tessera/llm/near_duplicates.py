@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import likely, mix, read, saved, shingle_hashes, slices, word_hashes
+from tessera.llm.common import give_back, likely, mix, read, saved, shingle_hashes, slices, word_hashes
 from tessera.llm.groups import components
 
 WORDS = 5
@@ -240,8 +240,8 @@ def joining_links(members: DataFrame, signatures: DataFrame, grouped: DataFrame,
 
     @F.pandas_udf("signature binary, keys binary, shingles binary")
     def compared(texts: pd.Series) -> pd.DataFrame:
-        found = [labelled_shingles(t) for t in texts]
-        parts = [(signature(s) + signature(s, LONG_PARTS), order_sketches(s).tobytes(), s.tobytes()) for s in found]
+        give_back()  # what the last batch needed
+        parts = [(signature(s) + signature(s, LONG_PARTS), order_sketches(s).tobytes(), s.tobytes()) for s in map(labelled_shingles, texts)]
         return pd.DataFrame(parts, columns=["signature", "keys", "shingles"])
 
     longer = saved(likely(rows, left).select("id", compared("text").alias("x")).select("id", "x.*").dropDuplicates(["id"]), "shingles")
@@ -261,6 +261,7 @@ def verified(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 
     @F.pandas_udf("double")
     def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
+        give_back()
         return pd.Series([aligned(_recent_shingles(x), _recent_shingles(y)) for x, y in zip(a, b, strict=True)], dtype=float)
 
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
